@@ -744,48 +744,62 @@ def _unfold_to_cells(face, ijk, res, tables=T):
 
 
 def grid_disk(center_lat, center_lng, k, res=7):
-    """Cells within ``k`` grid steps of the cell containing each centre.
+    """Cells within ``k`` grid steps of the cell containing each centre point.
 
     Returns (owner, cells, distance): ``owner`` indexes the input row of each
     output cell.  Rows with a null/invalid point or k < 0 give no cells.
     """
     lat = np.asarray(center_lat, dtype=np.float64)
     lng = np.asarray(center_lng, dtype=np.float64)
+    ok = np.isfinite(lat) & np.isfinite(lng) & (np.abs(lat) <= 90) & (np.abs(lng) <= 180)
+    cells = np.full(len(lat), -1, dtype=np.int64)
+    if ok.any():
+        cells[ok] = latlng_to_cell(lat[ok], lng[ok], res)
+    return grid_disk_cells(cells, k, res)
+
+
+def grid_disk_cells(centers, k, res=7):
+    """Cells within ``k`` grid steps of each centre cell id (-1 = none).
+
+    Inside one face's unfolded lattice the disk is the hexagon of lattice
+    offsets, mapped to ids in bulk; disks that contain a pentagon or wrap
+    around an icosahedron vertex are found by a breadth-first search over
+    cell neighbours instead.  Returns (owner, cells, distance)."""
+    centers = np.asarray(centers, dtype=np.int64)
     k = np.asarray(k, dtype=np.int64)
-    ok = np.isfinite(lat) & np.isfinite(lng) & (np.abs(lat) <= 90) & (np.abs(lng) <= 180) & (k >= 0)
     owners, cells, dists = [], [], []
-    idx = np.nonzero(ok)[0]
+    idx = np.nonzero((centers >= 0) & (k >= 0))[0]
     if len(idx) == 0:
         e = np.zeros(0, dtype=np.int64)
         return e, e, e
-    face, ijk = latlng_to_face_ijk(lat[idx], lng[idx], res)
+    face, ijk = cell_to_face_ijk(centers[idx], res)
     slow = []
     for kk in np.unique(k[idx]):
         sel = np.nonzero(k[idx] == kk)[0]
         offs, dist = _disk_offsets(int(kk))
         m = len(offs)
-        f = np.repeat(face[sel], m)
-        pos = _normalize(np.repeat(ijk[sel], m, axis=0) + np.tile(offs, (len(sel), 1)))
-        c, good = _unfold_to_cells(f, pos, res)
-        good = good.reshape(len(sel), m)
-        pent = is_pentagon_cell(c, res).reshape(len(sel), m)
-        fast = good.all(axis=1) & ~pent.any(axis=1)
-        rows = np.nonzero(fast)[0]
-        if len(rows):
-            c2 = c.reshape(len(sel), m)[rows]
-            owners.append(np.repeat(idx[sel[rows]], m))
-            cells.append(c2.ravel())
-            dists.append(np.tile(dist, len(rows)))
-        for r in np.nonzero(~fast)[0]:
-            slow.append((idx[sel[r]], int(kk)))
+        # bounded chunks keep the expanded arrays small
+        step = max(1, 200000 // m)
+        for lo in range(0, len(sel), step):
+            part = sel[lo:lo + step]
+            f = np.repeat(face[part], m)
+            pos = _normalize(np.repeat(ijk[part], m, axis=0) + np.tile(offs, (len(part), 1)))
+            c, good = _unfold_to_cells(f, pos, res)
+            good = good.reshape(len(part), m)
+            pent = is_pentagon_cell(c, res).reshape(len(part), m)
+            fast = good.all(axis=1) & ~pent.any(axis=1)
+            rows = np.nonzero(fast)[0]
+            if len(rows):
+                owners.append(np.repeat(idx[part[rows]], m))
+                cells.append(c.reshape(len(part), m)[rows].ravel())
+                dists.append(np.tile(dist, len(rows)))
+            for r in np.nonzero(~fast)[0]:
+                slow.append((idx[part[r]], int(kk)))
     for row, kk in slow:
-        o, c, d = _disk_by_search(lat[row], lng[row], kk, res)
+        _, c, d = _disk_by_search_from_cell(int(centers[row]), kk, res)
         owners.append(np.full(len(c), row))
         cells.append(c)
         dists.append(d)
-    if not owners:
-        e = np.zeros(0, dtype=np.int64)
-        return e, e, e
     return np.concatenate(owners), np.concatenate(cells), np.concatenate(dists)
 
 
@@ -804,9 +818,13 @@ def cell_neighbors(cells, res):
 
 
 def _disk_by_search(lat, lng, k, res):
+    start = latlng_to_cell(np.array([lat]), np.array([lng]), res)[0]
+    return _disk_by_search_from_cell(int(start), k, res)
+
+
+def _disk_by_search_from_cell(start, k, res):
     """Breadth-first disk over the neighbour graph, for disks that reach a
     pentagon or wrap around an icosahedron vertex."""
-    start = latlng_to_cell(np.array([lat]), np.array([lng]), res)[0]
     seen = {int(start): 0}
     frontier = np.array([start], dtype=np.int64)
     for step in range(1, k + 1):
