@@ -18,8 +18,16 @@ WORK_DIR_CONF = "spark.geohazard.workDir"
 
 
 def use_utc(spark: SparkSession) -> None:
-    """All feed times are UTC instants; bronze onward holds UTC wall clock."""
+    """Session settings every job relies on.
+
+    * UTC session time zone: all feed times are UTC instants and bronze
+      onward holds UTC wall clock.
+    * No union output partitioning: with it, a union of two inputs that are
+      each hash-partitioned by a key is treated as partitioned by that key,
+      and a keyed merge (old version UNION new version, then latest per key)
+      can keep both versions of a key."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
 
 
 def as_of_lit(as_of: _dt.datetime | None = None):

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,52 +59,66 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def _swap_in(spark: SparkSession, staged: str, path: str) -> None:
-    """Replace ``path`` by the folder ``staged`` this run just wrote."""
-    fs, target = _fs(spark, path)
-    _, src = _fs(spark, staged)
-    old = None
-    if fs.exists(target):
-        old = target.suffix(f".old-{uuid.uuid4().hex[:8]}")
-        fs.rename(target, old)
-    fs.rename(src, target)
-    if old is not None:
-        fs.delete(old, True)
+def _current_version(spark: SparkSession, path: str) -> str | None:
+    """Newest committed version folder of a versioned table."""
+    fs, p = _fs(spark, f"{path.rstrip('/')}/_commits")
+    if not fs.exists(p):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p))
+    return names[-1] if names else None
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def table_location(spark: SparkSession, path: str) -> str | None:
+    """Folder holding the current rows of a table: the newest committed
+    version of a versioned table, the folder itself for plain Parquet, or
+    None when nothing is stored there."""
     if not path_exists(spark, path):
         return None
+    version = _current_version(spark, path)
+    if version is not None:
+        return f"{path.rstrip('/')}/{version}"
+    return path if list_files(spark, path) else None
+
+
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """Current rows of a table (None when it does not exist yet)."""
+    where = table_location(spark, path)
+    if where is None:
+        return None
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(path)
+    df = reader.parquet(where)
+    return df.select(*schema.fieldNames()) if schema is not None else df
+
 
+def replace_table(df: DataFrame, path: str, partition_col: str | None = None, sort_cols=()) -> str:
+    """Write ``df`` as the new current version of the table at ``path``.
 
-def replace_table(df: DataFrame, path: str, partition_col: str | None = None, sort_cols=()) -> None:
-    """Write ``df`` as the new content of ``path`` through a staging folder.
+    The rows go to a fresh version folder; a commit marker is written only
+    after the write succeeded, so readers switch atomically and a table is
+    never overwritten while it is being read.  Older versions are left for
+    the storage retention policy.
 
-    With ``partition_col`` the table gets one folder per value; rows are
+    With ``partition_col`` the version gets one folder per value; rows are
     rebalanced (adaptive execution splits a hot value over several files)
     and sorted by the partition and ``sort_cols`` within files, so min/max
     statistics let date and type filters skip files.  A key that moved to
     another partition is found only in its new folder, and emptied folders
-    disappear with the old copy."""
+    do not exist in the new version."""
     spark = df.sparkSession
-    staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:8]}"
+    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
+    target = f"{path.rstrip('/')}/{version}"
     writer_df = df
     if partition_col:
         writer_df = df.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *sort_cols)
-    w = writer_df.write.mode("overwrite").option("compression", "snappy")
+    w = writer_df.write.mode("errorifexists").option("compression", "snappy")
     if partition_col:
         w = w.partitionBy(partition_col)
-    w.parquet(staged)
-    _swap_in(spark, staged, path)
-
-
-def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a table written by :func:`replace_table`, with its own column order."""
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    w.parquet(target)
+    fs, marker = _fs(spark, f"{path.rstrip('/')}/_commits/{version}")
+    fs.create(marker, False).close()
+    return target
 
 
 def clustered_write(df: DataFrame, path: str, partition_col: str = "event_date",
@@ -111,13 +126,14 @@ def clustered_write(df: DataFrame, path: str, partition_col: str = "event_date",
     """Write a table partitioned by ``partition_col`` and clustered by
     ``sort_cols``; returns the table read back."""
     replace_table(df, path, partition_col, sort_cols)
-    return read_partitioned(df.sparkSession, path, df.schema)
+    return read_table(df.sparkSession, path, df.schema)
 
 
 def publish(df: DataFrame, path: str) -> int:
-    """Export a mart as Snappy Parquet with column names, replacing the
-    previous export.  Returns the number of rows written."""
-    replace_table(df, path)
+    """Export a mart as Snappy Parquet with column names into ``path``,
+    replacing the previous export (Spark's overwrite).  The export is plain
+    Parquet so any reader sees exactly this table.  Returns its row count."""
+    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 
