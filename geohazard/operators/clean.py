@@ -186,3 +186,54 @@ def schema_append(target: DataFrame, delta: DataFrame, keys, order) -> DataFrame
     out = keyed_upsert(target, delta, keys, order)
     cols = list(delta.columns) + [c for c in target.columns if c not in delta.columns]
     return out.select(*cols)
+
+
+# --------------------------------------------------------------------------
+# reference SQL (DuckDB dialect) of the bronze tables, over views named as
+# the raw tables; tests compare the Spark jobs with it
+# --------------------------------------------------------------------------
+
+def _bronze_sql(table, id_col, keys, order, select):
+    part = ", ".join(keys)
+    order_by = ", ".join(f"{c} DESC NULLS LAST" for c in order)
+    return (f"SELECT {select} FROM (SELECT *, row_number() OVER (PARTITION BY {part} ORDER BY {order_by}) AS rn "
+            f"FROM {table} WHERE {id_col} IS NOT NULL AND latitude BETWEEN -90 AND 90 "
+            f"AND longitude BETWEEN -180 AND 180) WHERE rn = 1")
+
+
+BRONZE_USGS_SQL = _bronze_sql(
+    "raw_usgs", "event_id", ["event_id"], ["updated_at", "_ingested_at", "raw_json"],
+    "event_id, source, magnitude, place, timezone('UTC', event_time) AS event_time, "
+    "timezone('UTC', updated_at) AS updated_at, latitude, longitude, depth_km, alert AS alert_level, status, "
+    "raw_json, timezone('UTC', _ingested_at) AS _ingested_at, CAST(timezone('UTC', event_time) AS DATE) AS event_date")
+
+BRONZE_GDACS_SQL = _bronze_sql(
+    "raw_gdacs", "event_id", ["event_id"], ["_ingested_at", "raw_json"],
+    "event_id, source, event_type, alert_level, event_name, timezone('UTC', event_time) AS event_time, latitude, "
+    "longitude, country, affected_population, raw_json, timezone('UTC', _ingested_at) AS _ingested_at, "
+    "CAST(timezone('UTC', event_time) AS DATE) AS event_date")
+
+BRONZE_FIRMS_SQL = _bronze_sql(
+    "raw_firms", "event_id", ["event_id"], ["_ingested_at", "raw_json"],
+    "event_id, source, latitude, longitude, brightness, frp, confidence, acq_date, acq_time, satellite, daynight, "
+    "raw_json, timezone('UTC', _ingested_at) AS _ingested_at")
+
+BRONZE_OPENAQ_SQL = _bronze_sql(
+    "raw_openaq", "location_id", ["location_id", "parameter", "reading_time"], ["_ingested_at", "raw_json"],
+    "location_id, source, city, country, parameter, value, unit, timezone('UTC', reading_time) AS reading_time, "
+    "latitude, longitude, raw_json, timezone('UTC', _ingested_at) AS _ingested_at, "
+    "CAST(timezone('UTC', reading_time) AS DATE) AS reading_date")
+
+BRONZE_EONET_SQL = _bronze_sql(
+    "raw_eonet", "event_id", ["event_id"], ["_ingested_at", "raw_json"],
+    "event_id, source, title, category, status, latitude, longitude, timezone('UTC', event_date) AS event_timestamp, "
+    "raw_json, timezone('UTC', _ingested_at) AS _ingested_at, CAST(timezone('UTC', event_date) AS DATE) AS event_date")
+
+VALID_POINTS_SQL = ("SELECT * FROM raw_gdacs WHERE event_id IS NOT NULL AND latitude BETWEEN -90 AND 90 "
+                    "AND longitude BETWEEN -180 AND 180")
+
+LATEST_READING_SQL = ("SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY location_id, "
+                      "parameter, reading_time ORDER BY _ingested_at DESC, raw_json DESC) AS rn FROM raw_openaq) "
+                      "WHERE rn = 1")
+
+MAGNITUDE_OUT_OF_RANGE_SQL = f"SELECT * FROM ({BRONZE_USGS_SQL}) WHERE magnitude < -2 OR magnitude > 10"

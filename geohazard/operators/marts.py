@@ -107,3 +107,8 @@ def recent_failures(runs: DataFrame, as_of: _dt.datetime | None = None, hours: i
     since = as_of_instant(as_of) - F.expr(f"INTERVAL {int(hours)} HOURS")
     return (runs.where((F.col("status") == "ERROR") & (F.col("run_time") > since))
                 .select("run_id", "job_name", "status", "run_time"))
+
+
+# Reference SQL (DuckDB) of the failure alert over the run log.
+RECENT_FAILURES_SQL = ("SELECT run_id, job_name, status, run_time FROM run_log WHERE status = 'ERROR' "
+                       "AND run_time > TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 1 HOUR")

@@ -90,6 +90,10 @@ def latest_by_key_job(spark, base):
     return clean.latest_by_key(raw_tables(spark, base)["openaq"], spec.keys, spec.order)
 
 
+RAW_PREVIEW_SQL = ("SELECT * FROM raw_usgs ORDER BY event_id ASC NULLS FIRST, _ingested_at ASC, raw_json ASC "
+                   "LIMIT 10")
+
+
 def raw_preview_job(spark, base, n: int = 10):
     raw = raw_tables(spark, base)["usgs"]
     return raw.orderBy(F.col("event_id").asc_nulls_first(), F.col("_ingested_at").asc(),
