@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,10 +130,15 @@ def _rebuild_gold(spark, root, as_of, events_schema) -> None:
     if events is None or cells is None:
         return
     exp = exposure.event_exposure(events, cells.select("cell", "year", "population"), as_of)
-    lake.replace_table(exp, _p(root, "event_exposure"), "event_date", ("hazard_type",))
-    stored = lake.read_table(spark, _p(root, "event_exposure"), exp.schema)
-    lake.replace_table(marts.daily_summary(stored), _p(root, "daily_summary"))
-    lake.replace_table(marts.active_alerts(events, as_of).coalesce(1), _p(root, "active_alerts"))
+
+    def exposure_and_summary():
+        lake.replace_table(exp, _p(root, "event_exposure"), "event_date", ("hazard_type",))
+        stored = lake.read_table(spark, _p(root, "event_exposure"), exp.schema)
+        lake.replace_table(marts.daily_summary(stored), _p(root, "daily_summary"))
+
+    _parallel({"exposure": exposure_and_summary,
+               "alerts": lambda: lake.replace_table(marts.active_alerts(events, as_of).coalesce(1),
+                                                    _p(root, "active_alerts"))})
 
 
 def _rebuild_population(spark, root) -> None:
@@ -151,17 +157,27 @@ def _log_run(spark, root, job, status, started, message=None) -> None:
     lake.append_table(df, _p(root, "audit", "pipeline_runs"))
 
 
+def _parallel(tasks: dict) -> dict:
+    """Run independent Spark jobs from a few driver threads; the scheduler
+    interleaves their stages, which keeps executors busy when each job is
+    small.  Returns each task's result by name."""
+    if not tasks:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(6, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}
+
+
 def fold_landing(spark: SparkSession, root: str, landing_by_source: dict, as_of=None,
                  harmonize: bool = False, from_scratch: bool = False) -> None:
     """Fold given landing rows (per source) into bronze and hazard events,
     then rebuild population cells and gold.  Replay-safe."""
-    changed = {}
-    for feed in FEEDS:
-        delta = landing_by_source.get(feed)
-        if delta is not None:
-            changed[feed] = _upsert_bronze(spark, root, feed, delta, from_scratch)
+    tasks = {feed: (lambda f=feed: _upsert_bronze(spark, root, f, landing_by_source[f], from_scratch))
+             for feed in FEEDS if landing_by_source.get(feed) is not None}
     if landing_by_source.get("worldpop") is not None or lake.read_table(spark, _p(root, "population_cells")) is None:
-        _rebuild_population(spark, root)
+        tasks["worldpop"] = lambda: _rebuild_population(spark, root)
+    done = _parallel(tasks)
+    changed = {f: done[f] for f in FEEDS if f in done}
     schema = _refresh_hazard_events(spark, root, changed, as_of, harmonize, from_scratch)
     if schema is not None:
         _rebuild_gold(spark, root, as_of, schema)
@@ -173,13 +189,12 @@ def refresh(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -
     started = time.time()
     try:
         marks = _read_marks(spark, root)
-        deltas, newest = {}, {}
-        for source in FEEDS + ("worldpop",):
-            delta, mark = _new_landing(spark, root, source, marks)
-            if delta is not None and mark is not None:
-                deltas[source] = delta
-                newest[source] = mark
-        fold_landing(spark, root, deltas, as_of)
+        found = _parallel({s: (lambda s=s: _new_landing(spark, root, s, marks)) for s in FEEDS + ("worldpop",)})
+        deltas = {s: d for s, (d, m) in found.items() if d is not None and m is not None}
+        newest = {s: m for s, (d, m) in found.items() if d is not None and m is not None}
+        built = all(lake.table_location(spark, _p(root, t)) is not None for t in TABLES)
+        if deltas or not built:
+            fold_landing(spark, root, deltas, as_of)
         marks.update(newest)
         if marks:
             _write_marks(spark, root, marks)
@@ -216,19 +231,22 @@ def rebuild(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row count of every lake table (0 for a table not built yet)."""
-    rows = []
-    for name in TABLES:
+    def count(name):
         df = lake.read_table(spark, _p(root, name))
-        rows.append((name, 0 if df is None else df.count()))
-    return spark.createDataFrame(rows, "table_name string, row_count long")
+        return 0 if df is None else df.count()
+
+    counts = _parallel({name: (lambda n=name: count(n)) for name in TABLES})
+    return spark.createDataFrame([(n, counts[n]) for n in TABLES], "table_name string, row_count long")
 
 
 def land_raw_folder(spark: SparkSession, raw_root: str, root: str, sources, as_of=None) -> None:
     """Backfill every source's raw files into its landing table (files already
     landed are skipped)."""
-    for source, folder in sources.items():
+    def land(source, folder):
         if not lake.path_exists(spark, folder):
-            continue
+            return
         landing_path = _p(root, "landing", source)
         new = lake.landing_backfill(spark, folder, source, lake.read_table(spark, landing_path), as_of)
         lake.append_table(new, landing_path)
+
+    _parallel({s: (lambda s=s, f=f: land(s, f)) for s, f in sources.items()})

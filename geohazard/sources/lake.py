@@ -154,9 +154,10 @@ def raw_write(df: DataFrame, root: str, source: str) -> None:
     """Append a batch of raw rows under ``source=<s>/date=<ingestion date>/``.
     An empty batch writes no data file."""
     out = df if "date" in df.columns else with_ingest_date(df)
-    out = out.withColumn("source", F.lit(source))
-    (out.hint("rebalance", "date").write.mode("append").option("compression", "snappy")
-        .partitionBy("source", "date").parquet(root))
+    # the feed folder names the source; each feed writes only its own folder,
+    # so feeds can be appended concurrently
+    (out.drop("source").hint("rebalance", "date").write.mode("append").option("compression", "snappy")
+        .partitionBy("date").parquet(f"{root.rstrip('/')}/source={source}"))
 
 
 def raw_scan(spark: SparkSession, root: str, source: str, from_date: str | None = None,
