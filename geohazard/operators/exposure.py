@@ -20,9 +20,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import as_of_lit
+from ..session import as_of_lit, checkpoint_root
 from .grid import (KM_PER_RING, cell_hex, expand_disk, expand_disk_cells, hex_cell, population_by_cell,
-                   ring_count)
+                   ring_count, valid_position)
 
 SEVERE_LEVELS = ("high", "critical")
 EARTH_RADIUS_KM = 6371.0088
@@ -53,12 +53,21 @@ def _exposure_per_center(centers: DataFrame, pop: DataFrame) -> DataFrame:
 
 
 def attach_exposure(severe: DataFrame, cells: DataFrame, year: int | None = None,
-                    km_per_ring: float = KM_PER_RING) -> DataFrame:
+                    km_per_ring: float = KM_PER_RING, materialize: bool = False) -> DataFrame:
     """Severe events with ``estimated_population_exposed`` (0 when no disk
-    cell has population, and for events without an id)."""
+    cell has population, and for events without an id).
+
+    The events feed both the distinct-centre expansion and the join back;
+    with ``materialize`` they are computed once and checkpointed to the
+    shared checkpoint folder (use it when the events are computed from raw
+    logs rather than read from a stored table)."""
     ev = (severe.withColumn("_center", hex_cell(F.col("h3_index_res7")))
                 .withColumn("_k", ring_count(F.col("affected_radius_km"), km_per_ring)))
-    centers = (ev.where(F.col("hazard_id").isNotNull() & F.col("_center").isNotNull() & (F.col("_k") >= 0))
+    if materialize:
+        checkpoint_root(ev.sparkSession)
+        ev = ev.checkpoint(eager=True)
+    centers = (ev.where(F.col("hazard_id").isNotNull() & valid_position(F.col("latitude"), F.col("longitude"))
+                        & (F.col("_k") >= 0))
                  .select(F.col("_center").alias("center"), F.col("_k").alias("k")).distinct())
     per_center = _exposure_per_center(centers, population_by_cell(cells, year))
     per_center = per_center.select(F.col("center").alias("_center"), F.col("k").alias("_k"), "_exposed")
@@ -68,17 +77,17 @@ def attach_exposure(severe: DataFrame, cells: DataFrame, year: int | None = None
 
 
 def event_exposure(events: DataFrame, cells: DataFrame, as_of: _dt.datetime | None = None,
-                   levels=SEVERE_LEVELS, year: int | None = None) -> DataFrame:
+                   levels=SEVERE_LEVELS, year: int | None = None, materialize: bool = False) -> DataFrame:
     """The exposure mart: every severe event with its estimated exposure and
     the build time."""
     cols = list(events.columns)
-    out = attach_exposure(severe_events(events, levels), cells, year)
+    out = attach_exposure(severe_events(events, levels), cells, year, materialize=materialize)
     return out.select(*cols, "estimated_population_exposed", as_of_lit(as_of).alias("_gold_updated_at"))
 
 
-def exposure_by_year(events: DataFrame, cells: DataFrame, year: int = 2020) -> DataFrame:
+def exposure_by_year(events: DataFrame, cells: DataFrame, year: int = 2020, materialize: bool = False) -> DataFrame:
     """Exposure from one population year instead of the sum over years."""
-    out = attach_exposure(severe_events(events), cells, year)
+    out = attach_exposure(severe_events(events), cells, year, materialize=materialize)
     return out.select("hazard_id", "hazard_type", "severity_level", "event_date",
                       F.lit(year).cast("int").alias("year"), "estimated_population_exposed")
 

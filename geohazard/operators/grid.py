@@ -34,8 +34,7 @@ def _as_float(s: pd.Series) -> np.ndarray:
     return pd.to_numeric(s, errors="coerce").to_numpy(dtype=np.float64, na_value=np.nan)
 
 
-@F.pandas_udf(StructType([StructField("r7", LongType()), StructField("r5", LongType())]))
-def _cells_res7_res5(lat: pd.Series, lng: pd.Series) -> pd.DataFrame:
+def _cells_res7_res5_impl(lat: pd.Series, lng: pd.Series) -> pd.DataFrame:
     from ..functions import hexgrid
     la, lo = _as_float(lat), _as_float(lng)
     c7 = hexgrid.latlng_to_cell(la, lo, 7)
@@ -44,13 +43,27 @@ def _cells_res7_res5(lat: pd.Series, lng: pd.Series) -> pd.DataFrame:
                          "r5": pd.array(np.where(c5 < 0, None, c5), dtype="Int64")})
 
 
-@F.pandas_udf(LongType())
-def _cell_res7(lat: pd.Series, lng: pd.Series) -> pd.Series:
+def _cell_res7_impl(lat: pd.Series, lng: pd.Series) -> pd.Series:
     from ..functions import hexgrid
     c7 = hexgrid.latlng_to_cell(_as_float(lat), _as_float(lng), 7)
     return pd.Series(pd.array(np.where(c7 < 0, None, c7), dtype="Int64"))
 
 
+# The grid UDFs are deterministic, so filters on other columns are pushed
+# below them.  Filters that would test a UDF result test the equivalent
+# position condition instead (a cell is null exactly when the position is
+# invalid), so no filter re-evaluates the UDF.
+_cells_res7_res5 = F.pandas_udf(_cells_res7_res5_impl, StructType([StructField("r7", LongType()),
+                                                                   StructField("r5", LongType())]))
+_cell_res7 = F.pandas_udf(_cell_res7_impl, LongType())
+
+
+def valid_position(lat: Column, lng: Column) -> Column:
+    """The condition under which a point has a grid cell."""
+    return lat.isNotNull() & lng.isNotNull() & lat.between(-90.0, 90.0) & lng.between(-180.0, 180.0) \
+        & ~F.isnan(lat) & ~F.isnan(lng)
+
+
 def cell_res7(lat: Column, lng: Column) -> Column:
     """Resolution-7 cell id (long) of a point in degrees; null if invalid."""
     return _cell_res7(lat, lng)
@@ -70,9 +83,9 @@ def index_points(df: DataFrame, lat: str = "latitude", lng: str = "longitude") -
 def population_cells(pixels: DataFrame) -> DataFrame:
     """Population per (resolution-7 cell, year): pixels summed, nulls ignored.
     Pixels with an invalid position have no cell and are left out."""
-    cells = pixels.select(cell_res7(F.col("latitude"), F.col("longitude")).alias("cell"), "year", "population")
-    return (cells.where(F.col("cell").isNotNull())
-                 .groupBy("cell", "year").agg(F.sum("population").alias("population")))
+    located = pixels.where(valid_position(F.col("latitude"), F.col("longitude")))
+    cells = located.select(cell_res7(F.col("latitude"), F.col("longitude")).alias("cell"), "year", "population")
+    return cells.groupBy("cell", "year").agg(F.sum("population").alias("population"))
 
 
 def population_by_cell(cells: DataFrame, year: int | None = None) -> DataFrame:
@@ -96,8 +109,8 @@ def _expand_batches(batches):
     out_schema = pa.schema([("center", pa.int64()), ("k", pa.int32()), ("cell", pa.int64()),
                             ("distance", pa.int32())])
     for batch in batches:
-        centers = batch.column("center").to_numpy(zero_copy_only=False)
-        ks = batch.column("k").to_numpy(zero_copy_only=False)
+        centers = batch.column("center").fill_null(-1).to_numpy(zero_copy_only=False)
+        ks = batch.column("k").fill_null(-1).to_numpy(zero_copy_only=False)
         # a few hundred centres at a time: each expands to up to ~2,000 cells
         for lo in range(0, len(centers), 256):
             c = np.asarray(centers[lo:lo + 256], dtype=np.int64)
@@ -115,7 +128,7 @@ def expand_disk_cells(centers: DataFrame) -> DataFrame:
     """Every cell within ``k`` steps of each (center, k) row, with its ring
     distance.  Input columns: center (long cell id), k (int); rows with a
     null centre or k, or k < 0, give no cells."""
-    todo = centers.where(F.col("center").isNotNull() & F.col("k").isNotNull() & (F.col("k") >= 0))
+    todo = centers.where(F.col("k").isNotNull() & (F.col("k") >= 0))
     return todo.select("center", "k").mapInArrow(_expand_batches, _DISK_SCHEMA)
 
 
@@ -126,9 +139,10 @@ def expand_disk(severe: DataFrame, km_per_ring: float = KM_PER_RING) -> DataFram
     Events that share a centre cell and ring count (aftershock sequences,
     repeated fires) share one expansion: only the distinct (centre, k) pairs
     go through the grid code, and the cells are joined back to the events."""
-    ev = severe.select("hazard_id", hex_cell(F.col("h3_index_res7")).alias("center"),
-                       ring_count(F.col("affected_radius_km"), km_per_ring).alias("k"))
-    distinct_centers = ev.where(F.col("center").isNotNull() & (F.col("k") >= 0)).select("center", "k").distinct()
+    located = severe.where(valid_position(F.col("latitude"), F.col("longitude")))
+    ev = located.select("hazard_id", hex_cell(F.col("h3_index_res7")).alias("center"),
+                        ring_count(F.col("affected_radius_km"), km_per_ring).alias("k"))
+    distinct_centers = ev.where(F.col("k") >= 0).select("center", "k").distinct()
     disks = expand_disk_cells(distinct_centers)
     return (ev.join(disks, ["center", "k"], "inner")
               .select("hazard_id", "k", cell_hex(F.col("cell")).alias("h3_index_res7"), "distance"))

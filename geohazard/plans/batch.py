@@ -54,7 +54,7 @@ def build_population_cells(spark: SparkSession, base: str) -> DataFrame:
 def build_event_exposure(spark: SparkSession, base: str, as_of: _dt.datetime | None = None,
                          harmonize: bool = False) -> DataFrame:
     events = build_hazard_events(spark, base, as_of, harmonize)
-    return exposure.event_exposure(events, build_population_cells(spark, base), as_of)
+    return exposure.event_exposure(events, build_population_cells(spark, base), as_of, materialize=True)
 
 
 # --------------------------------------------------------------------------
@@ -182,7 +182,7 @@ def event_exposure_job(spark, base):
 
 def exposure_by_year_job(spark, base, year: int = 2020):
     events = build_hazard_events(spark, base)
-    return exposure.exposure_by_year(events, build_population_cells(spark, base), year)
+    return exposure.exposure_by_year(events, build_population_cells(spark, base), year, materialize=True)
 
 
 def harmonized_exposure_job(spark, base):
@@ -199,7 +199,7 @@ def top_exposed_quakes_job(spark, base, n: int = 10):
     """Which ten earthquakes exposed the most people, from raw revisions."""
     use_utc(spark)
     quakes = conform.hazard_events({"usgs": clean.bronze_usgs(read_raw(spark, base, "usgs"))})
-    exp = exposure.event_exposure(quakes, build_population_cells(spark, base))
+    exp = exposure.event_exposure(quakes, build_population_cells(spark, base), materialize=True)
     return marts.top_exposed_quakes(exp, n)
 
 
