@@ -109,7 +109,15 @@ def _refresh_hazard_events(spark, root, changed: dict, as_of, harmonize=False, f
         fresh = template
     else:
         keep = current.where(F.col("hazard_id").isNotNull()).drop("_updated_at")
-        null_ids = conform.stack_events(brz, harmonize).where(F.col("hazard_id").isNull())
+        # only an air reading without parameter or time has no hazard id
+        # (every other feed's id is its non-null bronze key), so only those
+        # bronze rows are re-conformed on each run
+        null_ids = None
+        if "openaq" in brz:
+            no_id = brz["openaq"].where(F.col("parameter").isNull() | F.col("reading_time").isNull())
+            null_ids = conform.conform_openaq(no_id, harmonize).where(F.col("hazard_id").isNull())
+        if null_ids is None:
+            null_ids = spark.createDataFrame([], conform.stack_events(brz, harmonize).schema)
         redo = null_ids
         touched = {f: d for f, d in changed.items() if d is not None}
         if touched:
