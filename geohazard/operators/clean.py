@@ -22,6 +22,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import guard_union_partitioning
+
 
 @dataclass(frozen=True)
 class FeedSpec:
@@ -75,6 +77,21 @@ def latest_by_key(df: DataFrame, keys, order) -> DataFrame:
               .drop("_rank"))
 
 
+def latest_revision(df: DataFrame) -> DataFrame:
+    """Earthquakes: the revision with the greatest ``updated_at`` per event."""
+    return latest_by_key(df, FEEDS["usgs"].keys, FEEDS["usgs"].order)
+
+
+def latest_ingested(df: DataFrame, key: str = "event_id") -> DataFrame:
+    """Alerts, fires, natural events: the newest ingested row per id."""
+    return latest_by_key(df, (key,), ("_ingested_at", "raw_json"))
+
+
+def latest_reading(df: DataFrame) -> DataFrame:
+    """Air quality: the newest ingested row per (station, parameter, time)."""
+    return latest_by_key(df, FEEDS["openaq"].keys, FEEDS["openaq"].order)
+
+
 def _ntz(c: str) -> Column:
     return F.col(c).cast("timestamp_ntz").alias(c)
 
@@ -141,13 +158,21 @@ def high_water_mark(target: DataFrame | None, col: str = "_ingested_at"):
     return target.agg(F.max(col)).first()[0]
 
 
-def since_high_water(df: DataFrame, target: DataFrame | None, col: str = "_ingested_at") -> DataFrame:
+def since_high_water(df: DataFrame, target: DataFrame | None, col: str = "_ingested_at",
+                     lookback_hours: float | None = None) -> DataFrame:
     """Rows of ``df`` strictly newer than the newest row of ``target``.
-    An empty or missing target admits every row."""
+    An empty or missing target admits every row.
+
+    ``lookback_hours`` re-reads an overlap before the mark so rows that
+    arrive late are not lost; the keyed, version-aware upsert that follows
+    makes the re-read rows harmless."""
     mark = high_water_mark(target, col)
     if mark is None:
         return df
-    return df.where(F.col(col) > F.lit(mark).cast(df.schema[col].dataType))
+    bound = F.lit(mark).cast(df.schema[col].dataType)
+    if lookback_hours:
+        bound = bound - F.expr(f"INTERVAL {int(round(lookback_hours * 3600))} SECONDS")
+    return df.where(F.col(col) > bound)
 
 
 def since_source_high_water(df: DataFrame, marks: DataFrame, col: str = "_ingested_at") -> DataFrame:
@@ -173,6 +198,7 @@ def keyed_upsert(target: DataFrame, delta: DataFrame, keys, order) -> DataFrame:
     nothing.  Columns present on one side only are kept, with nulls on the
     other side (schema evolution)."""
     keys = list(keys)
+    guard_union_partitioning(target.sparkSession)
     dkeys = delta.select(*[F.col(k).alias(f"_dk_{k}") for k in keys]).distinct()
     on = _null_safe_on(target, dkeys, keys, "_dk_")
     untouched = target.join(dkeys, on, "left_anti")

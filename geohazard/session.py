@@ -27,6 +27,15 @@ def use_utc(spark: SparkSession) -> None:
       and a keyed merge (old version UNION new version, then latest per key)
       can keep both versions of a key."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    guard_union_partitioning(spark)
+
+
+def guard_union_partitioning(spark: SparkSession) -> None:
+    """Keyed merges union an old and a new version of each key and keep the
+    latest; the union must be re-partitioned by the key before that.  With
+    union output partitioning on, a union of two inputs that are each
+    hash-partitioned by the key is taken as already partitioned and both
+    versions of a key can survive, so it is switched off."""
     spark.conf.set("spark.sql.unionOutputPartitioning", "false")
 
 

@@ -137,6 +137,11 @@ def publish(df: DataFrame, path: str) -> int:
     return df.sparkSession.read.parquet(path).count()
 
 
+def full_refresh(df: DataFrame, path: str, partition_col: str | None = None, sort_cols=()) -> str:
+    """Rebuild a table from scratch: ``df`` becomes its new current version."""
+    return replace_table(df, path, partition_col, sort_cols)
+
+
 def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").option("compression", "snappy").parquet(path)
 
@@ -160,6 +165,16 @@ def raw_write(df: DataFrame, root: str, source: str) -> None:
         .partitionBy("date").parquet(f"{root.rstrip('/')}/source={source}"))
 
 
+def raw_append(df: DataFrame, table: str, root: str, source: str) -> None:
+    """Append a batch to a feed's raw catalog table (created on first use),
+    stored under ``<root>/source=<feed>`` and partitioned by ingestion date.
+    Use it instead of :func:`raw_write` when the raw log should be a named
+    table, so each row is written once."""
+    out = (df if "date" in df.columns else with_ingest_date(df)).drop("source")
+    (out.write.mode("append").format("parquet").option("path", f"{root.rstrip('/')}/source={source}")
+        .partitionBy("date").saveAsTable(table))
+
+
 def raw_scan(spark: SparkSession, root: str, source: str, from_date: str | None = None,
              to_date: str | None = None) -> DataFrame:
     """Raw rows of one feed queried in place with its fixed schema.
@@ -229,6 +244,12 @@ def skipped_files(spark: SparkSession, folder: str, loaded: DataFrame) -> list[s
     return [f for f in list_files(spark, folder) if f not in seen and not f.endswith(".crc")]
 
 
+def bronze_population(landing: DataFrame) -> DataFrame:
+    """Typed population pixels from their landing table (static reference
+    data: no filter and no de-duplication)."""
+    return from_landing(landing, "worldpop")
+
+
 def from_landing(landing: DataFrame, source: str) -> DataFrame:
     """Typed raw rows back from a landing table's semi-structured values."""
     _, schema = RAW_FEEDS[source]

@@ -112,6 +112,17 @@ def start_stream_refresh(spark: SparkSession, lake_root: str, checkpoint_root: s
     return _run(writer.start(), wait)
 
 
+def stream_dedup(stream: DataFrame, keys, delay: str = "10 minutes", time_col: str = "_ingested_at") -> DataFrame:
+    """Drop repeats caused by overlapping polls (a 6-minute window fetched
+    every 5 minutes, 2 hours fetched hourly) within ``delay`` of each other.
+
+    The first row of a key is kept, so key on the id *and* its version or
+    content (e.g. ``event_id, updated_at`` or ``raw_json``).  Rows behind the
+    watermark may be dropped as late, so backfills bypass this step and go
+    straight to the keyed upsert.  ``time_col`` must be a TIMESTAMP."""
+    return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(list(keys))
+
+
 def read_raw_feed(spark: SparkSession, raw_root: str, feed: str) -> DataFrame:
     """Rows a payload stream wrote for one feed (committed files only)."""
     path = f"{raw_root.rstrip('/')}/source={feed}"

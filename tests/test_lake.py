@@ -88,3 +88,41 @@ def test_refresh_over_batches_equals_rebuild(spark, sf):
         b = lake.read_table(spark, f"{full}/{table}")
         drop = [c for c in a.columns if c in ("extra", "hazard_ids")]
         assert _sorted(a.drop(*drop)) == _sorted(b.drop(*drop)), table
+
+
+def test_late_lookback_rereads_an_overlap(spark, sf):
+    raw = batch.read_raw(spark, sf, "usgs")
+    cut = F.lit(dt.datetime(2026, 12, 1, tzinfo=UTC))
+    target = clean.bronze_usgs(raw.where(F.col("_ingested_at") < cut))
+    strict = clean.since_high_water(raw, target)
+    overlap = clean.since_high_water(raw, target, lookback_hours=6)
+    mark = target.agg(F.max("_ingested_at")).first()[0]
+    assert strict.where(F.col("_ingested_at").cast("timestamp_ntz") <= F.lit(mark)).count() == 0
+    assert overlap.count() >= strict.count()
+    spec = clean.FEEDS["usgs"]
+    merged = clean.keyed_upsert(target, clean.bronze_usgs(overlap), spec.keys, spec.order)
+    assert _sorted(merged) == _sorted(clean.bronze_usgs(raw))
+
+
+def test_stream_dedup_drops_poll_repeats(spark, sf):
+    from geohazard.schemas import RAW_USGS
+    from geohazard.streaming.jobs import stream_dedup
+    root = tempfile.mkdtemp(prefix="dedup-")
+    raw = batch.read_raw(spark, sf, "usgs")
+    raw.unionByName(raw).repartition(4).write.parquet(root + "/in")
+    out = stream_dedup(spark.readStream.schema(RAW_USGS).parquet(root + "/in"), ["event_id", "updated_at",
+                                                                               "raw_json"], "1 hour")
+    q = (out.writeStream.format("parquet").option("path", root + "/out")
+            .option("checkpointLocation", root + "/ckpt").trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(root + "/out")
+    assert got.count() == raw.select("event_id", "updated_at", "raw_json").distinct().count()
+
+
+def test_raw_append_catalog_table(spark, sf):
+    root = tempfile.mkdtemp(prefix="rawtable-")
+    raw = batch.read_raw(spark, sf, "gdacs")
+    lake.raw_append(raw, "raw_gdacs_log", root, "gdacs")
+    lake.raw_append(raw, "raw_gdacs_log", root, "gdacs")
+    assert spark.table("raw_gdacs_log").count() == 2 * raw.count()
+    assert lake.raw_scan(spark, root, "gdacs").count() == 2 * raw.count()
