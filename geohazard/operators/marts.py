@@ -112,3 +112,46 @@ def recent_failures(runs: DataFrame, as_of: _dt.datetime | None = None, hours: i
 # Reference SQL (DuckDB) of the failure alert over the run log.
 RECENT_FAILURES_SQL = ("SELECT run_id, job_name, status, run_time FROM run_log WHERE status = 'ERROR' "
                        "AND run_time > TIMESTAMPTZ '2027-01-01 00:00:00+00' - INTERVAL 1 HOUR")
+
+
+
+def quake_revisions(raw_usgs: DataFrame) -> DataFrame:
+    """Revision history per earthquake: how many distinct revisions, first
+    and latest revision time, and how the magnitude moved from the first to
+    the latest revision (positions are not validated: this audits the feed)."""
+    rows = raw_usgs.where(F.col("event_id").isNotNull())
+    by_time = rows.groupBy("event_id").agg(
+        F.count_distinct("updated_at").alias("revisions"),
+        F.count(F.lit(1)).alias("rows"),
+        F.min("updated_at").alias("first_revision_at"),
+        F.max("updated_at").alias("latest_revision_at"),
+        F.min_by("magnitude", F.struct("updated_at", "_ingested_at", "raw_json")).alias("first_magnitude"),
+        F.max_by("magnitude", F.struct("updated_at", "_ingested_at", "raw_json")).alias("latest_magnitude"),
+    )
+    return by_time.withColumn("magnitude_change", F.col("latest_magnitude") - F.col("first_magnitude"))
+
+
+def feed_freshness(raw_tables: dict, as_of: _dt.datetime | None = None) -> DataFrame:
+    """Per feed: newest ingestion, its lag behind ``as_of`` in hours, and the
+    rows ingested in the 24 hours before ``as_of``."""
+    now = as_of_instant(as_of)
+    out = None
+    for source, df in raw_tables.items():
+        part = df.agg(F.max("_ingested_at").alias("latest_ingested_at"),
+                      F.count_if((F.col("_ingested_at") >= now - F.expr("INTERVAL 24 HOURS"))
+                                 & (F.col("_ingested_at") < now)).alias("rows_last_24h"))
+        part = part.select(F.lit(source).alias("source"), "latest_ingested_at",
+                           ((F.unix_micros(now) - F.unix_micros(F.col("latest_ingested_at"))) / 3.6e9)
+                           .alias("lag_hours"), "rows_last_24h")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def hazard_hotspots(events: DataFrame) -> DataFrame:
+    """Hazard events per resolution-5 cell and hazard type with their mean
+    and maximum score: the coarse grid view of where hazards concentrate."""
+    return (events.where(F.col("h3_index_res5").isNotNull())
+                  .groupBy("h3_index_res5", "hazard_type")
+                  .agg(F.count(F.lit(1)).alias("events"),
+                       F.avg("severity_score").alias("avg_severity"),
+                       F.max("severity_score").alias("max_severity")))

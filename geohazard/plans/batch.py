@@ -295,3 +295,15 @@ def recent_failures_job(spark, base, as_of: _dt.datetime | None = None):
     use_utc(spark)
     runs = spark.read.schema(RUN_LOG).parquet(f"{base.rstrip('/')}/run_log.parquet")
     return marts.recent_failures(runs, as_of)
+
+
+def quake_revisions_job(spark, base):
+    return marts.quake_revisions(raw_tables(spark, base)["usgs"])
+
+
+def feed_freshness_job(spark, base, as_of: _dt.datetime | None = None):
+    return marts.feed_freshness(raw_tables(spark, base), as_of)
+
+
+def hazard_hotspots_job(spark, base):
+    return marts.hazard_hotspots(build_hazard_events(spark, base))

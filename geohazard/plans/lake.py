@@ -145,7 +145,7 @@ def _rebuild_gold(spark, root, as_of, events_schema) -> None:
         lake.replace_table(marts.daily_summary(stored), _p(root, "daily_summary"))
 
     _parallel({"exposure": exposure_and_summary,
-               "alerts": lambda: lake.replace_table(marts.active_alerts(events, as_of).coalesce(1),
+               "alerts": lambda: lake.replace_table(marts.active_alerts(events, as_of),
                                                     _p(root, "active_alerts"))})
 
 

@@ -87,3 +87,26 @@ def test_severe_filter_and_map_colours(spark):
     pts = {r.hazard_id: r for r in marts.alert_map_points(df).collect()}
     assert pts["a"].colour == "orange" and pts["a"].point_radius == 150.0
     assert pts["b"].colour is None and pts["b"].point_radius is None
+
+
+def test_quake_revisions_against_pandas(spark, sf):
+    from geohazard.plans import batch
+    raw = batch.read_raw(spark, sf, "usgs")
+    got = {r.event_id: r for r in marts.quake_revisions(raw).collect()}
+    pdf = raw.toPandas()
+    pdf = pdf[pdf.event_id.notna()]
+    for eid, g in pdf.groupby("event_id"):
+        g = g.sort_values(["updated_at", "_ingested_at", "raw_json"], na_position="first")
+        r = got[eid]
+        assert r.rows == len(g) and r.revisions == g.updated_at.nunique()
+        first, last = g.magnitude.iloc[0], g.magnitude.iloc[-1]
+        if first == first and last == last:
+            assert abs(r.magnitude_change - (last - first)) < 1e-9
+
+
+def test_hotspots_count_every_indexed_event(spark, sf):
+    from pyspark.sql import functions as F
+    from geohazard.plans import batch
+    events = batch.build_hazard_events(spark, sf)
+    spots = marts.hazard_hotspots(events)
+    assert spots.agg(F.sum("events")).first()[0] == events.where(F.col("h3_index_res5").isNotNull()).count()
