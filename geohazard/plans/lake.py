@@ -55,15 +55,25 @@ def _write_marks(spark: SparkSession, root: str, marks: dict) -> None:
     lake.replace_table(df.coalesce(1), _p(root, "_marks"))
 
 
-def _new_landing(spark, root, source, marks):
-    """Landing rows loaded after the feed's mark (all rows without a mark)."""
-    landing = read_landing(spark, root, source)
-    if landing is None:
-        return None, None
-    mark = marks.get(source)
-    delta = landing if mark is None else landing.where(F.col("_loaded_at") > F.lit(mark))
-    newest = delta.agg(F.max("_loaded_at")).first()[0]
-    return delta, newest
+def _new_landing(spark, root, sources, marks):
+    """Landing rows loaded after each feed's mark (all rows without a mark),
+    and each feed's newest load time among them - one aggregation for all
+    feeds."""
+    deltas, stamps = {}, None
+    for source in sources:
+        landing = read_landing(spark, root, source)
+        if landing is None:
+            continue
+        mark = marks.get(source)
+        delta = landing if mark is None else landing.where(F.col("_loaded_at") > F.lit(mark))
+        deltas[source] = delta
+        part = delta.select(F.lit(source).alias("source"), "_loaded_at")
+        stamps = part if stamps is None else stamps.unionByName(part)
+    if stamps is None:
+        return {}, {}
+    newest = {r["source"]: r["newest"] for r in
+              stamps.groupBy("source").agg(F.max("_loaded_at").alias("newest")).collect()}
+    return {s: d for s, d in deltas.items() if newest.get(s) is not None}, newest
 
 
 def bronze_schema(spark: SparkSession, feed: str) -> StructType:
@@ -197,9 +207,7 @@ def refresh(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -
     started = time.time()
     try:
         marks = _read_marks(spark, root)
-        found = _parallel({s: (lambda s=s: _new_landing(spark, root, s, marks)) for s in FEEDS + ("worldpop",)})
-        deltas = {s: d for s, (d, m) in found.items() if d is not None and m is not None}
-        newest = {s: m for s, (d, m) in found.items() if d is not None and m is not None}
+        deltas, newest = _new_landing(spark, root, FEEDS + ("worldpop",), marks)
         built = all(lake.table_location(spark, _p(root, t)) is not None for t in TABLES)
         if deltas or not built:
             fold_landing(spark, root, deltas, as_of)
@@ -238,13 +246,20 @@ def rebuild(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row count of every lake table (0 for a table not built yet)."""
-    def count(name):
+    """Row count of every lake table (0 for a table not built yet), as a
+    DataFrame evaluated when it is read."""
+    parts = []
+    for name in TABLES:
         df = lake.read_table(spark, _p(root, name))
-        return 0 if df is None else df.count()
-
-    counts = _parallel({name: (lambda n=name: count(n)) for name in TABLES})
-    return spark.createDataFrame([(n, counts[n]) for n in TABLES], "table_name string, row_count long")
+        if df is None:
+            parts.append(spark.createDataFrame([(name, 0)], "table_name string, row_count long"))
+        else:
+            parts.append(df.agg(F.count(F.lit(1)).alias("row_count"))
+                           .select(F.lit(name).alias("table_name"), "row_count"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
 def land_raw_folder(spark: SparkSession, raw_root: str, root: str, sources, as_of=None) -> None:
