@@ -48,10 +48,15 @@ def _brute(severe_rows, table):
 
 
 @pytest.mark.parametrize("year", [None, 2020])
-def test_exposure_matches_brute_force(spark, sf, events, pixels, year):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exposure_matches_brute_force(spark, data_dir, folder, year):
+    sf = f"{data_dir}/{folder}"
+    events = batch.build_hazard_events(spark, sf)
+    pixels = batch.read_pixels(spark, sf).toPandas()
     cells = batch.build_population_cells(spark, sf)
     severe = exposure.severe_events(events)
-    got = exposure.attach_exposure(severe, cells, year).select("hazard_id", "estimated_population_exposed")
+    got = exposure.attach_exposure(severe, cells, year, materialize=True).select(
+        "hazard_id", "estimated_population_exposed")
     got = {r[0]: r[1] for r in got.collect() if r[0] is not None}
     want = _brute([r for r in severe.collect() if r.hazard_id is not None], _pop_per_cell(pixels, year))
     assert got.keys() == want.keys()

@@ -126,3 +126,34 @@ def test_raw_append_catalog_table(spark, sf):
     lake.raw_append(raw, "raw_gdacs_log", root, "gdacs")
     assert spark.table("raw_gdacs_log").count() == 2 * raw.count()
     assert lake.raw_scan(spark, root, "gdacs").count() == 2 * raw.count()
+
+
+def _days(start, n):
+    return [start + dt.timedelta(days=d) for d in n]
+
+
+try:
+    from hypothesis import given, settings, strategies as st
+
+    @settings(max_examples=6, deadline=None)
+    @given(cuts=st.lists(st.integers(min_value=1, max_value=90), min_size=1, max_size=3, unique=True),
+           order=st.permutations([0, 1, 2, 3]))
+    def test_upserts_in_any_order_equal_full_rebuild(spark, data_dir, cuts, order):
+        raw = batch.read_raw(spark, f"{data_dir}/odd", "usgs").unionByName(
+            batch.read_raw(spark, f"{data_dir}/sf0.01", "usgs"))
+        spec = clean.FEEDS["usgs"]
+        bounds = [None] + sorted(_days(dt.datetime(2026, 10, 1, tzinfo=UTC), cuts)) + [None]
+        parts = []
+        for lo, hi in zip(bounds[:-1], bounds[1:]):
+            cond = F.lit(True)
+            if lo is not None:
+                cond = cond & (F.col("_ingested_at") >= F.lit(lo))
+            if hi is not None:
+                cond = cond & (F.col("_ingested_at") < F.lit(hi))
+            parts.append(clean.bronze("usgs", raw.where(cond)))
+        table = None
+        for i in [o for o in order if o < len(parts)]:
+            table = parts[i] if table is None else clean.keyed_upsert(table, parts[i], spec.keys, spec.order)
+        assert _sorted(table) == _sorted(clean.bronze("usgs", raw))
+except ImportError:
+    pass
