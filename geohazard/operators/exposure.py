@@ -15,13 +15,12 @@ event.  The population side is aggregated per cell before the join.
 from __future__ import annotations
 
 import datetime as _dt
-import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import as_of_lit, checkpoint_root
-from .grid import (KM_PER_RING, cell_hex, expand_disk, expand_disk_cells, hex_cell, population_by_cell,
+from .grid import (KM_PER_RING, expand_disk, expand_disk_cells, hex_cell, population_by_cell,
                    ring_count, valid_position)
 
 SEVERE_LEVELS = ("high", "critical")

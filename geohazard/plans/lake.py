@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from ..operators import clean, conform, exposure, grid, marts
-from ..session import DEFAULT_AS_OF, as_of_instant, use_utc
+from ..session import DEFAULT_AS_OF, use_utc
 from ..sources import lake
 
 FEEDS = ("usgs", "gdacs", "firms", "openaq", "eonet")

@@ -70,3 +70,18 @@ def test_neighbours_are_symmetric():
 def test_negative_k_and_null_centre_give_nothing():
     owner, cells, dist = H.grid_disk([10.0, np.nan], [10.0, 0.0], [-1, 3], 7)
     assert len(cells) == 0
+
+
+def test_coarse_cell_is_usually_the_parent_in_every_base_cell():
+    rng = np.random.default_rng(5)
+    lat = np.degrees(np.arcsin(rng.uniform(-1, 1, 400000)))
+    lng = rng.uniform(-180, 180, 400000)
+    c7, c5 = H.latlng_to_cell(lat, lng, 7), H.latlng_to_cell(lat, lng, 5)
+    tail = np.int64(0)
+    for r in range(6, 16):
+        tail |= np.int64(7) << np.int64(3 * (15 - r))
+    parent = (c7 & ~(np.int64(0xF) << np.int64(52))) | (np.int64(5) << np.int64(52)) | tail
+    base, _ = H._unpack(c7, 7)
+    agree = parent == c5
+    for b in range(122):
+        assert agree[base == b].mean() > 0.9
