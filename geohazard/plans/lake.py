@@ -143,20 +143,23 @@ def _refresh_hazard_events(spark, root, changed: dict, as_of, harmonize=False, f
 
 
 def _rebuild_gold(spark, root, as_of, events_schema) -> None:
+    """Rebuild the marts from the stored hazard events: active alerts always,
+    exposure and the daily summary once population cells exist."""
     events = lake.read_table(spark, _p(root, "hazard_events"), events_schema)
     cells = lake.read_table(spark, _p(root, "population_cells"))
-    if events is None or cells is None:
+    if events is None:
         return
-    exp = exposure.event_exposure(events, cells.select("cell", "year", "population"), as_of)
+    tasks = {"alerts": lambda: lake.replace_table(marts.active_alerts(events, as_of), _p(root, "active_alerts"))}
+    if cells is not None:
+        exp = exposure.event_exposure(events, cells.select("cell", "year", "population"), as_of)
 
-    def exposure_and_summary():
-        lake.replace_table(exp, _p(root, "event_exposure"), "event_date", ("hazard_type",))
-        stored = lake.read_table(spark, _p(root, "event_exposure"), exp.schema)
-        lake.replace_table(marts.daily_summary(stored), _p(root, "daily_summary"))
+        def exposure_and_summary():
+            lake.replace_table(exp, _p(root, "event_exposure"), "event_date", ("hazard_type",))
+            stored = lake.read_table(spark, _p(root, "event_exposure"), exp.schema)
+            lake.replace_table(marts.daily_summary(stored), _p(root, "daily_summary"))
 
-    _parallel({"exposure": exposure_and_summary,
-               "alerts": lambda: lake.replace_table(marts.active_alerts(events, as_of),
-                                                    _p(root, "active_alerts"))})
+        tasks["exposure"] = exposure_and_summary
+    _parallel(tasks)
 
 
 def _rebuild_population(spark, root) -> None:
