@@ -157,3 +157,38 @@ try:
         assert _sorted(table) == _sorted(clean.bronze("usgs", raw))
 except ImportError:
     pass
+
+
+def test_landing_streams_restart_without_repeats_or_loss(spark, sf):
+    from geohazard.streaming.jobs import start_landing_streams
+    root = tempfile.mkdtemp(prefix="landing-stream-")
+    raw = batch.read_raw(spark, sf, "gdacs")
+    cut = F.lit(dt.datetime(2026, 12, 1, tzinfo=UTC))
+    folders = {"gdacs": root + "/raw/gdacs"}
+    raw.where(F.col("_ingested_at") < cut).repartition(2).write.parquet(folders["gdacs"] + "/part=1")
+    start_landing_streams(spark, folders, root + "/lake", root + "/ckpt")
+    start_landing_streams(spark, folders, root + "/lake", root + "/ckpt")      # restart, nothing new
+    raw.where(F.col("_ingested_at") >= cut).repartition(2).write.parquet(folders["gdacs"] + "/part=2")
+    start_landing_streams(spark, folders, root + "/lake", root + "/ckpt")
+    landed = spark.read.parquet(root + "/lake/landing/gdacs")
+    assert landed.groupBy("raw_file_name", "raw_row_number").count().where("count > 1").count() == 0
+    from geohazard.schemas import RAW_GDACS
+    back = lake.from_landing(landed, "gdacs")
+    assert _sorted(back) == _sorted(raw.select(*RAW_GDACS.fieldNames()))
+
+
+def test_stream_refresh_equals_batch(spark, sf):
+    from geohazard.streaming.jobs import start_landing_streams, start_stream_refresh
+    root = tempfile.mkdtemp(prefix="stream-refresh-")
+    folders = {}
+    for s in ("usgs", "gdacs", "worldpop"):
+        folders[s] = f"{root}/raw/{s}"
+        batch.read_raw(spark, sf, s).repartition(2).write.parquet(folders[s])
+    start_landing_streams(spark, folders, root + "/lake", root + "/ckpt")
+    start_stream_refresh(spark, root + "/lake", root + "/ckpt", list(folders))
+    start_stream_refresh(spark, root + "/lake", root + "/ckpt", list(folders))    # restart: no new rows
+    got = lake.read_table(spark, root + "/lake/bronze_usgs")
+    assert _sorted(got.select(*clean.bronze_usgs(batch.read_raw(spark, sf, "usgs")).columns)) == \
+        _sorted(clean.bronze_usgs(batch.read_raw(spark, sf, "usgs")))
+    events = lake.read_table(spark, root + "/lake/hazard_events")
+    assert events.count() == got.count() + lake.read_table(spark, root + "/lake/bronze_gdacs").count()
