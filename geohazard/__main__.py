@@ -56,8 +56,11 @@ def main(argv=None) -> None:
         for feed in ("usgs", "gdacs", "eonet", "firms", "openaq", "openmeteo"):
             ingest.ingest_feed(spark, payloads, feed, args.raw_root)
     elif args.command == "land":
+        # each load is stamped with its own load time, later than the last
+        # one, so the next refresh picks it up
+        loaded_at = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         folders = {s: f"{args.raw_root.rstrip('/')}/raw/source={s}" for s in FEED_FOLDERS}
-        lakeplan.land_raw_folder(spark, args.raw_root, args.lake_root, folders, as_of)
+        lakeplan.land_raw_folder(spark, args.raw_root, args.lake_root, folders, loaded_at)
     elif args.command == "refresh":
         lakeplan.refresh(spark, args.lake_root, as_of).show(truncate=False)
     elif args.command == "rebuild":

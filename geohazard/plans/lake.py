@@ -205,7 +205,12 @@ def fold_landing(spark: SparkSession, root: str, landing_by_source: dict, as_of=
 
 
 def refresh(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -> DataFrame:
-    """Incremental run over the landing rows loaded since the last run."""
+    """Incremental run over the landing rows loaded since the last run.
+
+    New rows are those whose ``_loaded_at`` is later than the feed's stored
+    mark, so every landing load must carry a later load time than the loads
+    before it (the streaming loads and the command line use the time of the
+    load)."""
     use_utc(spark)
     started = time.time()
     try:
