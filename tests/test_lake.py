@@ -192,3 +192,24 @@ def test_stream_refresh_equals_batch(spark, sf):
         _sorted(clean.bronze_usgs(batch.read_raw(spark, sf, "usgs")))
     events = lake.read_table(spark, root + "/lake/hazard_events")
     assert events.count() == got.count() + lake.read_table(spark, root + "/lake/bronze_gdacs").count()
+
+
+def test_refresh_with_late_batches_equals_rebuild(spark, sf):
+    """Newer rows land first, older ones later (a late backfill)."""
+    root = tempfile.mkdtemp(prefix="lake-late-")
+    raw_root, inc, full = root + "/raw", root + "/inc", root + "/full"
+    cut = dt.datetime(2026, 12, 5, tzinfo=UTC)
+    folders = {s: f"{raw_root}/source={s}" for s in ("usgs", "openaq", "worldpop")}
+    batch.read_pixels(spark, sf).write.parquet(folders["worldpop"])
+    for i, newer in enumerate([True, False]):
+        for s in ("usgs", "openaq"):
+            df = batch.read_raw(spark, sf, s)
+            lake.raw_write(df.where((F.col("_ingested_at") >= F.lit(cut)) == F.lit(newer)), raw_root, s)
+        lakeplan.land_raw_folder(spark, raw_root, inc, folders, dt.datetime(2026, 12, 31, 20 + i))
+        lakeplan.refresh(spark, inc)
+    lakeplan.land_raw_folder(spark, raw_root, full, folders)
+    lakeplan.rebuild(spark, full)
+    for table in ("bronze_usgs", "bronze_openaq", "hazard_events", "event_exposure"):
+        a = lake.read_table(spark, f"{inc}/{table}")
+        b = lake.read_table(spark, f"{full}/{table}")
+        assert _sorted(a.drop("extra")) == _sorted(b.drop("extra")), table
