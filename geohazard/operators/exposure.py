@@ -15,6 +15,7 @@ event.  The population side is aggregated per cell before the join.
 from __future__ import annotations
 
 import datetime as _dt
+import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,37 +100,58 @@ def _haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Col
     return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
 
 
-def exposure_within_radius(severe: DataFrame, pixels: DataFrame, bin_deg: float = 1.0) -> DataFrame:
+# Bin sizes in degrees for the great-circle range join (about 111, 28 and
+# 5.5 km of latitude): each event uses the finest bins that are at least as
+# large as its radius, so it touches a few bins whose pixels are mostly
+# near the circle.
+RADIUS_BIN_DEGREES = (1.0, 0.25, 0.05)
+KM_PER_DEGREE = math.pi * EARTH_RADIUS_KM / 180.0
+
+
+def exposure_within_radius(severe: DataFrame, pixels: DataFrame, bin_degrees=RADIUS_BIN_DEGREES) -> DataFrame:
     """People within the affected radius by great-circle distance.
 
-    A range join expressed as an equi-join: pixels are bucketed into
-    ``bin_deg`` latitude/longitude bins; each distinct (position, radius)
-    lists the bins its bounding box touches (all longitudes near a pole,
-    wrapping at the antimeridian), joins the pixels of those bins and keeps
-    the ones inside the circle.  Identical pixel positions are summed first."""
+    A range join expressed as an equi-join on (bin level, latitude bin,
+    longitude bin): pixels are bucketed at every level; each distinct
+    (position, radius) picks the finest level whose bins are not smaller than
+    its radius and lists the bins its bounding box touches (all longitudes
+    near a pole, wrapping at the antimeridian), joins those bins' pixels and
+    keeps the ones inside the circle.  Identical pixel positions are summed
+    first."""
+    levels = sorted(bin_degrees, reverse=True)
     rad = F.col("affected_radius_km")
     valid = F.col("latitude").isNotNull() & F.col("longitude").isNotNull() & rad.isNotNull()
     pts = severe.where(valid).select("latitude", "longitude", "affected_radius_km").distinct()
-    nbins_lon = int(round(360 / bin_deg))
+    level = F.lit(0)
+    for i, deg in enumerate(levels):
+        level = F.when(F.greatest(rad, F.lit(0.0)) <= deg * KM_PER_DEGREE, F.lit(i)).otherwise(level)
+    size = F.element_at(F.array(*[F.lit(d) for d in levels]), level + 1)
+    nbins = F.element_at(F.array(*[F.lit(int(round(360 / d))) for d in levels]), level + 1).cast("long")
     dlat = F.degrees(F.greatest(rad, F.lit(0.0)) / F.lit(EARTH_RADIUS_KM)) + F.lit(1e-6)
-    lat_lo = F.floor((F.col("latitude") - dlat) / bin_deg)
-    lat_hi = F.floor((F.col("latitude") + dlat) / bin_deg)
+    lat_lo = F.floor((F.col("latitude") - dlat) / size)
+    lat_hi = F.floor((F.col("latitude") + dlat) / size)
     max_abs_lat = F.least(F.lit(89.999999), F.abs(F.col("latitude")) + dlat)
     dlon = dlat / F.cos(F.radians(max_abs_lat))
     polar = (F.abs(F.col("latitude")) + dlat >= 90.0) | (dlon >= 180.0)
-    lon_lo = F.when(polar, F.lit(0)).otherwise(F.floor((F.col("longitude") - dlon) / bin_deg))
-    lon_hi = F.when(polar, F.lit(nbins_lon - 1)).otherwise(F.floor((F.col("longitude") + dlon) / bin_deg))
-    bins = (pts.withColumn("lat_bin", F.explode(F.sequence(lat_lo.cast("long"), lat_hi.cast("long"))))
+    lon_lo = F.when(polar, F.lit(0)).otherwise(F.floor((F.col("longitude") - dlon) / size))
+    lon_hi = F.when(polar, nbins - 1).otherwise(F.floor((F.col("longitude") + dlon) / size))
+    bins = (pts.withColumn("bin_level", level)
+               .withColumn("lat_bin", F.explode(F.sequence(lat_lo.cast("long"), lat_hi.cast("long"))))
                .withColumn("_lon_raw", F.explode(F.sequence(lon_lo.cast("long"), lon_hi.cast("long"))))
-               .withColumn("lon_bin", F.pmod(F.col("_lon_raw"), F.lit(nbins_lon)))
+               .withColumn("lon_bin", F.pmod(F.col("_lon_raw"), nbins))
                .drop("_lon_raw").distinct())
-    pix = (pixels.where(F.col("population").isNotNull() & F.col("latitude").isNotNull()
-                        & F.col("longitude").isNotNull())
-                 .groupBy(F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lng"))
-                 .agg(F.sum("population").alias("p_pop"))
-                 .withColumn("lat_bin", F.floor(F.col("p_lat") / bin_deg))
-                 .withColumn("lon_bin", F.pmod(F.floor(F.col("p_lng") / bin_deg), F.lit(nbins_lon))))
-    inside = (bins.join(pix, ["lat_bin", "lon_bin"], "inner")
+    located = (pixels.where(F.col("population").isNotNull() & F.col("latitude").isNotNull()
+                            & F.col("longitude").isNotNull())
+                     .groupBy(F.col("latitude").alias("p_lat"), F.col("longitude").alias("p_lng"))
+                     .agg(F.sum("population").alias("p_pop")))
+    per_level = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("bin_level"),
+                 F.floor(F.col("p_lat") / deg).alias("lat_bin"),
+                 F.pmod(F.floor(F.col("p_lng") / deg), F.lit(int(round(360 / deg)))).alias("lon_bin"))
+        for i, deg in enumerate(levels)]))
+    pix = located.select("p_lat", "p_lng", "p_pop", per_level.alias("b")).select(
+        "p_lat", "p_lng", "p_pop", "b.bin_level", "b.lat_bin", "b.lon_bin")
+    inside = (bins.join(pix, ["bin_level", "lat_bin", "lon_bin"], "inner")
                   .where(_haversine_km(F.col("latitude"), F.col("longitude"), F.col("p_lat"), F.col("p_lng"))
                          <= F.col("affected_radius_km"))
                   .groupBy("latitude", "longitude", "affected_radius_km")

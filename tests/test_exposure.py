@@ -81,7 +81,11 @@ def test_population_cells_conserve_people(spark, sf, pixels):
     assert cells.groupBy("h3_index_res7", "year").count().where("count > 1").count() == 0
 
 
-def test_within_radius_matches_brute_force(spark, sf, events, pixels):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_within_radius_matches_brute_force(spark, data_dir, folder):
+    sf = f"{data_dir}/{folder}"
+    events = batch.build_hazard_events(spark, sf)
+    pixels = batch.read_pixels(spark, sf).toPandas()
     severe = exposure.severe_events(events)
     got = {r.hazard_id: r.within_radius
            for r in exposure.exposure_within_radius(severe, batch.read_pixels(spark, sf)).collect()}
