@@ -95,7 +95,8 @@ UNIT_IJK = np.array([[0, 0, 0], [0, 0, 1], [0, 1, 0], [0, 1, 1],
 
 def _normalize(ijk: np.ndarray) -> np.ndarray:
     """Canonical ijk: non-negative with at least one zero component."""
-    return ijk - ijk.min(axis=-1, keepdims=True)
+    m = np.minimum(np.minimum(ijk[..., 0], ijk[..., 1]), ijk[..., 2])
+    return ijk - m[..., None]
 
 
 def _round_div7(num: np.ndarray) -> np.ndarray:
@@ -213,8 +214,14 @@ _FACE_XYZ = _unit_vec(FACE_CENTER_GEO[:, 0], FACE_CENTER_GEO[:, 1])
 
 
 def _closest_face(lat, lng):
-    v = _unit_vec(lat, lng)
-    d = ((v[:, None, :] - _FACE_XYZ[None, :, :]) ** 2).sum(-1)
+    """Face whose centre is nearest (first one on a tie) and the squared
+    distance to it."""
+    c = np.cos(lat)
+    x, y, z = c * np.cos(lng), c * np.sin(lng), np.sin(lat)
+    d = np.empty((len(x), 20))
+    for f in range(20):
+        fx, fy, fz = _FACE_XYZ[f]
+        d[:, f] = ((x - fx) ** 2 + (y - fy) ** 2) + (z - fz) ** 2
     face = np.argmin(d, axis=1)
     return face, d[np.arange(len(face)), face]
 
