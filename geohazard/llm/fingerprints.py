@@ -72,7 +72,8 @@ def bit_planes(prints: np.ndarray) -> np.ndarray:
     padded = np.zeros(blocks * 64, np.uint64)
     padded[:len(prints)] = prints
     bits = np.unpackbits(padded.view(np.uint8).reshape(blocks, 64, 8), axis=2, bitorder="little")
-    return np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little").view(np.uint64)[:, :, 0]
+    planes = np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little")
+    return np.ascontiguousarray(planes).view(np.uint64).reshape(64, blocks)
 
 
 def close_blocks(prints: np.ndarray, planes: np.ndarray, query: np.ndarray, block: np.ndarray,
