@@ -44,11 +44,12 @@ def _places(keys: list, ids: list, places: list) -> Iterator[pa.RecordBatch]:
     if not keys:
         return
     key, doc, place = np.concatenate(keys), np.concatenate(ids), np.concatenate(places).astype(np.int32)
-    order = np.argsort(key, kind="stable")
-    key, doc, place = key[order], doc[order], place[order]
+    order = np.argsort(key)
     again = np.zeros(len(key) + 1, bool)
-    again[1:-1] = key[1:] == key[:-1]
-    rest, known = again[:-1], again[:-1] | again[1:]
+    again[1:-1] = key[order[1:]] == key[order[:-1]]
+    # rows stay in the documents' order, in which they compress well
+    rest, known = np.empty((2, len(key)), bool)
+    rest[order], known[order] = again[:-1], again[:-1] | again[1:]
     key[rest] = tx.mix(tx.mix(doc[rest].astype(np.uint64)) + place[rest].astype(np.uint64))
     place[known] = ~place[known]
     yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc), pa.array(place)], schema=PLACE_SCHEMA)
