@@ -23,13 +23,13 @@ from .sources import lake
 FEED_FOLDERS = ("usgs", "gdacs", "firms", "openaq", "eonet", "openmeteo", "worldpop")
 
 
-def _as_of(text: str | None):
-    return dt.datetime.fromisoformat(text) if text else None
+def _as_of(text: str | None) -> dt.datetime:
+    return dt.datetime.fromisoformat(text) if text else dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
 
 
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="geohazard")
-    parser.add_argument("--as-of", help="reference time (UTC, ISO-8601); default 2027-01-01T00:00")
+    parser.add_argument("--as-of", help="reference time (UTC, ISO-8601); default now")
     sub = parser.add_subparsers(dest="command", required=True)
     p = sub.add_parser("ingest")
     p.add_argument("tables_dir")
@@ -56,11 +56,8 @@ def main(argv=None) -> None:
         for feed in ("usgs", "gdacs", "eonet", "firms", "openaq", "openmeteo"):
             ingest.ingest_feed(spark, payloads, feed, args.raw_root)
     elif args.command == "land":
-        # each load is stamped with its own load time, later than the last
-        # one, so the next refresh picks it up
-        loaded_at = as_of or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         folders = {s: f"{args.raw_root.rstrip('/')}/raw/source={s}" for s in FEED_FOLDERS}
-        lakeplan.land_raw_folder(spark, args.raw_root, args.lake_root, folders, loaded_at)
+        lakeplan.land_raw_folder(spark, args.raw_root, args.lake_root, folders, as_of)
     elif args.command == "refresh":
         lakeplan.refresh(spark, args.lake_root, as_of).show(truncate=False)
     elif args.command == "rebuild":

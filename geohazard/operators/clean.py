@@ -166,7 +166,8 @@ def since_high_water(df: DataFrame, target: DataFrame | None, col: str = "_inges
     ``lookback_hours`` re-reads an overlap before the mark so rows that
     arrive late are not lost; the keyed, version-aware upsert that follows
     makes the re-read rows harmless."""
-    mark = high_water_mark(target, col)
+    # as text, so the time zone of the driver's machine plays no part
+    mark = None if target is None else target.agg(F.max(col).cast("string")).first()[0]
     if mark is None:
         return df
     bound = F.lit(mark).cast(df.schema[col].dataType)

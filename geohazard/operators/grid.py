@@ -129,7 +129,10 @@ def expand_disk_cells(centers: DataFrame) -> DataFrame:
     distance.  Input columns: center (long cell id), k (int); rows with a
     null centre or k, or k < 0, give no cells."""
     todo = centers.where(F.col("k").isNotNull() & (F.col("k") >= 0))
-    return todo.select("center", "k").mapInArrow(_expand_batches, _DISK_SCHEMA)
+    # a few bytes per row grow into thousands of cells, so the rows are dealt
+    # out by number: adaptive execution would merge them into one task
+    tasks = int(centers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return todo.select("center", "k").repartition(tasks, "center", "k").mapInArrow(_expand_batches, _DISK_SCHEMA)
 
 
 def expand_disk(severe: DataFrame, km_per_ring: float = KM_PER_RING) -> DataFrame:

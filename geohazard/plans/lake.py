@@ -4,15 +4,15 @@
 keyed tables and rebuilds the gold marts; ``rebuild`` drops every table and
 recomputes it from all landing rows.  Both end in the same tables:
 
-* landing rows are selected by a per-feed high-water mark on their load
-  time, so rows that arrive late with an old ``_ingested_at`` are not lost;
+* a list of the files already folded in selects the new landing rows, so
+  nothing is lost that lands late or with an old time;
 * bronze and hazard-event upserts are version-aware and keyed, so a rerun
   after a stop, or a replayed batch, changes nothing;
-* marks are stored last, after every table of the run is in place.
+* files join that list last, after every table of the run is in place.
 
 Layout under the lake root: ``landing/<source>``, ``bronze_<feed>``,
 ``population_cells``, ``hazard_events``, ``event_exposure``,
-``daily_summary``, ``active_alerts``, ``_marks`` and
+``daily_summary``, ``active_alerts``, ``_folded`` and
 ``audit/pipeline_runs``.
 """
 
@@ -24,16 +24,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from ..operators import clean, conform, exposure, grid, marts
-from ..session import DEFAULT_AS_OF, use_utc
+from ..session import as_of_lit, checkpoint_root, use_utc
 from ..sources import lake
 
 FEEDS = ("usgs", "gdacs", "firms", "openaq", "eonet")
 TABLES = ("bronze_usgs", "bronze_gdacs", "bronze_firms", "bronze_openaq", "bronze_eonet", "population_cells",
           "hazard_events", "event_exposure", "daily_summary", "active_alerts")
-MARKS_SCHEMA = StructType([StructField("source", StringType()), StructField("mark", TimestampType())])
+FOLDED_SCHEMA = StructType([StructField("source", StringType()), StructField("raw_file_name", StringType())])
 HAZARD_CLUSTER = ("event_date", ("hazard_type",))
 
 
@@ -45,35 +45,26 @@ def read_landing(spark: SparkSession, root: str, source: str) -> DataFrame | Non
     return lake.read_table(spark, _p(root, "landing", source))
 
 
-def _read_marks(spark: SparkSession, root: str) -> dict:
-    marks = lake.read_table(spark, _p(root, "_marks"), MARKS_SCHEMA)
-    return {} if marks is None else {r["source"]: r["mark"] for r in marks.collect()}
-
-
-def _write_marks(spark: SparkSession, root: str, marks: dict) -> None:
-    df = spark.createDataFrame([(s, m) for s, m in marks.items()], MARKS_SCHEMA)
-    lake.replace_table(df.coalesce(1), _p(root, "_marks"))
-
-
-def _new_landing(spark, root, sources, marks):
-    """Landing rows loaded after each feed's mark (all rows without a mark),
-    and each feed's newest load time among them - one aggregation for all
-    feeds."""
-    deltas, stamps = {}, None
+def _new_landing(spark, root, sources) -> tuple[dict, DataFrame | None]:
+    """Landing rows of files that no run has folded in yet, per feed, and the
+    names of those files.  The names are fixed first: what lands while a run
+    is under way is left to the next."""
+    checkpoint_root(spark)
+    folded = lake.read_table(spark, _p(root, "_folded"), FOLDED_SCHEMA)
+    files, tables = None, {}
     for source in sources:
-        landing = read_landing(spark, root, source)
-        if landing is None:
-            continue
-        mark = marks.get(source)
-        delta = landing if mark is None else landing.where(F.col("_loaded_at") > F.lit(mark))
-        deltas[source] = delta
-        part = delta.select(F.lit(source).alias("source"), "_loaded_at")
-        stamps = part if stamps is None else stamps.unionByName(part)
-    if stamps is None:
-        return {}, {}
-    newest = {r["source"]: r["newest"] for r in
-              stamps.groupBy("source").agg(F.max("_loaded_at").alias("newest")).collect()}
-    return {s: d for s, d in deltas.items() if newest.get(s) is not None}, newest
+        if (landing := read_landing(spark, root, source)) is not None:
+            tables[source] = landing
+            part = landing.select(F.lit(source).alias("source"), "raw_file_name").distinct()
+            files = part if files is None else files.unionByName(part)
+    if files is None:
+        return {}, None
+    if folded is not None:
+        files = files.join(folded, ["source", "raw_file_name"], "left_anti")
+    files = files.checkpoint()
+    fresh = {r[0] for r in files.select("source").distinct().collect()}
+    return {s: t.join(files.where(F.col("source") == s).select("raw_file_name"), "raw_file_name", "left_semi")
+            for s, t in tables.items() if s in fresh}, files
 
 
 def bronze_schema(spark: SparkSession, feed: str) -> StructType:
@@ -136,7 +127,7 @@ def _refresh_hazard_events(spark, root, changed: dict, as_of, harmonize=False, f
             redo = changed_events.where(F.col("hazard_id").isNotNull()).unionByName(null_ids)
         redo = grid.index_points(redo)
         fresh = keep.unionByName(redo.select(*keep.columns))
-        fresh = fresh.withColumn("_updated_at", F.lit(as_of or DEFAULT_AS_OF).cast("timestamp_ntz")) \
+        fresh = fresh.withColumn("_updated_at", as_of_lit(as_of)) \
                      .select(*conform.HAZARD_EVENT_COLUMNS)
     lake.replace_table(fresh, path, HAZARD_CLUSTER[0], HAZARD_CLUSTER[1])
     return template.schema
@@ -205,50 +196,39 @@ def fold_landing(spark: SparkSession, root: str, landing_by_source: dict, as_of=
 
 
 def refresh(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -> DataFrame:
-    """Incremental run over the landing rows loaded since the last run.
-
-    New rows are those whose ``_loaded_at`` is later than the feed's stored
-    mark, so every landing load must carry a later load time than the loads
-    before it (the streaming loads and the command line use the time of the
-    load)."""
+    """Incremental run over the landing rows of files that no earlier run has
+    folded in, whatever their load time."""
     use_utc(spark)
     started = time.time()
     try:
-        marks = _read_marks(spark, root)
-        deltas, newest = _new_landing(spark, root, FEEDS + ("worldpop",), marks)
+        deltas, files = _new_landing(spark, root, FEEDS + ("worldpop",))
         built = all(lake.table_location(spark, _p(root, t)) is not None for t in TABLES)
         if deltas or not built:
             fold_landing(spark, root, deltas, as_of)
-        marks.update(newest)
-        if marks:
-            _write_marks(spark, root, marks)
+        if deltas:
+            lake.append_table(files, _p(root, "_folded"))
         _log_run(spark, root, "lake_refresh", "SUCCESS", started)
     except Exception as exc:
-        _log_run(spark, root, "lake_refresh", "ERROR", started, repr(exc)[:2000])
+        _log_run(spark, root, "lake_refresh", "ERROR", started, repr(exc))
         raise
     return table_counts(spark, root)
 
 
 def rebuild(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -> DataFrame:
-    """Drop every table and rebuild it from all landing rows, ignoring marks."""
+    """Drop every table and rebuild it from all landing rows, whether or
+    not they were folded in before."""
     use_utc(spark)
     started = time.time()
     try:
-        # every table gets a new version built from all landing rows; the
-        # stored marks are not read
-        deltas, newest = {}, {}
-        for source in FEEDS + ("worldpop",):
-            landing = read_landing(spark, root, source)
-            if landing is not None:
-                deltas[source] = landing
-                newest[source] = landing.agg(F.max("_loaded_at")).first()[0]
-        fold_landing(spark, root, deltas, as_of, from_scratch=True)
-        marks = {s: m for s, m in newest.items() if m is not None}
-        if marks:
-            _write_marks(spark, root, marks)
+        # every table gets a new version built from all landing rows
+        _, files = _new_landing(spark, root, FEEDS + ("worldpop",))
+        landings = {s: read_landing(spark, root, s) for s in FEEDS + ("worldpop",)}
+        fold_landing(spark, root, {s: t for s, t in landings.items() if t is not None}, as_of, from_scratch=True)
+        if files is not None:
+            lake.append_table(files, _p(root, "_folded"))
         _log_run(spark, root, "lake_rebuild", "SUCCESS", started)
     except Exception as exc:
-        _log_run(spark, root, "lake_rebuild", "ERROR", started, repr(exc)[:2000])
+        _log_run(spark, root, "lake_rebuild", "ERROR", started, repr(exc))
         raise
     return table_counts(spark, root)
 
@@ -277,7 +257,6 @@ def land_raw_folder(spark: SparkSession, raw_root: str, root: str, sources, as_o
         if not lake.path_exists(spark, folder):
             return
         landing_path = _p(root, "landing", source)
-        new = lake.landing_backfill(spark, folder, source, lake.read_table(spark, landing_path), as_of)
-        lake.append_table(new, landing_path)
+        lake.land(lake.landing_load(spark, folder, source, as_of), landing_path)
 
     _parallel({s: (lambda s=s, f=f: land(s, f)) for s, f in sources.items()})

@@ -40,8 +40,9 @@ def guard_union_partitioning(spark: SparkSession) -> None:
 
 
 def as_of_lit(as_of: _dt.datetime | None = None):
-    """``as_of`` as a TIMESTAMP_NTZ literal (UTC wall clock)."""
-    return F.lit(as_of or DEFAULT_AS_OF).cast("timestamp_ntz")
+    """``as_of`` as a TIMESTAMP_NTZ literal (UTC wall clock).  It is built from
+    text, so the time zone of the driver's machine plays no part."""
+    return F.lit((as_of or DEFAULT_AS_OF).strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def as_of_instant(as_of: _dt.datetime | None = None):

@@ -197,50 +197,58 @@ def raw_scan(spark: SparkSession, root: str, source: str, from_date: str | None
 # landing tables
 # --------------------------------------------------------------------------
 
-def _landing_projection(df: DataFrame, source: str, columns, loaded_at) -> DataFrame:
+def landing_rows(df: DataFrame, source: str, loaded_at) -> DataFrame:
+    """Rows read from raw files (in a batch or a stream) in landing form.  Raw
+    folders name the feed in their path, so ``source`` is filled in here."""
+    columns = RAW_FEEDS[source][1].fieldNames()
+    value = [F.coalesce(F.col(c), F.lit(source)).alias(c) if c == "source" else F.col(c) for c in columns]
     return df.select(
         F.lit(source).alias("source"),
         F.col("_metadata.file_path").alias("raw_file_name"),
         (F.col("_metadata.row_index") + 1).cast("long").alias("raw_row_number"),
-        F.to_variant_object(F.struct(*[F.col(c) for c in columns])).alias("raw_value"),
+        F.to_variant_object(F.struct(*value)).alias("raw_value"),
         loaded_at.alias("_loaded_at"),
     )
 
 
 def landing_load(spark: SparkSession, folder: str, source: str, as_of: _dt.datetime | None = None,
-                 skip_files=None, tolerant: bool = False) -> DataFrame:
+                 tolerant: bool = False) -> DataFrame:
     """Each row of the raw files in ``folder`` as a semi-structured value with
     its file name, 1-based row number and load time.
 
-    Files are read with the feed's fixed schema.  ``skip_files`` lists file
-    names already landed; ``tolerant`` keeps loading past unreadable files."""
+    Files are read with the feed's fixed schema.  ``tolerant`` keeps loading
+    past unreadable files.  The load time is ``as_of``, or the current time."""
     _, schema = RAW_FEEDS[source]
     reader = spark.read.schema(schema)
     if tolerant:
         reader = reader.option("ignoreCorruptFiles", "true")
-    df = reader.parquet(folder)
-    if skip_files:
-        df = df.where(~F.col("_metadata.file_path").isin(list(skip_files)))
-    return _landing_projection(df, source, schema.fieldNames(), as_of_instant(as_of))
+    loaded_at = F.current_timestamp() if as_of is None else as_of_instant(as_of)
+    return landing_rows(reader.parquet(folder), source, loaded_at)
 
 
-def landed_files(landing: DataFrame | None) -> list[str]:
-    """Names of the files a landing table already holds (one per file)."""
-    if landing is None:
-        return []
-    return [r[0] for r in landing.select("raw_file_name").distinct().collect()]
+def not_landed(rows: DataFrame, landing: DataFrame | None) -> DataFrame:
+    """Landing rows of files that a landing table does not hold yet."""
+    return rows if landing is None else rows.join(landing.select("raw_file_name").distinct(), "raw_file_name", "left_anti") \
+        .select(*rows.columns)
+
+
+def land(rows: DataFrame, path: str) -> None:
+    """Append the rows of new files to a landing table.  Batch loads and
+    streams both land through here, so each file's rows appear once whichever
+    of them sees it first, and a replayed micro-batch adds nothing."""
+    append_table(not_landed(rows, read_table(rows.sparkSession, path)), path)
 
 
 def landing_backfill(spark: SparkSession, folder: str, source: str, landing: DataFrame | None,
                      as_of: _dt.datetime | None = None) -> DataFrame:
     """New landing rows for the files in ``folder`` that the landing table
     does not hold yet; running it again after appending adds nothing."""
-    return landing_load(spark, folder, source, as_of, skip_files=landed_files(landing))
+    return not_landed(landing_load(spark, folder, source, as_of), landing)
 
 
 def skipped_files(spark: SparkSession, folder: str, loaded: DataFrame) -> list[str]:
     """Files in ``folder`` that contributed no landing row (unreadable or empty)."""
-    seen = set(landed_files(loaded))
+    seen = {r[0] for r in loaded.select("raw_file_name").distinct().collect()}
     return [f for f in list_files(spark, folder) if f not in seen and not f.endswith(".crc")]
 
 

@@ -1,8 +1,8 @@
 """Streaming jobs.
 
 * ``start_landing_streams`` - one stream per raw feed folder into its
-  landing table.  The file sink and the checkpoint make each file row land
-  exactly once across stops and restarts.
+  landing table.  Files that are in the table already are left out, so each
+  row lands exactly once across restarts, replays and batch backfills.
 * ``start_payload_ingest`` - fetched bodies arriving as files, normalised per
   feed and appended to per-feed raw folders (file sinks, exactly once);
   fire-feed error bodies go to a quarantine stream.
@@ -40,15 +40,9 @@ def start_landing_streams(spark: SparkSession, folders: dict, lake_root: str, ch
     for source, folder in folders.items():
         _, schema = RAW_FEEDS[source]
         stream = spark.readStream.schema(schema).parquet(folder)
-        rows = stream.select(
-            F.lit(source).alias("source"),
-            F.col("_metadata.file_path").alias("raw_file_name"),
-            (F.col("_metadata.row_index") + 1).cast("long").alias("raw_row_number"),
-            F.to_variant_object(F.struct(*[F.col(c) for c in schema.fieldNames()])).alias("raw_value"),
-            F.current_timestamp().alias("_loaded_at"),
-        )
-        writer = (rows.writeStream.format("parquet")
-                      .option("path", f"{lake_root.rstrip('/')}/landing/{source}")
+        rows = lake.landing_rows(stream, source, F.current_timestamp())
+        path = f"{lake_root.rstrip('/')}/landing/{source}"
+        writer = (rows.writeStream.foreachBatch(lambda batch, _, path=path: lake.land(batch, path))
                       .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/landing-{source}")
                       .queryName(f"landing_{source}"))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

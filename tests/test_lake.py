@@ -213,3 +213,74 @@ def test_refresh_with_late_batches_equals_rebuild(spark, sf):
         a = lake.read_table(spark, f"{inc}/{table}")
         b = lake.read_table(spark, f"{full}/{table}")
         assert _sorted(a.drop("extra")) == _sorted(b.drop("extra")), table
+
+
+BATCHES = [(None, "2026-12-10"), ("2026-12-10", None)]
+FEEDS = ("usgs", "gdacs", "firms", "openaq", "eonet")
+
+
+def _write_batch(spark, sf, raw_root, lo, hi):
+    for s in FEEDS:
+        df = batch.read_raw(spark, sf, s)
+        df = df if lo is None else df.where(F.col("_ingested_at") >= F.lit(lo).cast("timestamp"))
+        lake.raw_write(df if hi is None else df.where(F.col("_ingested_at") < F.lit(hi).cast("timestamp")), raw_root, s)
+
+
+def test_stored_lake_equals_the_batch_jobs(spark, sf):
+    """Two loads with default arguments, the second stamped with an earlier
+    time than the first, are both folded in, and every table holds what the
+    batch jobs compute."""
+    root = tempfile.mkdtemp(prefix="lake-")
+    folders = {s: f"{root}/raw/source={s}" for s in (*FEEDS, "worldpop")}
+    batch.read_pixels(spark, sf).write.parquet(folders["worldpop"])
+    for (lo, hi), loaded in zip(BATCHES, (None, dt.datetime(2020, 1, 1))):
+        _write_batch(spark, sf, root + "/raw", lo, hi)
+        lakeplan.land_raw_folder(spark, root + "/raw", root + "/lake", folders, loaded)
+        lakeplan.refresh(spark, root + "/lake", dt.datetime(2027, 1, 1))
+    events = batch.build_hazard_events(spark, sf)
+    want = {f"bronze_{s}": clean.bronze(s, batch.read_raw(spark, sf, s)) for s in FEEDS} | {
+        "population_cells": batch.build_population_cells(spark, sf), "hazard_events": events,
+        "event_exposure": batch.event_exposure_job(spark, sf), "daily_summary": batch.daily_summary_job(spark, sf),
+        "active_alerts": batch.active_alerts_job(spark, sf)}
+    for table, df in want.items():
+        stored = lake.read_table(spark, f"{root}/lake/{table}", df.schema)
+        # sums of doubles depend on their order
+        columns = [F.round(c, 3).alias(c) if kind == "double" else F.col(c) for c, kind in df.dtypes if c != "extra"]
+        assert _sorted(stored.select(*columns)) == _sorted(df.select(*columns)), table
+
+
+def test_streams_and_backfills_share_a_landing_table(spark, sf):
+    from geohazard.streaming.jobs import start_landing_streams
+    root = tempfile.mkdtemp(prefix="landing-")
+    folder = f"{root}/raw/source=usgs"
+    for step, (lo, hi) in enumerate([(None, "2026-11-01"), ("2026-11-01", "2026-12-01"), ("2026-12-01", None)]):
+        raw = batch.read_raw(spark, sf, "usgs")
+        raw = raw if lo is None else raw.where(F.col("_ingested_at") >= F.lit(lo).cast("timestamp"))
+        lake.raw_write(raw if hi is None else raw.where(F.col("_ingested_at") < F.lit(hi).cast("timestamp")), root + "/raw", "usgs")
+        if step == 1:
+            lakeplan.land_raw_folder(spark, root + "/raw", root + "/lake", {"usgs": folder})
+        else:
+            start_landing_streams(spark, {"usgs": folder}, root + "/lake", root + "/checkpoints")
+    landed = lake.read_table(spark, root + "/lake/landing/usgs")
+    assert _sorted(lake.from_landing(landed, "usgs")) == _sorted(batch.read_raw(spark, sf, "usgs"))
+
+
+def test_clock_does_not_follow_the_machine(spark, monkeypatch):
+    import time
+    from geohazard.session import as_of_lit
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert spark.range(1).select(as_of_lit().cast("string")).first()[0] == "2027-01-01 00:00:00"
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_disks_expand_in_several_tasks(spark, data_dir):
+    from geohazard.operators import exposure, grid
+    severe = exposure.severe_events(batch.build_hazard_events(spark, f"{data_dir}/sf0.01"))
+    centers = severe.select(grid.hex_cell(F.col("h3_index_res7")).alias("center"),
+                            grid.ring_count(F.col("affected_radius_km")).alias("k")).where("k >= 0").distinct()
+    tasks = grid.expand_disk_cells(centers).groupBy(F.spark_partition_id()).count().count()
+    assert tasks > 1
