@@ -3,8 +3,13 @@
 ``df.write.format("warc").save(folder)`` writes compressed archives and
 ``spark.read.format("warc").load(folder)`` reads them.  The reader plans one
 partition per group of files.  It decodes a record's headers first; records
-that pushed-down filters reject, and payloads that the schema leaves out, are
-skipped without being decompressed."""
+that the header predicates reject, and payloads that the schema leaves out,
+are skipped without being decompressed.
+
+Predicates are pushed down as options, such as
+``.option("record_type", "response")``.  Spark can hand filters to Python data
+sources by itself, but it then keeps them for later queries on the same
+DataFrame, which would lose rows."""
 
 from __future__ import annotations
 
@@ -18,8 +23,7 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition,
-                                    StringStartsWith, WriterCommitMessage)
+from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourceReader, InputPartition, WriterCommitMessage)
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from geohazard.llm import text as tx
@@ -148,21 +152,11 @@ class Written(WriterCommitMessage):
 
 
 class Reader(DataSourceReader):
-    def __init__(self, path: str, schema, files_each: int):
-        self.path, self.schema, self.files_each, self.tests = path, schema, files_each, []
-
-    def pushFilters(self, filters):
-        """Take over equality, membership and prefix tests on headers."""
-        for f in filters:
-            column = f.attribute[0] if len(getattr(f, "attribute", ())) == 1 else None
-            if column in HEADERS and isinstance(f, EqualTo):
-                self.tests.append((column, "in", (f.value,)))
-            elif column in HEADERS and isinstance(f, In):
-                self.tests.append((column, "in", tuple(f.value)))
-            elif column in HEADERS and isinstance(f, StringStartsWith):
-                self.tests.append((column, "prefix", f.value))
-            else:
-                yield f
+    def __init__(self, path: str, schema, options: dict):
+        self.path, self.schema = path, schema
+        self.files_each = int(options.get("files_each", 1))
+        self.equal = {c: options[c] for c in HEADERS if c in options}
+        self.prefix = options.get("uri_prefix", "")
 
     def partitions(self):
         system, path = open_folder(self.path)
@@ -170,7 +164,7 @@ class Reader(DataSourceReader):
         return [Files(found[i:i + self.files_each]) for i in range(0, len(found), self.files_each)] or [Files([])]
 
     def wanted(self, row: dict) -> bool:
-        return all(row[c] is not None and (row[c] in v if how == "in" else row[c].startswith(v)) for c, how, v in self.tests)
+        return all(row[c] == v for c, v in self.equal.items()) and (row["target_uri"] or "").startswith(self.prefix)
 
     def read(self, partition):
         system, _ = open_folder(self.path)
@@ -221,8 +215,9 @@ class Writer(DataSourceArrowWriter):
 
 
 class WarcSource(DataSource):
-    """Options: path; files_each, the archives of one partition (1); date,
-    the time that written records carry."""
+    """Options: path; files_each, the archives of one partition (1); a header
+    column's name with the value it must have; uri_prefix, with which
+    target_uri must begin; date, the time that written records carry."""
 
     @classmethod
     def name(cls) -> str:
@@ -232,15 +227,14 @@ class WarcSource(DataSource):
         return SCHEMA
 
     def reader(self, schema) -> Reader:
-        return Reader(self.options["path"], schema, int(self.options.get("files_each", 1)))
+        return Reader(self.options["path"], schema, dict(self.options))
 
     def writer(self, schema, overwrite: bool) -> Writer:
         return Writer(self.options["path"], self.options.get("date", "1970-01-01T00:00:00Z"))
 
 
 def register(spark: SparkSession) -> None:
-    """Make the format known to a session, with filter push-down."""
-    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    """Make the format known to a session."""
     spark.dataSource.register(WarcSource)
 
 
@@ -264,12 +258,13 @@ def page_records(pages: DataFrame, smallest: int = 100) -> DataFrame:
         F.when(~revisit, F.col("payload")).alias("payload"))
 
 
-def archive_pages(pages: DataFrame, folder: str | None = None) -> DataFrame:
+def archive_pages(pages: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
     """Write pages to archives in ``folder`` (by default a new one under the
-    checkpoint folder) and return the archived records, read back."""
+    checkpoint folder) and return the archived records, read back with the
+    reader's ``options``."""
     spark = pages.sparkSession
     register(spark)
     tx.bound_batches(spark)
     folder = folder or new_folder(spark, "archives")
     page_records(pages).write.format("warc").mode("append").save(folder)
-    return spark.read.format("warc").load(folder)
+    return spark.read.format("warc").options(**options).load(folder)
