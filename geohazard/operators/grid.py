@@ -132,7 +132,7 @@ def expand_disk_cells(centers: DataFrame) -> DataFrame:
     # a few bytes per row grow into thousands of cells, so the rows are dealt
     # out by number: adaptive execution would merge them into one task
     tasks = int(centers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return todo.select("center", "k").repartition(tasks, "center", "k").mapInArrow(_expand_batches, _DISK_SCHEMA)
+    return todo.select("center", "k").repartition(tasks, F.xxhash64("center", "k")).mapInArrow(_expand_batches, _DISK_SCHEMA)
 
 
 def expand_disk(severe: DataFrame, km_per_ring: float = KM_PER_RING) -> DataFrame:
