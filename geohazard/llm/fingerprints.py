@@ -127,9 +127,10 @@ def _smallest_linked(a: np.ndarray, b: np.ndarray, n: int) -> np.ndarray:
         label = new
 
 
-def links_within(group: np.ndarray, prints: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+def links_within(group: np.ndarray, prints: np.ndarray, radius: int, step: int = 1 << 14) -> tuple[np.ndarray, np.ndarray]:
     """Links that join all fingerprints of a group which a chain of steps
-    within the radius connects.  Rows must be sorted by group."""
+    within the radius connects.  Rows must be sorted by group; ``step`` blocks
+    at a time have their links joined."""
     edge = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1]]))
     size = np.diff(np.append(edge, len(group)))
     edge, size = edge[size > 1], size[size > 1]
@@ -154,17 +155,18 @@ def links_within(group: np.ndarray, prints: np.ndarray, radius: int) -> tuple[np
         block = np.repeat(np.repeat(first_block[:-1], size)[at:stop], many) + (
             np.arange(many.sum()) - np.repeat(np.cumsum(many) - many, many))
         query, block, close = close_blocks(prints, planes, query, block, radius)
-        for part in range(0, len(query), 1 << 14):      # 64 candidates each
-            q, b, c = query[part:part + (1 << 14)], block[part:part + (1 << 14)], close[part:part + (1 << 14)]
+        for part in range(0, len(query), step):         # 64 candidates each
+            q, b, c = query[part:part + step], block[part:part + step], close[part:part + step]
             which, lane = np.nonzero(np.unpackbits(c.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
             other = row_at[b[which] * 64 + lane]
             new = other > q[which]
             if new.any():
-                # only the links' own nodes are relabelled
-                ends_ = np.concatenate([label[q[which][new]], label[other[new]]])
-                nodes, place = np.unique(ends_, return_inverse=True)
-                root = nodes[_smallest_linked(*np.split(place, 2), len(nodes))]
-                label[nodes] = np.minimum(label[nodes], root)
+                # only the roots of the links' nodes are relabelled
+                roots = np.concatenate([q[which][new], other[new]])
+                while not np.array_equal(label[roots], roots):
+                    roots = label[roots]
+                nodes, place = np.unique(roots, return_inverse=True)
+                label[nodes] = nodes[_smallest_linked(*np.split(place, 2), len(nodes))]
         at = stop
     while not np.array_equal(label[label], label):
         label = label[label]
@@ -253,7 +255,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataF
 
 def distinct_documents(docs: DataFrame, shingle: int = 4, radius: int = 4) -> DataFrame:
     """One document of each group of near-duplicates, that with the smallest
-    doc_id, with all its columns.  Repeated rows of a doc_id count as one."""
+    doc_id, with all its columns.  Of equal rows one stays.  Documents without
+    a doc_id can't be told apart by it, so where no other document of their
+    group has one, all their different texts stay."""
     kept = near_duplicates(docs, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return (docs.join(kept.select(F.col("doc_id").alias("_kept")), F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
