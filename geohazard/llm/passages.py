@@ -108,12 +108,12 @@ def _windows(window: int):
     return run
 
 
-def _repeated(places: DataFrame) -> DataFrame:
+def _repeated(places: DataFrame, gather) -> DataFrame:
     """Per document, the places whose key occurs more than once."""
     count = F.count(F.lit(1)).over(Window.partitionBy("key"))
     return (places.withColumn("n", count).where((F.col("n") > 1) | (F.col("place") < 0))
             .select("doc_id", F.when(F.col("place") < 0, F.bitwise_not("place")).otherwise(F.col("place")).alias("place"))
-            .groupBy("doc_id").agg(F.collect_list("place").alias("places")))
+            .groupBy("doc_id").agg(gather("place").alias("places")))
 
 
 def _without(window: int):
@@ -146,9 +146,9 @@ def _without(window: int):
             missing = batch.column(1).is_null()
             texts = pa.compute.if_else(missing, pa.scalar(None, pa.string()), texts)
             cat = lambda parts: np.concatenate(parts or [np.zeros(0)]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), texts, pa.array(cat(n_words)), pa.array(cat(n_removed)),
-                                              *batch.columns[2:-1]],
-                                             names=["doc_id", "text", "n_words", "n_removed", *batch.schema.names[2:-1]])
+            yield pa.RecordBatch.from_arrays([batch.column(2), texts, pa.array(cat(n_words)), pa.array(cat(n_removed)),
+                                              *batch.columns[3:-1]],
+                                             names=["doc_id", "text", "n_words", "n_removed", *batch.schema.names[3:-1]])
 
     return run
 
@@ -161,15 +161,23 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, carried: str | N
     passages (other white space as it was), n_words and n_removed.  All
     occurrences of a passage go, the first one included, also within one
     document.  A null text stays null with no words; texts of fewer than
-    ``window`` words are never cut.  doc_id should be unique: a repeated row
-    counts as one more copy, and both rows are cut alike."""
+    ``window`` words are never cut.  A repeated row counts as one more copy,
+    and both rows are cut alike.
+
+    Places are sent with doc_id, which compresses well.  Where some doc_id is
+    null or repeated, a hash of the row takes its part."""
     tx.bound_batches(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *([carried] if carried else []))
-    anchors = _repeated(docs.mapInArrow(_anchors(window), PLACES))
+    unclear = docs.groupBy("doc_id").count().where(F.col("doc_id").isNull() | (F.col("count") > 1))
+    unique = unclear.isEmpty()
+    row = F.col("doc_id").cast("long") if unique else F.xxhash64("doc_id", "text")
+    # equal rows share a hash, and a set keeps their places from piling up
+    gather = F.collect_list if unique else F.collect_set
+    docs = docs.select(row.alias("doc_id"), "text", F.col("doc_id").cast("long").alias("own_id"), *([carried] if carried else []))
+    anchors = _repeated(docs.mapInArrow(_anchors(window), PLACES), gather)
     # left joins on both sides keep one and the same exchange of the texts
     windows = docs.join(anchors, "doc_id", "left").mapInArrow(_windows(window), PLACES)
     rest = f", {carried} {docs.schema[carried].dataType.simpleString()}" if carried else ""
-    return docs.join(_repeated(windows), "doc_id", "left").mapInArrow(
+    return docs.join(_repeated(windows, gather), "doc_id", "left").mapInArrow(
         _without(window), "doc_id long, text string, n_words long, n_removed long" + rest)
 
 
