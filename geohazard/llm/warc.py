@@ -244,14 +244,15 @@ def page_records(pages: DataFrame, smallest: int = 100) -> DataFrame:
     Of pages with equal payloads of ``smallest`` bytes or more, that with the
     smallest page_id becomes a response, and the others revisit it without a
     payload of their own.  Null html is an empty payload.  Repeated rows of
-    that smallest page_id are responses too."""
+    that smallest page_id are responses too.  A page without a page_id is
+    recorded as ``urn:page:unknown``, and no other page revisits it."""
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").alias("target_uri"),
                          F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     pages = pages.withColumns({"payload_digest": F.sha2("payload", 256), "payload_bytes": F.octet_length("payload").cast("long")})
     copies = (pages.where(F.col("payload_bytes") >= smallest).groupBy("payload_digest")
               .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"))
-    revisit = F.coalesce(F.col("first") != F.col("page_id"), F.lit(False))
-    name = lambda c: F.concat(F.lit("urn:page:"), F.col(c).cast("string"))
+    revisit = F.col("first").isNotNull() & ~F.col("first").eqNullSafe(F.col("page_id"))
+    name = lambda c: F.concat(F.lit("urn:page:"), F.coalesce(F.col(c).cast("string"), F.lit("unknown")))
     return pages.join(copies, "payload_digest", "left").select(
         F.when(revisit, "revisit").otherwise("response").alias("record_type"), name("page_id").alias("record_id"),
         "target_uri", F.when(revisit, name("first")).alias("refers_to"), "payload_digest", "payload_bytes",
