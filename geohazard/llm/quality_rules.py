@@ -42,7 +42,7 @@ def _inner(offsets: np.ndarray, size: int) -> np.ndarray:
 
 def ngram_counts(docs: DataFrame, trusted: DataFrame, bits: int) -> DataFrame:
     """Per bucket, the n-grams of all documents and those of the trusted
-    ones; ``trusted`` has distinct doc_ids and must be small."""
+    ones; ``trusted`` has distinct doc_ids."""
     def run(batches):
         counts = np.zeros((2, 1 << bits), np.int64)
         for batch in batches:
@@ -59,21 +59,19 @@ def ngram_counts(docs: DataFrame, trusted: DataFrame, bits: int) -> DataFrame:
                                          names=["bucket", "raw", "target"])
 
     marked = trusted.select(F.col("doc_id").alias("_id"), F.lit(True).alias("_trusted"))
-    return (docs.join(F.broadcast(marked), F.col("doc_id") == F.col("_id"), "left")
+    return (docs.join(marked, F.col("doc_id") == F.col("_id"), "left")
             .select("text", F.coalesce("_trusted", F.lit(False)).alias("trusted"))
             .mapInArrow(run, "bucket long, raw long, target long")
             .groupBy("bucket").agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")))
 
 
-def log_ratios(docs: DataFrame, labels: DataFrame, bits: int = 17, trusted_docs: int = 20_000) -> np.ndarray:
+def log_ratios(docs: DataFrame, labels: DataFrame, bits: int = 17) -> np.ndarray:
     """Log-likelihood ratio of each n-gram bucket.
 
     The corpus multinomial counts every document.  The target multinomial
-    counts documents that ``labels`` (doc_id, quality) marks with quality 1,
-    at most ``trusted_docs`` of them, picked by a hash of doc_id.  Without
-    trusted text all ratios are 0."""
-    trusted = (labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
-               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_docs))
+    counts every document that ``labels`` (doc_id, quality) marks with quality
+    1.  Without trusted text all ratios are 0."""
+    trusted = labels.where("quality = 1").select(F.col("doc_id").cast("long").alias("doc_id")).distinct()
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     counts = np.zeros((2, 1 << bits))
     for r in ngram_counts(docs, trusted, bits).collect():       # at most 2**bits rows
