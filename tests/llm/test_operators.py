@@ -61,6 +61,48 @@ def test_large_groups_are_compared_in_chunks(spark):
     assert components(links).select("root").distinct().count() == 2
 
 
+def test_links_found_in_steps_join_all_groups():
+    for seed in range(8):
+        prints = np.unique(np.random.default_rng(seed).integers(0, 1 << 13, 700).astype(np.uint64))
+        near = np.bitwise_count(prints[:, None] ^ prints[None]) <= 1
+        links = fingerprints.links_within(np.zeros(len(prints), np.int64), prints, 1, step=4)
+        found = np.eye(len(prints), dtype=bool)
+        found[tuple(np.searchsorted(prints, x) for x in links)] = True
+        reach = []
+        for graph in (near, found | found.T):
+            label, old = np.arange(len(prints)), None
+            while not np.array_equal(label, old):
+                old, label = label, np.where(graph, label[None], len(prints)).min(1)
+            reach.append(label.tolist())
+        assert reach[0] == reach[1]
+
+
+def test_rows_without_or_with_repeated_ids(spark):
+    shared, other = _text(60), _text(40)
+    rows = [(7, other + " " + shared), (7, "short text"), (None, _text(10) + " " + shared), (None, None), (8, shared), (8, shared),
+            (None, _text(45)), (7, "")]
+    odd = spark.createDataFrame([(i, t, "mine", k) for k, (i, t) in enumerate(rows)], "doc_id long, text string, _kept string, n int")
+    cut = {r.n: r for r in passages.cut_documents(odd).collect()}
+    assert [cut[k].doc_id for k in range(8)] == [i for i, _ in rows]
+    assert cut[0].text.split() == other.split() and len(cut[2].text.split()) == 10 and cut[3].text is None
+    assert cut[4].text == cut[5].text == "" and (cut[1].text, cut[6].text) == ("short text", rows[6][1])
+    kept = fingerprints.distinct_documents(odd)
+    assert kept.columns == odd.columns and kept.where("n in (4, 5)").count() == 1 and kept.where("n = 6").count() == 1
+    pages = spark.createDataFrame([(None, "u", "<html>" * 50), (3, "u", "<html>" * 50), (None, None, None)], "page_id long, url string, html string")
+    records = warc.archive_pages(pages).select("record_type", "record_id", "refers_to").collect()
+    assert sorted(map(tuple, records), key=str) == [("response", "urn:page:3", None), ("response", "urn:page:unknown", None),
+                                                    ("revisit", "urn:page:unknown", "urn:page:3")]
+
+
+def test_empty_tables(spark, docs):
+    none = docs.limit(0).withColumn("lang", F.lit("en"))
+    labels = spark.createDataFrame([], "doc_id long, quality int")
+    for found in (fingerprints.near_duplicates(none), fingerprints.distinct_documents(none), passages.cut_documents(none),
+                  packing.packed_pieces(none), codec.encode_decode(none), token_counts.token_counts(none),
+                  quality_rules.judge(none, labels), quality_model.score_documents(none, labels), language_id.predict_languages(none)):
+        assert found.isEmpty()
+
+
 def test_chains_become_one_component(spark):
     from geohazard.llm.components import components
     got = components(spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (7, 7)], "a long, b long")).collect()
