@@ -88,8 +88,24 @@ def population_cells(pixels: DataFrame) -> DataFrame:
     return cells.groupBy("cell", "year").agg(F.sum("population").alias("population"))
 
 
+def cell_text(name: Column) -> Column:
+    """A cell id as 15 lower-case hexadecimal digits, from 15 hexadecimal or 18
+    decimal digits; null for any other text."""
+    decimal = F.lpad(F.lower(F.hex(name.try_cast("long"))), 15, "0")
+    return F.when(name.rlike(r"\A[0-9a-fA-F]{15}\z"), F.lower(name)).when(name.rlike(r"\A[0-9]{18}\z"), decimal)
+
+
+def keyed_population(table: DataFrame) -> DataFrame:
+    """Population that arrives keyed by cell: the same rows with their cell ids
+    in one notation.  Ids that name no cell become null; no row is dropped."""
+    return table.select(cell_text(F.col("h3_index_res7")).alias("h3_index_res7"), "population", "year")
+
+
 def population_by_cell(cells: DataFrame, year: int | None = None) -> DataFrame:
-    """Population per cell over all years (or one ``year``)."""
+    """Population per cell over all years (or one ``year``).  Takes the rows of
+    :func:`population_cells` or of :func:`keyed_population`."""
+    if "cell" not in cells.columns:
+        cells = cells.where(F.col("h3_index_res7").isNotNull()).withColumn("cell", hex_cell(F.col("h3_index_res7")))
     if year is not None:
         cells = cells.where(F.col("year") == year)
     return cells.groupBy("cell").agg(F.sum("population").alias("population"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..operators import clean, conform, exposure, grid, marts, quality
 from ..schemas import RAW_FEEDS, RUN_LOG
-from ..session import use_utc, work_dir
+from ..session import read_table, use_utc, work_dir
 from ..sources import lake
 
 FEEDS = ("usgs", "gdacs", "firms", "openaq", "eonet")
@@ -150,6 +150,16 @@ def population_cells_job(spark, base):
     return cells.select(grid.cell_hex(F.col("cell")).alias("h3_index_res7"), "year", "population")
 
 
+def bronze_population_job(spark: SparkSession, base: str) -> DataFrame:
+    """Population that is delivered per grid cell, stored with cell ids in one
+    notation; exposure takes it in place of pixels."""
+    use_utc(spark)
+    path = work_dir(spark, "bronze-population")
+    population = grid.keyed_population(read_table(spark, base, "population_h3"))
+    lake.full_refresh(population, path)
+    return lake.read_table(spark, path, population.schema)
+
+
 def population_by_cell_job(spark, base):
     pop = grid.population_by_cell(build_population_cells(spark, base))
     return pop.select(grid.cell_hex(F.col("cell")).alias("h3_index_res7"), "population")

@@ -92,6 +92,22 @@ def _upsert_bronze(spark, root, feed, delta_landing, from_scratch=False) -> Data
     return stored.join(dkeys, clean._null_safe_on(stored, dkeys, spec.keys, "_dk_"), "left_semi")
 
 
+def refresh_bronze(spark: SparkSession, path: str, feed: str, raw: DataFrame,
+                   lookback_hours: float | None = None) -> DataFrame:
+    """Fold the new rows of a feed's raw log into its stored bronze table and
+    return the table.
+
+    New are rows ingested after the newest stored one, or up to
+    ``lookback_hours`` before it, which catches rows that landed late.  Rows
+    read twice change nothing, and older versions never replace newer ones."""
+    spec, schema = clean.FEEDS[feed], bronze_schema(spark, feed)
+    stored = lake.read_table(spark, path, schema)
+    delta = clean.bronze(feed, clean.since_high_water(raw, stored, lookback_hours=lookback_hours))
+    merged = delta if stored is None else clean.keyed_upsert(stored, delta, spec.keys, spec.order)
+    lake.replace_table(merged, path, spec.cluster_col)
+    return lake.read_table(spark, path, schema)
+
+
 def _hazard_key(events: DataFrame) -> DataFrame:
     return events.select("hazard_id").where(F.col("hazard_id").isNotNull()).distinct()
 

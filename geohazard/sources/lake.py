@@ -165,12 +165,25 @@ def raw_write(df: DataFrame, root: str, source: str) -> None:
         .partitionBy("date").parquet(f"{root.rstrip('/')}/source={source}"))
 
 
+# Catalog names of the typed raw tables.
+CATALOG_TABLES = {
+    "usgs": "raw.usgs_earthquakes",
+    "gdacs": "raw.gdacs_alerts",
+    "firms": "raw.firms_fires",
+    "openaq": "raw.openaq_readings",
+    "eonet": "raw.eonet_events",
+}
+
+
 def raw_append(df: DataFrame, table: str, root: str, source: str) -> None:
-    """Append a batch to a feed's raw catalog table (created on first use),
-    stored under ``<root>/source=<feed>`` and partitioned by ingestion date.
+    """Append a batch to a feed's raw catalog table (created with its database
+    on first use), stored under ``<root>/source=<feed>`` and partitioned by ingestion
+    date.  All columns and repeated rows are kept.
     Use it instead of :func:`raw_write` when the raw log should be a named
     table, so each row is written once."""
-    out = (df if "date" in df.columns else with_ingest_date(df)).drop("source")
+    if "." in table:
+        df.sparkSession.sql(f"CREATE DATABASE IF NOT EXISTS {table.rpartition('.')[0]}")
+    out = df if "date" in df.columns else with_ingest_date(df)
     (out.write.mode("append").format("parquet").option("path", f"{root.rstrip('/')}/source={source}")
         .partitionBy("date").saveAsTable(table))
 

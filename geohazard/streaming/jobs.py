@@ -10,6 +10,8 @@
   micro-batch is folded into bronze and hazard events with keyed,
   version-aware upserts (a replayed batch changes nothing) and gold is
   rebuilt.
+* ``start_record_log`` - each record of feeds that are polled with overlaps,
+  kept once.
 """
 
 from __future__ import annotations
@@ -117,6 +119,39 @@ def stream_dedup(stream: DataFrame, keys, delay: str = "10 minutes", time_col: s
     return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(list(keys))
 
 
+def start_record_log(spark: SparkSession, folders: dict, log_root: str, checkpoint_root: str,
+                     available_now: bool = True, wait: bool = True) -> list[StreamingQuery]:
+    """Keep each record of the feeds' raw files once, in ``<log_root>/<feed>``:
+    source, raw_json and the _ingested_at of one of its copies.
+
+    Unlike :func:`stream_dedup` this forgets nothing: new records are those
+    that the stored log lacks, however late they arrive and however far apart
+    their copies are.  The log itself is the state, so memory stays bounded, a
+    replayed micro-batch adds nothing, and each micro-batch reads the log's
+    record columns once."""
+    use_utc(spark)
+
+    def keeper(path: str):
+        def keep(batch: DataFrame, batch_id: int) -> None:
+            fresh = batch.dropDuplicates(["source", "raw_json"])
+            stored = lake.read_table(spark, path, batch.schema)
+            if stored is not None:
+                same = fresh["source"].eqNullSafe(stored["source"]) & fresh["raw_json"].eqNullSafe(stored["raw_json"])
+                fresh = fresh.join(stored, same, "left_anti")
+            lake.append_table(fresh, path)
+        return keep
+
+    queries = []
+    for feed, folder in folders.items():
+        rows = spark.readStream.schema(RAW_FEEDS[feed][1]).parquet(folder)
+        records = rows.select(F.coalesce("source", F.lit(feed)).alias("source"), "raw_json", "_ingested_at")
+        writer = (records.writeStream.foreachBatch(keeper(f"{log_root.rstrip('/')}/{feed}"))
+                  .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/record-log-{feed}"))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        queries.append(_run(writer.start(), wait))
+    return queries
+
+
 def read_raw_feed(spark: SparkSession, raw_root: str, feed: str) -> DataFrame:
     """Rows a payload stream wrote for one feed (committed files only)."""
     path = f"{raw_root.rstrip('/')}/source={feed}"

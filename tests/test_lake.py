@@ -128,6 +128,46 @@ def test_raw_append_catalog_table(spark, sf):
     assert lake.raw_scan(spark, root, "gdacs").count() == 2 * raw.count()
 
 
+def test_population_keyed_by_cell_feeds_exposure(spark, sf):
+    from geohazard.operators import exposure, grid
+    names = ["608692970719281151", "872830828FFFFFF", "872830828ffffff ", "872830828ffffff\n", "x", "", None, "000000000000000001"]
+    table = spark.createDataFrame([(n, float(i), 2020) for i, n in enumerate(names)], "h3_index_res7 string, population double, year int")
+    keyed = grid.keyed_population(table)
+    got = {r.population: r.h3_index_res7 for r in keyed.collect()}
+    assert [got[i] for i in range(8)] == ["872830828ffffff"] * 2 + [None] * 5 + ["000000000000001"]
+    pixels = batch.build_population_cells(spark, sf)
+    same = pixels.select(F.lower(F.hex("cell")).alias("h3_index_res7"), "population", "year")
+    events = batch.build_hazard_events(spark, sf)
+    totals = [exposure.event_exposure(events, cells).agg(F.sum("estimated_population_exposed")).first()[0] for cells in (pixels, same)]
+    assert totals[0] > 0 and abs(totals[0] - totals[1]) < 1e-6 * totals[0]
+
+
+def test_late_rows_within_the_overlap_are_read_again(spark, sf):
+    path = tempfile.mkdtemp(prefix="overlap-") + "/bronze"
+    raw = batch.read_raw(spark, sf, "openaq").where("_ingested_at < '2026-12-01'").cache()
+    newest = clean.bronze_openaq(raw).agg(F.max("_ingested_at").cast("string")).first()[0]
+    before = F.lit(newest).cast("timestamp") - F.expr("INTERVAL 48 HOURS")
+    early = raw.where((F.col("_ingested_at") <= before - F.expr("INTERVAL 24 HOURS")) | (F.col("_ingested_at") == F.lit(newest).cast("timestamp")))
+    lakeplan.refresh_bronze(spark, path, "openaq", early, 48)
+    for _ in range(2):
+        got = lakeplan.refresh_bronze(spark, path, "openaq", raw, 48)
+        want = clean.bronze_openaq(early.union(raw.where(F.col("_ingested_at") > before)))
+        assert got.count() == want.count() > clean.bronze_openaq(early).count()
+        assert got.exceptAll(want).isEmpty()
+
+
+def test_record_log_keeps_each_record_once(spark, sf):
+    from geohazard.streaming.jobs import start_record_log
+    root = tempfile.mkdtemp(prefix="records-")
+    raw = batch.read_raw(spark, sf, "usgs")
+    for _ in range(2):          # the same rows arrive again between runs
+        raw.repartition(2).write.mode("append").parquet(root + "/raw")
+        start_record_log(spark, {"usgs": root + "/raw"}, root + "/log", root + "/checkpoints")
+    log = spark.read.parquet(root + "/log/usgs")
+    assert log.count() == log.select("source", "raw_json").distinct().count() == raw.select("source", "raw_json").distinct().count()
+    assert log.join(raw, ["source", "raw_json", "_ingested_at"], "left_anti").isEmpty()
+
+
 def _days(start, n):
     return [start + dt.timedelta(days=d) for d in n]
 
