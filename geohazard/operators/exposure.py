@@ -21,8 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import as_of_lit, checkpoint_root
+from ..storage import stored
 from .grid import (KM_PER_RING, expand_disk, expand_disk_cells, hex_cell, population_by_cell,
-                   ring_count, valid_position)
+                   population_cells, ring_count, valid_position)
 
 SEVERE_LEVELS = ("high", "critical")
 EARTH_RADIUS_KM = 6371.0088
@@ -92,12 +93,14 @@ def exposure_by_year(events: DataFrame, cells: DataFrame, year: int = 2020, mate
                       F.lit(year).cast("int").alias("year"), "estimated_population_exposed")
 
 
-def _haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column) -> Column:
+    """Great-circle distance of two positions in degrees."""
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dphi = p2 - p1
     dlmb = F.radians(lng2) - F.radians(lng1)
     a = F.pow(F.sin(dphi / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlmb / 2), 2)
-    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a)))
+    # least() skips nulls, so a missing coordinate must be kept apart
+    return F.when(a.isNotNull(), F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(F.least(F.lit(1.0), a))))
 
 
 # Bin sizes in degrees for the great-circle range join (about 111, 28 and
@@ -152,10 +155,33 @@ def exposure_within_radius(severe: DataFrame, pixels: DataFrame, bin_degrees=RAD
     pix = located.select("p_lat", "p_lng", "p_pop", per_level.alias("b")).select(
         "p_lat", "p_lng", "p_pop", "b.bin_level", "b.lat_bin", "b.lon_bin")
     inside = (bins.join(pix, ["bin_level", "lat_bin", "lon_bin"], "inner")
-                  .where(_haversine_km(F.col("latitude"), F.col("longitude"), F.col("p_lat"), F.col("p_lng"))
+                  .where(haversine_km(F.col("latitude"), F.col("longitude"), F.col("p_lat"), F.col("p_lng"))
                          <= F.col("affected_radius_km"))
                   .groupBy("latitude", "longitude", "affected_radius_km")
                   .agg(F.sum("p_pop").alias("_within")))
     out = severe.join(inside, ["latitude", "longitude", "affected_radius_km"], "left")
     within = F.when(valid, F.coalesce(F.col("_within"), F.lit(0.0)))
     return out.select("hazard_id", "affected_radius_km", within.alias("within_radius"))
+
+
+def people_in_reach(severe: DataFrame, pixels: DataFrame, as_of: _dt.datetime | None = None, days: int = 7,
+                    year: int = 2020, km_per_ring: float = KM_PER_RING) -> DataFrame:
+    """People near severe events of the last ``days`` days, per hazard type and
+    for 'all' types together.  Each person counts once per row, however many
+    events reach them: the events' disks are merged into distinct cells before
+    the population is joined."""
+    end = as_of_lit(as_of)
+    recent = severe.where((F.col("event_time") >= end - F.expr(f"INTERVAL {int(days)} DAYS")) & (F.col("event_time") < end))
+    recent = stored(recent.select("hazard_type", "latitude", "longitude", "h3_index_res7", "affected_radius_km"), "recent")
+    each = F.explode(F.array("hazard_type", F.lit("all"))).alias("hazard_type")
+    events = (recent.groupBy("hazard_type").agg(F.count(F.lit(1)).alias("events"))
+              .union(recent.agg(F.lit("all"), F.count(F.lit(1)))))
+    located = (recent.where(valid_position(F.col("latitude"), F.col("longitude")))
+               .select("hazard_type", hex_cell(F.col("h3_index_res7")).alias("center"),
+                       ring_count(F.col("affected_radius_km"), km_per_ring).alias("k")).distinct())
+    disks = expand_disk_cells(located.select("center", "k").distinct())
+    reached = located.join(disks, ["center", "k"]).select("cell", each).distinct()
+    people = (reached.join(population_by_cell(population_cells(pixels), year), "cell")
+              .groupBy(F.col("hazard_type").alias("_type")).agg(F.sum("population").alias("people")))
+    return (events.join(people, F.col("hazard_type").eqNullSafe(F.col("_type")), "left")
+            .select("hazard_type", "events", F.coalesce("people", F.lit(0.0)).alias("people")))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..session import as_of_instant, as_of_lit
 from .clean import latest_by_key
+from .exposure import haversine_km
 
 DAILY_SUMMARY_KEYS = ["event_date", "hazard_type", "severity_level", "country_iso3"]
 # Map colour of each severity level on the alert map.
@@ -101,6 +102,21 @@ def weather_enrich(events: DataFrame, weather: DataFrame) -> DataFrame:
     return out.select("hazard_id", "source", *WEATHER_MEASURES)
 
 
+def hazard_event_weather(events: DataFrame, weather: DataFrame) -> DataFrame:
+    """Every event row with its latest weather observation and how far from the
+    event that was taken.  Without an observation fetched_at and all measures
+    are null, which shows what the enrichment misses."""
+    measures = [m for m in WEATHER_MEASURES if m != "fetched_at"]
+    latest = latest_by_key(weather.where(F.col("hazard_id").isNotNull()), ["hazard_id"],
+                           ["fetched_at", "_ingested_at", *measures, "latitude", "longitude"])
+    latest = latest.select(F.col("hazard_id").alias("_wid"), "fetched_at", *measures,
+                           F.col("latitude").alias("_lat"), F.col("longitude").alias("_lng"))
+    distance = haversine_km(F.col("latitude"), F.col("longitude"), F.col("_lat"), F.col("_lng"))
+    return (events.join(latest, F.col("hazard_id") == F.col("_wid"), "left")
+            .select("hazard_id", "source", "hazard_type", "severity_level", "event_time", "fetched_at", *measures,
+                    distance.alias("distance_km")))
+
+
 def recent_failures(runs: DataFrame, as_of: _dt.datetime | None = None, hours: int = 1) -> DataFrame:
     """Runs with status exactly 'ERROR' strictly within the last ``hours``;
     the failure alert fires when this is not empty."""

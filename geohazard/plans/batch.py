@@ -14,10 +14,11 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clean, conform, exposure, grid, marts, quality
+from ..operators import clean, conform, episodes, exposure, grid, marts, places, quality
 from ..schemas import RAW_FEEDS, RUN_LOG
 from ..session import read_table, use_utc, work_dir
 from ..sources import lake
+from ..storage import stored
 
 FEEDS = ("usgs", "gdacs", "firms", "openaq", "eonet")
 
@@ -250,6 +251,39 @@ def weather_enrich_job(spark, base):
     return marts.weather_enrich(events, read_raw(spark, base, "openmeteo"))
 
 
+def hazard_event_weather_job(spark, base):
+    """How well the weather observations cover the hazard events."""
+    return marts.hazard_event_weather(build_hazard_events(spark, base), read_raw(spark, base, "openmeteo"))
+
+
+def event_countries_job(spark, base):
+    """The country each hazard event lies in."""
+    events = build_hazard_events(spark, base).select("hazard_id", "source", "latitude", "longitude")
+    return places.event_countries(stored(events, "events"), read_table(spark, base, "country_areas"))
+
+
+def exposure_by_country_job(spark, base):
+    """People exposed to severe events per country and day."""
+    mart = build_event_exposure(spark, base).select("event_date", "latitude", "longitude", "estimated_population_exposed")
+    return places.exposure_by_country(stored(mart, "exposure"), read_table(spark, base, "country_areas"))
+
+
+def people_in_reach_job(spark, base, year: int = 2020):
+    """People within reach of the last week's severe events, each counted once."""
+    severe = exposure.severe_events(build_hazard_events(spark, base))
+    return exposure.people_in_reach(severe, read_pixels(spark, base), year=year)
+
+
+def burn_areas_job(spark, base):
+    """Connected areas that burned."""
+    return episodes.burn_areas(bronze_firms_job(spark, base))
+
+
+def air_episodes_job(spark, base):
+    """Polluted spells per air-quality station."""
+    return episodes.air_episodes(bronze_openaq_job(spark, base))
+
+
 def publish_marts_job(spark, base):
     """Exports the exposure and daily-summary marts (not active alerts) as
     Snappy Parquet, each replacing its previous export."""
