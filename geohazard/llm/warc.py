@@ -27,7 +27,7 @@ from pyspark.sql.datasource import (DataSource, DataSourceArrowWriter, DataSourc
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from geohazard.llm import text as tx
-from geohazard.llm.storage import new_folder
+from geohazard.storage import new_folder
 
 SCHEMA = ("record_type string, record_id string, target_uri string, refers_to string, payload_digest string, "
           "payload_bytes long, payload binary")
