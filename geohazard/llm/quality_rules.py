@@ -18,6 +18,7 @@ from geohazard.llm import text as tx
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 NGRAM = 4
 SHORT = 200     # added to the number of n-grams, so that one odd number does not decide a short text
+BROADCAST_IDS = 2_000_000       # about 100 MB in each executor
 COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, log_ratio double"
 
 
@@ -42,7 +43,10 @@ def _inner(offsets: np.ndarray, size: int) -> np.ndarray:
 
 def ngram_counts(docs: DataFrame, trusted: DataFrame, bits: int) -> DataFrame:
     """Per bucket, the n-grams of all documents and those of the trusted
-    ones; ``trusted`` has distinct doc_ids."""
+    ones; ``trusted`` has distinct doc_ids.
+
+    Up to BROADCAST_IDS trusted ids are sent to the documents.  More of them
+    meet the documents in a shuffle, which gives the same counts."""
     def run(batches):
         counts = np.zeros((2, 1 << bits), np.int64)
         for batch in batches:
@@ -59,6 +63,8 @@ def ngram_counts(docs: DataFrame, trusted: DataFrame, bits: int) -> DataFrame:
                                          names=["bucket", "raw", "target"])
 
     marked = trusted.select(F.col("doc_id").alias("_id"), F.lit(True).alias("_trusted"))
+    # the number is known before the join is planned, so texts are not shuffled to find it out
+    marked = marked.hint("broadcast" if trusted.count() <= BROADCAST_IDS else "merge")
     return (docs.join(marked, F.col("doc_id") == F.col("_id"), "left")
             .select("text", F.coalesce("_trusted", F.lit(False)).alias("trusted"))
             .mapInArrow(run, "bucket long, raw long, target long")

@@ -160,6 +160,14 @@ def test_quality_is_learned_and_rules_count(spark, docs):
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(len(w.decode()) for w in words), len(again))
 
 
+def test_trusted_documents_are_counted_alike_with_and_without_a_broadcast(spark, docs, monkeypatch):
+    trusted = spark.range(4, 9).withColumnRenamed("id", "doc_id")
+    small = sorted(quality_rules.ngram_counts(docs, trusted, 10).collect())
+    monkeypatch.setattr(quality_rules, "BROADCAST_IDS", 0)
+    assert sorted(quality_rules.ngram_counts(docs, trusted, 10).collect()) == small
+    assert 0 < sum(r.target for r in small) < sum(r.raw for r in small)
+
+
 def test_languages_and_switches():
     import pyarrow as pa
     words = {"xx": ["kolo", "vida", "zemlo"], "yy": ["thwip", "gresh", "fnord"]}
