@@ -154,7 +154,7 @@ def gather(flat: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> tuple[np.n
 class Memo(dict):
     """Results by key, with a bound on how many are kept."""
 
-    def __init__(self, limit: int = 300_000):
+    def __init__(self, limit: int = 150_000):
         super().__init__()
         self.limit = limit
 
