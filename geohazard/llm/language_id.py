@@ -19,6 +19,7 @@ from geohazard.llm import text as tx
 from geohazard.llm.training import held_out, labelled_texts
 
 BITS = 16
+PIECE, CONTEXT = 4096, 64       # words
 UNKNOWN = "und"
 # ASCII letters in lower case, white space as one kind of space
 PLAIN = np.arange(256, dtype=np.uint8)
@@ -36,11 +37,14 @@ def features(data: np.ndarray, offsets: np.ndarray):
     word's range of them, and four features per word (prefix, suffix,
     lexicon entry, one for all).  Also the rows' first words."""
     starts, ends, first = tx.word_spans(data, offsets)
-    plain = np.full(len(data) + 3, 32, np.uint32)
-    plain[1:-2] = PLAIN[data]
-    # position i is the trigram round byte i
-    trigrams = _bucket(plain[:-2] | plain[1:-1] << 8 | plain[2:] << 16)[:len(data)]
-    at = lambda where: np.where((where >= starts) & (where < ends), plain[np.minimum(where, len(data)) + 1], 32).astype(np.uint32)
+    plain = np.full(len(data) + 1, 32, np.uint32)
+    plain[:-1] = PLAIN[data]
+    # position i is the trigram round byte i; texts have white space round them
+    before, after = np.roll(plain, 1)[:-1], plain[1:].copy()
+    filled = np.diff(offsets) > 0
+    before[offsets[:-1][filled]] = after[offsets[1:][filled] - 1] = 32
+    trigrams = _bucket(before | plain[:-1] << 8 | after << 16)
+    at = lambda where: np.where((where >= starts) & (where < ends), plain[np.minimum(where, len(data))], 32).astype(np.uint32)
     prefix = _bucket(at(starts) | at(starts + 1) << 8 | at(starts + 2) << 16 | np.uint32(1 << 24))
     suffix = _bucket(at(ends - 1) | at(ends - 2) << 8 | at(ends - 3) << 16 | np.uint32(2 << 24))
     lexicon = (tx.word_hashes(PLAIN[data], starts, ends) >> np.uint64(64 - BITS)).astype(np.int64)
@@ -77,7 +81,7 @@ class LanguageModel:
         state = None
         for t, n in enumerate(active.tolist()):
             at = begin[:n] + t
-            state = grow[at] if state is None else (state[:n] @ step) * grow[at]
+            state = grow[at] if state is None else tx.row_products(state[:n], step) * grow[at]
             state /= state.sum(1, keepdims=True)
             forward[at] = state
         after = np.ones((0, grow.shape[1]), np.float32)
@@ -88,13 +92,29 @@ class LanguageModel:
                 if pairs is not None:
                     joint = forward[at[:m], :, None] * step * reach[:, None, :]
                     pairs += (joint / joint.sum((1, 2), keepdims=True)).sum(0)
-                after = reach @ step.T
+                after = tx.row_products(reach, step.T)
                 after /= after.sum(1, keepdims=True)
             after = np.concatenate([after, np.ones((len(at) - m, grow.shape[1]), np.float32)])
             both = forward[at] * after
             forward[at] = both / both.sum(1, keepdims=True)
         return forward
 
+    def in_pieces(self, scores: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """``probabilities`` of texts of any length.  Texts of more than PIECE
+        words are labelled in pieces of PIECE words, each seen with CONTEXT
+        more words on both sides, so no step waits for one long text."""
+        pieces = np.maximum(1, -(-lengths // PIECE))
+        text = np.repeat(np.arange(len(lengths)), pieces)
+        first = np.cumsum(lengths) - lengths
+        low = (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * PIECE
+        seen_from = np.maximum(low - CONTEXT, 0)
+        seen = np.minimum(low + PIECE + CONTEXT, lengths[text]) - seen_from
+        if len(text) == len(lengths):
+            return self.probabilities(scores, lengths)
+        at = np.repeat(first[text] + seen_from - (np.cumsum(seen) - seen), seen) + np.arange(seen.sum())
+        place = at - np.repeat(first[text] + low, seen)
+        return self.probabilities(scores[at], seen)[(place >= 0) & (place < PIECE)]
+
     def label_words(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities of all words' languages, and the texts' first
         words among them."""
@@ -104,13 +124,16 @@ class LanguageModel:
             scores.append(self.emissions(*found))
             counts.append(np.diff(first))
         counts = np.concatenate(counts)
-        return self.probabilities(np.concatenate(scores), counts), np.concatenate([[0], np.cumsum(counts)])
+        return self.in_pieces(np.concatenate(scores), counts), np.concatenate([[0], np.cumsum(counts)])
 
     def shares(self, texts: pa.Array) -> np.ndarray:
         """Each text's mean word probabilities; zeros without words."""
         labels, first = self.label_words(texts)
-        sums = np.concatenate([np.zeros((1, labels.shape[1])), np.cumsum(labels, 0, np.float64)])[first]
-        return np.diff(sums, axis=0) / np.maximum(np.diff(first), 1)[:, None]
+        words = np.diff(first)
+        out = np.zeros((len(words), labels.shape[1]))
+        if len(labels):
+            out[words > 0] = np.add.reduceat(labels, first[:-1][words > 0], axis=0, dtype=np.float64)
+        return out / np.maximum(words, 1)[:, None]
 
 
 def mixed_sequences(texts: list[list[list[bytes]]], n: int, rng: np.random.Generator, words: int = 40):

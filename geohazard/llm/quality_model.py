@@ -51,10 +51,10 @@ class QualityNet:
         mate = np.minimum(np.arange(len(pooled)) + 1, np.repeat(first + blocks - 1, blocks))
         takes_mate = pooled[mate] > pooled
         chunk = np.where(takes_mate, pooled[mate], pooled)
-        hidden = np.maximum(chunk @ self.w1 + self.b1, 0)
+        hidden = np.maximum(tx.row_products(chunk, self.w1) + self.b1, 0)
         top = np.maximum.reduceat(hidden, first, axis=0)
         mean = np.add.reduceat(hidden, first, axis=0) / blocks[:, None]
-        logit = np.concatenate([top, mean], 1) @ self.w2 + self.b2[0]
+        logit = tx.row_products(np.concatenate([top, mean], 1), self.w2[:, None])[:, 0] + self.b2[0]
         return logit, (first, mate, takes_mate, chunk, hidden, top, mean)
 
     def scores(self, texts: list[bytes]) -> np.ndarray:
@@ -64,6 +64,10 @@ class QualityNet:
         data, blocks = padded(texts)
         pair = data[:-1].astype(np.intp) | data[1:].astype(np.intp) << 8
         n = int(blocks.sum()) * BLOCK
+        later = pair[2:n + 2].copy()
+        # a window that reaches the next text sees zeros in its place
+        for back in range(1, WIDTH):
+            pair[np.cumsum(blocks) * BLOCK - back] = later[np.cumsum(blocks) * BLOCK - back] = 0
         pooled = np.empty((n // BLOCK, self.filters.shape[1]), np.float32)
         for f in range(pooled.shape[1]):
             a = (self.filters[1, f][:, None] + self.filters[0, f][None]).ravel()
@@ -71,7 +75,7 @@ class QualityNet:
             for at in range(0, n, 1 << 16):     # stays in the processor's cache
                 end = min(n, at + (1 << 16))
                 response = a.take(pair[at:end])
-                response += b.take(pair[at + 2:end + 2])
+                response += b.take(later[at:end])
                 pooled[at // BLOCK:end // BLOCK, f] = response.reshape(-1, BLOCK).max(1)
         return 1 / (1 + np.exp(-self._documents(pooled, blocks)[0].astype(np.float64)))
 
@@ -81,7 +85,9 @@ class QualityNet:
         n_filters = self.filters.shape[1]
         pooled = np.empty((n // BLOCK, n_filters), np.float32)
         peak = np.empty((n // BLOCK, n_filters), np.int64)
-        at = [data[j:n + j] for j in range(WIDTH)]
+        at = np.stack([data[j:n + j] for j in range(WIDTH)])
+        for back in range(1, WIDTH):
+            at[back:, np.cumsum(blocks) * BLOCK - back] = 0
         for f in range(n_filters):
             response = sum(self.filters[j, f].take(at[j]) for j in range(WIDTH)).reshape(-1, BLOCK)
             best = response.argmax(1)
@@ -100,7 +106,7 @@ class QualityNet:
         d_pooled = np.where(takes_mate, 0, d_chunk)
         np.add.at(d_pooled, mate, np.where(takes_mate, d_chunk, 0))
         rows = np.arange(n_filters) * 256
-        d_filters = np.stack([np.bincount((rows + data[peak + j]).ravel(), d_pooled.ravel(), 256 * n_filters)
+        d_filters = np.stack([np.bincount((rows + at[j][peak]).ravel(), d_pooled.ravel(), 256 * n_filters)
                               .reshape(n_filters, 256) for j in range(WIDTH)]).astype(np.float32)
         return [d_filters, chunk.T @ d_hidden, d_hidden.sum(0), d_w2, np.array([d_logit.sum()])]
 

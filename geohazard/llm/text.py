@@ -12,12 +12,14 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import regex
+import xxhash
 from pyspark.sql import SparkSession
 
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 BLOCK_BYTES = 1 << 20
+LONG_WORD = 32
 _BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)      # odd, so they have inverses modulo 2**64
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -91,7 +93,11 @@ def _power_table(base: int, n: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """One hash per word.  Equal words have equal hashes."""
+    """One hash per word.  Equal words have equal hashes.
+
+    Words of up to LONG_WORD bytes are hashed together, by a polynomial.
+    Polynomials modulo 2**64 give some long words the same hash whatever
+    their base is, so longer words are hashed one by one."""
     out = np.empty(len(starts), np.uint64)
     word = 0
     while word < len(starts):
@@ -104,7 +110,11 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
         a, b = starts[word:stop] - first, ends[word:stop] - first
         out[word:stop] = (sums[b] - sums[a]) * down[a]
         word = stop
-    return mix(out)
+    out = mix(out)
+    view = memoryview(data)
+    for i in np.flatnonzero(ends - starts > LONG_WORD).tolist():
+        out[i] = xxhash.xxh3_64_intdigest(view[starts[i]:ends[i]])
+    return out
 
 
 def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
@@ -151,12 +161,22 @@ def gather(flat: np.ndarray, sizes: np.ndarray, index: np.ndarray) -> tuple[np.n
     return flat[np.repeat(begins[index] - (np.cumsum(many) - many), many) + np.arange(many.sum())], many
 
 
+def row_products(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """A matrix product that adds up each row in the same order, whatever
+    other rows there are."""
+    out = rows[:, :1] * weights[0]
+    for k in range(1, len(weights)):
+        out += rows[:, k:k + 1] * weights[k]
+    return out
+
+
 class Memo(dict):
-    """Results by key, with a bound on how many are kept."""
+    """Results by key, with a bound on how many are kept and on the length of
+    their keys."""
 
-    def __init__(self, limit: int = 150_000):
+    def __init__(self, limit: int = 150_000, length: int = 4 << 20):
         super().__init__()
-        self.limit = limit
+        self.limit, self.length, self.held = limit, length, 0
 
     def fill(self, lists: Iterable[list], compute) -> None:
         """Make sure that all keys in ``lists`` are present; ``compute`` gets
@@ -165,11 +185,12 @@ class Memo(dict):
         for part in lists:
             keys.update(part)
         new = keys.difference(self)
-        if len(self) + len(new) > self.limit:
+        if len(self) + len(new) > self.limit or self.held > self.length:
             self.clear()
-            new = keys
+            new, self.held = keys, 0
         if new:
             new = list(new)
+            self.held += sum(map(len, new))
             self.update(zip(new, compute(new)))
 
 
