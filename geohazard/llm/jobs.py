@@ -6,8 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from geohazard.llm import (codec, fingerprints, language_id, packing, passages, quality_model, quality_rules, token_counts,
-                           vector_search, warc)
+from geohazard.llm import (codec, divergence, fingerprints, language_id, packing, passages, periodic, personal_data,
+                           quality_model, quality_rules, token_counts, vector_search, warc)
 from geohazard.session import read_table
 
 
@@ -69,3 +69,36 @@ def token_counts_job(spark: SparkSession, tables: str, limit: int = 512) -> Data
 def document_languages_job(spark: SparkSession, tables: str) -> DataFrame:
     """The predicted language of every document."""
     return language_id.predict_languages(read_table(spark, tables, "documents"))
+
+
+def periodic_runs(docs: DataFrame) -> DataFrame:
+    """The stretches that repeat themselves in every document: their number,
+    the longest one, and digests of all of them and of the text that is left."""
+    found = periodic.collapse_runs(docs)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    lines = F.when(F.size("runs") > 0, F.concat(F.array_join(lines, "\n"), F.lit("\n"))).otherwise("")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return (found.withColumn("m", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("m.before")).alias("start"), "m.length",
+                    (-F.col("m.shorter")).alias("period"), F.expr("1000 * m.length div -m.shorter").alias("exponent_milli"),
+                    digest(lines).alias("runs_sha256"), digest(F.col("text")).alias("collapsed_sha256")))
+
+
+def source_divergence_job(spark: SparkSession, tables: str) -> DataFrame:
+    """How the vocabulary of each source differs from the others in its
+    language."""
+    return divergence.source_divergence(read_table(spark, tables, "documents"))
+
+
+def personal_data_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Personal data in every document: how many spans of each kind the exact
+    patterns find, a digest of them, and all spans with those that the model
+    adds."""
+    found = personal_data.personal_spans(read_table(spark, tables, "documents"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    exact = F.filter("spans", lambda s: ~s["added"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: ~s["added"] & (s["kind"] == kind))).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, personal_data.KINDS), F.sha2(listed(exact).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
