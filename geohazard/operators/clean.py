@@ -186,7 +186,9 @@ def since_source_high_water(df: DataFrame, marks: DataFrame, col: str = "_ingest
                   .drop("_mark_source", "_mark"))
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, keys, prefix: str):
+def null_safe_match(left: DataFrame, right: DataFrame, keys, prefix: str) -> Column:
+    """Join condition on keys, which ``right`` has under a prefix; nulls are
+    equal."""
     return reduce(lambda a, b: a & b, [left[k].eqNullSafe(right[f"{prefix}{k}"]) for k in keys])
 
 
@@ -201,7 +203,7 @@ def keyed_upsert(target: DataFrame, delta: DataFrame, keys, order) -> DataFrame:
     keys = list(keys)
     guard_union_partitioning(target.sparkSession)
     dkeys = delta.select(*[F.col(k).alias(f"_dk_{k}") for k in keys]).distinct()
-    on = _null_safe_on(target, dkeys, keys, "_dk_")
+    on = null_safe_match(target, dkeys, keys, "_dk_")
     untouched = target.join(dkeys, on, "left_anti")
     touched = target.join(dkeys, on, "left_semi")
     merged = latest_by_key(touched.unionByName(delta, allowMissingColumns=True), keys, order)

@@ -47,42 +47,50 @@ def exposure_by_event(matched: DataFrame) -> DataFrame:
     return matched.groupBy("hazard_id").agg(F.sum("population").alias("estimated_population_exposed"))
 
 
-def _exposure_per_center(centers: DataFrame, pop: DataFrame) -> DataFrame:
-    disks = expand_disk_cells(centers)
-    return (disks.join(pop, "cell", "inner")
-                 .groupBy("center", "k").agg(F.sum("population").alias("_exposed")))
+def event_disks(severe: DataFrame, km_per_ring: float = KM_PER_RING) -> DataFrame:
+    """The distinct disks (center, k) of events that have an id and a
+    position."""
+    k = ring_count(F.col("affected_radius_km"), km_per_ring)
+    return (severe.where(F.col("hazard_id").isNotNull() & valid_position(F.col("latitude"), F.col("longitude")) & (k >= 0))
+                  .select(hex_cell(F.col("h3_index_res7")).alias("center"), k.alias("k")).distinct())
 
 
-def attach_exposure(severe: DataFrame, cells: DataFrame, year: int | None = None,
-                    km_per_ring: float = KM_PER_RING, materialize: bool = False) -> DataFrame:
+def people_around(disks: DataFrame, cells: DataFrame, year: int | None = None) -> DataFrame:
+    """center, k and people of each disk; 0 where nobody lives."""
+    found = (expand_disk_cells(disks).join(population_by_cell(cells, year), "cell")
+             .groupBy("center", "k").agg(F.sum("population").alias("people")))
+    return disks.join(found, ["center", "k"], "left").select("center", "k", F.coalesce("people", F.lit(0.0)).alias("people"))
+
+
+def attach_exposure(severe: DataFrame, cells: DataFrame | None, year: int | None = None,
+                    km_per_ring: float = KM_PER_RING, materialize: bool = False, around: DataFrame | None = None) -> DataFrame:
     """Severe events with ``estimated_population_exposed`` (0 when no disk
     cell has population, and for events without an id).
 
     The events feed both the distinct-centre expansion and the join back;
     with ``materialize`` they are computed once and checkpointed to the
     shared checkpoint folder (use it when the events are computed from raw
-    logs rather than read from a stored table)."""
+    logs rather than read from a stored table).  ``around`` gives the people
+    of each disk where they are known already; ``cells`` are not read then."""
     ev = (severe.withColumn("_center", hex_cell(F.col("h3_index_res7")))
                 .withColumn("_k", ring_count(F.col("affected_radius_km"), km_per_ring)))
     if materialize:
         checkpoint_root(ev.sparkSession)
         ev = ev.checkpoint(eager=True)
-    centers = (ev.where(F.col("hazard_id").isNotNull() & valid_position(F.col("latitude"), F.col("longitude"))
-                        & (F.col("_k") >= 0))
-                 .select(F.col("_center").alias("center"), F.col("_k").alias("k")).distinct())
-    per_center = _exposure_per_center(centers, population_by_cell(cells, year))
-    per_center = per_center.select(F.col("center").alias("_center"), F.col("k").alias("_k"), "_exposed")
+    if around is None:
+        around = people_around(event_disks(ev, km_per_ring), cells, year)
+    per_center = around.select(F.col("center").alias("_center"), F.col("k").alias("_k"), F.col("people").alias("_exposed"))
     out = ev.join(per_center, ["_center", "_k"], "left")
     exposed = F.when(F.col("hazard_id").isNull(), F.lit(0.0)).otherwise(F.coalesce(F.col("_exposed"), F.lit(0.0)))
     return out.withColumn("estimated_population_exposed", exposed).drop("_center", "_k", "_exposed")
 
 
-def event_exposure(events: DataFrame, cells: DataFrame, as_of: _dt.datetime | None = None,
-                   levels=SEVERE_LEVELS, year: int | None = None, materialize: bool = False) -> DataFrame:
+def event_exposure(events: DataFrame, cells: DataFrame | None, as_of: _dt.datetime | None = None,
+                   levels=SEVERE_LEVELS, year: int | None = None, materialize: bool = False, around: DataFrame | None = None) -> DataFrame:
     """The exposure mart: every severe event with its estimated exposure and
     the build time."""
     cols = list(events.columns)
-    out = attach_exposure(severe_events(events, levels), cells, year, materialize=materialize)
+    out = attach_exposure(severe_events(events, levels), cells, year, materialize=materialize, around=around)
     return out.select(*cols, "estimated_population_exposed", as_of_lit(as_of).alias("_gold_updated_at"))
 
 

@@ -32,8 +32,11 @@ def active_alerts(events: DataFrame, as_of: _dt.datetime | None = None, days: in
     """Active events of the last ``days`` days (no upper bound), any
     severity, highest score first and then by id."""
     since = as_of_lit(as_of) - F.expr(f"INTERVAL {int(days)} DAYS")
-    return (events.where((F.col("status") == "active") & (F.col("event_time") >= since))
-                  .orderBy(F.col("severity_score").desc_nulls_last(), F.col("hazard_id").asc_nulls_last()))
+    return most_severe_first(events.where((F.col("status") == "active") & (F.col("event_time") >= since)))
+
+
+def most_severe_first(events: DataFrame) -> DataFrame:
+    return events.orderBy(F.col("severity_score").desc_nulls_last(), F.col("hazard_id").asc_nulls_last())
 
 
 def daily_event_counts(summary: DataFrame, as_of: _dt.datetime | None = None, days: int = 30) -> DataFrame:

@@ -62,24 +62,20 @@ def build_event_exposure(spark: SparkSession, base: str, as_of: _dt.datetime | N
 # bronze
 # --------------------------------------------------------------------------
 
-def bronze_usgs_job(spark, base):
-    return clean.bronze_usgs(raw_tables(spark, base)["usgs"])
-
-
-def bronze_gdacs_job(spark, base):
-    return clean.bronze_gdacs(raw_tables(spark, base)["gdacs"])
-
-
-def bronze_firms_job(spark, base):
-    return clean.bronze_firms(raw_tables(spark, base)["firms"])
-
-
-def bronze_openaq_job(spark, base):
-    return clean.bronze_openaq(raw_tables(spark, base)["openaq"])
+def _bronze_job(feed: str):
+    def job(spark, base):
+        from .lake import refresh_bronze
+        return refresh_bronze(spark, f"{work_dir(spark, 'bronze')}/bronze_{feed}", feed, raw_tables(spark, base)[feed])
+    job.__name__ = f"bronze_{feed}_job"
+    job.__doc__ = f"The {feed} raw log folded into its stored bronze table."
+    return job
 
 
-def bronze_eonet_job(spark, base):
-    return clean.bronze_eonet(raw_tables(spark, base)["eonet"])
+bronze_usgs_job = _bronze_job("usgs")
+bronze_gdacs_job = _bronze_job("gdacs")
+bronze_firms_job = _bronze_job("firms")
+bronze_openaq_job = _bronze_job("openaq")
+bronze_eonet_job = _bronze_job("eonet")
 
 
 def valid_points_job(spark, base):
@@ -122,7 +118,9 @@ conform_eonet_job = _conform_job("eonet")
 
 
 def hazard_events_job(spark, base):
-    return build_hazard_events(spark, base)
+    """The raw logs folded into the stored bronze and hazard-event tables."""
+    from .lake import refresh_events
+    return refresh_events(spark, work_dir(spark, "hazard-events"), raw_tables(spark, base))
 
 
 def harmonized_hazard_events_job(spark, base):
@@ -223,7 +221,11 @@ def daily_summary_job(spark, base):
 
 
 def active_alerts_job(spark, base):
-    return marts.active_alerts(build_hazard_events(spark, base))
+    """Active alerts, stored in order; reading may mix files, so the order is
+    restored."""
+    path = work_dir(spark, "active-alerts") + "/table"
+    lake.replace_table(marts.active_alerts(build_hazard_events(spark, base)), path)
+    return marts.most_severe_first(lake.read_table(spark, path))
 
 
 def daily_event_counts_job(spark, base):
@@ -276,18 +278,18 @@ def people_in_reach_job(spark, base, year: int = 2020):
 
 def burn_areas_job(spark, base):
     """Connected areas that burned."""
-    return episodes.burn_areas(bronze_firms_job(spark, base))
+    return episodes.burn_areas(clean.bronze_firms(raw_tables(spark, base)["firms"]))
 
 
 def air_episodes_job(spark, base):
     """Polluted spells per air-quality station."""
-    return episodes.air_episodes(bronze_openaq_job(spark, base))
+    return episodes.air_episodes(clean.bronze_openaq(raw_tables(spark, base)["openaq"]))
 
 
 def publish_marts_job(spark, base):
     """Exports the exposure and daily-summary marts (not active alerts) as
     Snappy Parquet, each replacing its previous export."""
-    exp = build_event_exposure(spark, base)
+    exp = stored(build_event_exposure(spark, base), "exposure")
     root = work_dir(spark, "published")
     rows = [("event_exposure", lake.publish(exp, f"{root}/event_exposure")),
             ("daily_summary", lake.publish(marts.daily_summary(exp), f"{root}/daily_summary"))]

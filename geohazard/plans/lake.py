@@ -1,17 +1,19 @@
 """The lake pipeline: landing -> bronze -> hazard events -> gold.
 
-``refresh`` folds only the landing rows loaded since the last run into the
-keyed tables and rebuilds the gold marts; ``rebuild`` drops every table and
-recomputes it from all landing rows.  Both end in the same tables:
-
-* a list of the files already folded in selects the new landing rows, so
-  nothing is lost that lands late or with an old time;
-* bronze and hazard-event upserts are version-aware and keyed, so a rerun
-  after a stop, or a replayed batch, changes nothing;
-* files join that list last, after every table of the run is in place.
+``refresh`` folds in only what landed since the last run; ``rebuild``
+recomputes every table from all landing rows.  Both end in the same tables.
+
+* Landing tables number their loads, and ``_folded`` keeps the number that
+  each feed was folded in up to.  It is written last, so a run that stopped is
+  simply run again.
+* Bronze tables are merged by key.  Everything after them is a function of the
+  bronze rows of one date.  Each table knows the versions of its inputs that it
+  was computed from, so a run computes the dates that changed since and leaves
+  the files of all others alone.
+* People around a place are summed once per centre cell and ring count.
 
 Layout under the lake root: ``landing/<source>``, ``bronze_<feed>``,
-``population_cells``, ``hazard_events``, ``event_exposure``,
+``population_cells``, ``hazard_events``, ``people_around``, ``event_exposure``,
 ``daily_summary``, ``active_alerts``, ``_folded`` and
 ``audit/pipeline_runs``.
 """
@@ -24,17 +26,16 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from ..operators import clean, conform, exposure, grid, marts
-from ..session import as_of_lit, checkpoint_root, use_utc
-from ..sources import lake
+from ..session import DEFAULT_AS_OF, as_of_lit, checkpoint_root, use_utc
+from ..sources import lake, tables
 
 FEEDS = ("usgs", "gdacs", "firms", "openaq", "eonet")
+SOURCES = FEEDS + ("worldpop",)
 TABLES = ("bronze_usgs", "bronze_gdacs", "bronze_firms", "bronze_openaq", "bronze_eonet", "population_cells",
           "hazard_events", "event_exposure", "daily_summary", "active_alerts")
-FOLDED_SCHEMA = StructType([StructField("source", StringType()), StructField("raw_file_name", StringType())])
-HAZARD_CLUSTER = ("event_date", ("hazard_type",))
 
 
 def _p(root: str, *parts: str) -> str:
@@ -45,26 +46,25 @@ def read_landing(spark: SparkSession, root: str, source: str) -> DataFrame | Non
     return lake.read_table(spark, _p(root, "landing", source))
 
 
-def _new_landing(spark, root, sources) -> tuple[dict, DataFrame | None]:
-    """Landing rows of files that no run has folded in yet, per feed, and the
-    names of those files.  The names are fixed first: what lands while a run
-    is under way is left to the next."""
-    checkpoint_root(spark)
-    folded = lake.read_table(spark, _p(root, "_folded"), FOLDED_SCHEMA)
-    files, tables = None, {}
-    for source in sources:
-        if (landing := read_landing(spark, root, source)) is not None:
-            tables[source] = landing
-            part = landing.select(F.lit(source).alias("source"), "raw_file_name").distinct()
-            files = part if files is None else files.unionByName(part)
-    if files is None:
-        return {}, None
-    if folded is not None:
-        files = files.join(folded, ["source", "raw_file_name"], "left_anti")
-    files = files.checkpoint()
-    fresh = {r[0] for r in files.select("source").distinct().collect()}
-    return {s: t.join(files.where(F.col("source") == s).select("raw_file_name"), "raw_file_name", "left_semi")
-            for s, t in tables.items() if s in fresh}, files
+def _new_landing(spark: SparkSession, root: str) -> tuple[dict[str, DataFrame], dict[str, int]]:
+    """Landing rows of loads that no run has folded in yet, per feed, and the
+    number of each feed's newest load.  What lands while a run is under way is
+    left to the next."""
+    folded = tables.read(spark, _p(root, "_folded"))
+    done = {r.source: r.load for r in folded.collect()} if folded is not None else {}     # a row per feed
+    rows, loads = {}, {}
+    for source in SOURCES:
+        path = _p(root, "landing", source)
+        if (version := tables.latest(spark, path)) is None:
+            continue
+        loads[source] = version.number
+        if new := [f for f, load in version.folders.items() if load > done.get(source, 0)]:
+            rows[source] = tables.read_version(spark, path, version, new)
+    return rows, loads
+
+
+def _mark_folded(spark: SparkSession, root: str, loads: dict[str, int]) -> None:
+    lake.replace_table(spark.createDataFrame(list(loads.items()), "source string, load long"), _p(root, "_folded"))
 
 
 def bronze_schema(spark: SparkSession, feed: str) -> StructType:
@@ -78,18 +78,11 @@ def _bronze_path(root, feed):
     return _p(root, f"bronze_{feed}")
 
 
-def _upsert_bronze(spark, root, feed, delta_landing, from_scratch=False) -> DataFrame:
-    """Fold new landing rows into one bronze table; returns the stored
-    bronze rows of the keys the delta touched."""
+def merge_bronze(spark: SparkSession, path: str, feed: str, raw_of) -> None:
+    """Upsert raw rows into a feed's bronze table.  ``raw_of`` gets the stored
+    table, or None, and returns the rows to fold in."""
     spec = clean.FEEDS[feed]
-    delta = clean.bronze(feed, lake.from_landing(delta_landing, feed))
-    path = _bronze_path(root, feed)
-    target = None if from_scratch else lake.read_table(spark, path, delta.schema)
-    merged = delta if target is None else clean.schema_append(target, delta, spec.keys, spec.order)
-    lake.replace_table(merged, path, spec.cluster_col)
-    stored = lake.read_table(spark, path, delta.schema)
-    dkeys = delta.select(*[F.col(k).alias(f"_dk_{k}") for k in spec.keys]).distinct()
-    return stored.join(dkeys, clean._null_safe_on(stored, dkeys, spec.keys, "_dk_"), "left_semi")
+    lake.merge_table(spark, path, lambda stored: clean.bronze(feed, raw_of(stored)), spec.keys, spec.order, spec.cluster_col)
 
 
 def refresh_bronze(spark: SparkSession, path: str, feed: str, raw: DataFrame,
@@ -100,73 +93,76 @@ def refresh_bronze(spark: SparkSession, path: str, feed: str, raw: DataFrame,
     New are rows ingested after the newest stored one, or up to
     ``lookback_hours`` before it, which catches rows that landed late.  Rows
     read twice change nothing, and older versions never replace newer ones."""
-    spec, schema = clean.FEEDS[feed], bronze_schema(spark, feed)
-    stored = lake.read_table(spark, path, schema)
-    delta = clean.bronze(feed, clean.since_high_water(raw, stored, lookback_hours=lookback_hours))
-    merged = delta if stored is None else clean.keyed_upsert(stored, delta, spec.keys, spec.order)
-    lake.replace_table(merged, path, spec.cluster_col)
-    return lake.read_table(spark, path, schema)
+    checkpoint_root(spark)
+    merge_bronze(spark, path, feed, lambda stored: clean.since_high_water(raw, stored, lookback_hours=lookback_hours))
+    return lake.read_table(spark, path)
 
 
-def _hazard_key(events: DataFrame) -> DataFrame:
-    return events.select("hazard_id").where(F.col("hazard_id").isNotNull()).distinct()
+def refresh_events(spark: SparkSession, root: str, raws: dict[str, DataFrame], as_of: _dt.datetime | None = None) -> DataFrame:
+    """Fold new rows of the feeds' raw logs into the stored bronze and
+    hazard-event tables and return the latter.  Each feed has its own mark."""
+    checkpoint_root(spark)
+    _parallel({f: (lambda f=f, raw=raw: merge_bronze(spark, _bronze_path(root, f), f, lambda stored: clean.since_high_water(raw, stored)))
+               for f, raw in raws.items()})
+    _refresh_hazard_events(spark, root, as_of)
+    return lake.read_table(spark, _p(root, "hazard_events"))
 
 
-def _refresh_hazard_events(spark, root, changed: dict, as_of, harmonize=False, from_scratch=False):
-    """Replace the hazard events of changed bronze keys; events without an id
-    (air readings without a time) are recomputed from bronze each run."""
-    path = _p(root, "hazard_events")
-    brz = {f: lake.read_table(spark, _bronze_path(root, f), bronze_schema(spark, f)) for f in FEEDS}
-    brz = {f: df for f, df in brz.items() if df is not None}
-    if not brz:
-        return
-    template = conform.hazard_events(brz, as_of, harmonize)
-    current = None if from_scratch else lake.read_table(spark, path, template.schema)
-    if current is None:
-        fresh = template
-    else:
-        keep = current.where(F.col("hazard_id").isNotNull()).drop("_updated_at")
-        # only an air reading without parameter or time has no hazard id
-        # (every other feed's id is its non-null bronze key), so only those
-        # bronze rows are re-conformed on each run
-        null_ids = None
-        if "openaq" in brz:
-            no_id = brz["openaq"].where(F.col("parameter").isNull() | F.col("reading_time").isNull())
-            null_ids = conform.conform_openaq(no_id, harmonize).where(F.col("hazard_id").isNull())
-        if null_ids is None:
-            null_ids = spark.createDataFrame([], conform.stack_events(brz, harmonize).schema)
-        redo = null_ids
-        touched = {f: d for f, d in changed.items() if d is not None}
-        if touched:
-            changed_events = conform.stack_events(touched, harmonize)
-            keep = keep.join(_hazard_key(changed_events), "hazard_id", "left_anti")
-            redo = changed_events.where(F.col("hazard_id").isNotNull()).unionByName(null_ids)
-        redo = grid.index_points(redo)
-        fresh = keep.unionByName(redo.select(*keep.columns))
-        fresh = fresh.withColumn("_updated_at", as_of_lit(as_of)) \
-                     .select(*conform.HAZARD_EVENT_COLUMNS)
-    lake.replace_table(fresh, path, HAZARD_CLUSTER[0], HAZARD_CLUSTER[1])
-    return template.schema
-
-
-def _rebuild_gold(spark, root, as_of, events_schema) -> None:
-    """Rebuild the marts from the stored hazard events: active alerts always,
-    exposure and the daily summary once population cells exist."""
-    events = lake.read_table(spark, _p(root, "hazard_events"), events_schema)
-    cells = lake.read_table(spark, _p(root, "population_cells"))
-    if events is None:
-        return
-    tasks = {"alerts": lambda: lake.replace_table(marts.active_alerts(events, as_of), _p(root, "active_alerts"))}
-    if cells is not None:
-        exp = exposure.event_exposure(events, cells.select("cell", "year", "population"), as_of)
+def _stamp(as_of: _dt.datetime | None) -> str:
+    return (as_of or DEFAULT_AS_OF).strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
+def _refresh_hazard_events(spark, root, as_of, harmonize=False) -> None:
+    """Hazard events of the dates on which bronze rows changed."""
+    def compute(dates):
+        bronze = {f: lake.read_table(spark, _bronze_path(root, f)) for f in FEEDS}
+        return conform.hazard_events({f: lake.of_dates(df, clean.FEEDS[f].cluster_col, dates) for f, df in bronze.items() if df is not None},
+                                     as_of, harmonize)
+
+    tables.derive(spark, _p(root, "hazard_events"), {f: _bronze_path(root, f) for f in FEEDS}, compute,
+                  "event_date", ("hazard_type",), {"_updated_at": _stamp(as_of)})
+
+
+def _people_around(spark, root, events: DataFrame) -> DataFrame:
+    """People within each disk that severe events use.  Only disks that are not
+    stored yet are expanded, or all of them if the population changed."""
+    path, cells = _p(root, "people_around"), _p(root, "population_cells")
+    population = tables.latest(spark, cells)
+    known = tables.latest(spark, path)
+    needed = exposure.event_disks(exposure.severe_events(events))
+
+    def change(current):
+        people = lambda disks: exposure.people_around(disks, tables.read_version(spark, cells, population))
+        if current is None or known is None or known.sources != {"population_cells": population.number}:
+            return people(needed), None
+        new = needed.join(current, ["center", "k"], "left_anti")
+        return None if new.isEmpty() else (people(new), set())
+
+    tables.update(spark, path, change, sources={"population_cells": population.number})
+    return lake.read_table(spark, path)
+
+
+def _refresh_gold(spark, root, as_of) -> None:
+    """Active alerts, and the marts of changed dates once population cells
+    exist."""
+    since = F.to_date(as_of_lit(as_of)) - 7
+    path = {t: _p(root, t) for t in TABLES}
+    of_dates = lambda table, dates: lake.of_dates(lake.read_table(spark, path[table]), "event_date", dates)
 
-        def exposure_and_summary():
-            lake.replace_table(exp, _p(root, "event_exposure"), "event_date", ("hazard_type",))
-            stored = lake.read_table(spark, _p(root, "event_exposure"), exp.schema)
-            lake.replace_table(marts.daily_summary(stored), _p(root, "daily_summary"))
+    def exposed(dates):
+        events = of_dates("hazard_events", dates)
+        return exposure.event_exposure(events, None, as_of, around=_people_around(spark, root, events))
 
-        tasks["exposure"] = exposure_and_summary
-    _parallel(tasks)
+    def exposure_and_summary():
+        if lake.read_table(spark, path["population_cells"]) is not None:
+            tables.derive(spark, path["event_exposure"], {t: path[t] for t in ("hazard_events", "population_cells")}, exposed,
+                          "event_date", ("hazard_type",), {"_updated_at": _stamp(as_of), "_gold_updated_at": _stamp(as_of)})
+            tables.derive(spark, path["daily_summary"], {"event_exposure": path["event_exposure"]},
+                          lambda dates: marts.daily_summary(of_dates("event_exposure", dates)), "event_date")
+
+    recent = lambda: lake.read_table(spark, path["hazard_events"]).where(F.col("event_date") >= since)
+    _parallel({"alerts": lambda: lake.replace_table(marts.active_alerts(recent(), as_of), path["active_alerts"]),
+               "exposure": exposure_and_summary})
 
 
 def _rebuild_population(spark, root) -> None:
@@ -198,55 +194,62 @@ def _parallel(tasks: dict) -> dict:
 
 def fold_landing(spark: SparkSession, root: str, landing_by_source: dict, as_of=None,
                  harmonize: bool = False, from_scratch: bool = False) -> None:
-    """Fold given landing rows (per source) into bronze and hazard events,
-    then rebuild population cells and gold.  Replay-safe."""
-    tasks = {feed: (lambda f=feed: _upsert_bronze(spark, root, f, landing_by_source[f], from_scratch))
-             for feed in FEEDS if landing_by_source.get(feed) is not None}
-    if landing_by_source.get("worldpop") is not None or lake.read_table(spark, _p(root, "population_cells")) is None:
-        tasks["worldpop"] = lambda: _rebuild_population(spark, root)
-    done = _parallel(tasks)
-    changed = {f: done[f] for f in FEEDS if f in done}
-    schema = _refresh_hazard_events(spark, root, changed, as_of, harmonize, from_scratch)
-    if schema is not None:
-        _rebuild_gold(spark, root, as_of, schema)
+    """Fold given landing rows (per source) into bronze, hazard events and
+    gold.  Rows that were folded in before change nothing."""
+    checkpoint_root(spark)
 
+    def bronze(feed):
+        rows = lake.from_landing(landing_by_source[feed], feed)
+        if from_scratch:
+            lake.replace_table(clean.bronze(feed, rows), _bronze_path(root, feed), clean.FEEDS[feed].cluster_col)
+        else:
+            merge_bronze(spark, _bronze_path(root, feed), feed, lambda stored: rows)
 
-def refresh(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -> DataFrame:
-    """Incremental run over the landing rows of files that no earlier run has
-    folded in, whatever their load time."""
+    jobs = {feed: (lambda f=feed: bronze(f)) for feed in FEEDS if landing_by_source.get(feed) is not None}
+    if landing_by_source.get("worldpop") is not None:
+        jobs["worldpop"] = lambda: _rebuild_population(spark, root)
+    _parallel(jobs)
+    if any(tables.latest(spark, _bronze_path(root, f)) for f in FEEDS):
+        _refresh_hazard_events(spark, root, as_of, harmonize)
+        _refresh_gold(spark, root, as_of)
+
+
+def _run(spark: SparkSession, root: str, job: str, work) -> DataFrame:
+    """Run a lake job and note how it went."""
     use_utc(spark)
     started = time.time()
     try:
-        deltas, files = _new_landing(spark, root, FEEDS + ("worldpop",))
-        built = all(lake.table_location(spark, _p(root, t)) is not None for t in TABLES)
-        if deltas or not built:
-            fold_landing(spark, root, deltas, as_of)
-        if deltas:
-            lake.append_table(files, _p(root, "_folded"))
-        _log_run(spark, root, "lake_refresh", "SUCCESS", started)
+        work()
+        _log_run(spark, root, job, "SUCCESS", started)
     except Exception as exc:
-        _log_run(spark, root, "lake_refresh", "ERROR", started, repr(exc))
+        _log_run(spark, root, job, "ERROR", started, repr(exc))
         raise
     return table_counts(spark, root)
 
 
+def refresh(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -> DataFrame:
+    """Incremental run over what landed since the last one, whatever its load
+    time."""
+    def work():
+        rows, loads = _new_landing(spark, root)
+        fold_landing(spark, root, rows, as_of)
+        if rows:
+            _mark_folded(spark, root, loads)
+
+    return _run(spark, root, "lake_refresh", work)
+
+
 def rebuild(spark: SparkSession, root: str, as_of: _dt.datetime | None = None) -> DataFrame:
-    """Drop every table and rebuild it from all landing rows, whether or
-    not they were folded in before."""
-    use_utc(spark)
-    started = time.time()
-    try:
-        # every table gets a new version built from all landing rows
-        _, files = _new_landing(spark, root, FEEDS + ("worldpop",))
-        landings = {s: read_landing(spark, root, s) for s in FEEDS + ("worldpop",)}
-        fold_landing(spark, root, {s: t for s, t in landings.items() if t is not None}, as_of, from_scratch=True)
-        if files is not None:
-            lake.append_table(files, _p(root, "_folded"))
-        _log_run(spark, root, "lake_rebuild", "SUCCESS", started)
-    except Exception as exc:
-        _log_run(spark, root, "lake_rebuild", "ERROR", started, repr(exc))
-        raise
-    return table_counts(spark, root)
+    """Rebuild every table from all landing rows, whether or not they were
+    folded in before."""
+    def work():
+        _, loads = _new_landing(spark, root)
+        landings = {s: read_landing(spark, root, s) for s in loads}
+        fold_landing(spark, root, landings, as_of, from_scratch=True)
+        if loads:
+            _mark_folded(spark, root, loads)
+
+    return _run(spark, root, "lake_rebuild", work)
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:

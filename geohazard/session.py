@@ -25,8 +25,11 @@ def use_utc(spark: SparkSession) -> None:
     * No union output partitioning: with it, a union of two inputs that are
       each hash-partitioned by a key is treated as partitioned by that key,
       and a keyed merge (old version UNION new version, then latest per key)
-      can keep both versions of a key."""
+      can keep both versions of a key.
+    * Folders are listed by Spark's driver: tables have one folder per date,
+      and a job that lists a few hundred of them takes longer than that."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.threshold", "2000")
     guard_union_partitioning(spark)
 
 

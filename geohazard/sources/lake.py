@@ -7,46 +7,40 @@ Layout under a lake root::
     bronze_<feed>/, hazard_events/, event_exposure/, ...      keyed and gold tables
     audit/pipeline_runs/, audit/dq_results/                  run log and check results
 
-Plain Parquet has no transactional replace, so tables are rewritten through a
-staging folder that is swapped in after the write succeeds; a path is never
-overwritten while it is being read.
+Landing, keyed and gold tables are versioned (see :mod:`.tables`): a load or a
+merge counts as a whole or not at all.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-import logging
-import time
 import uuid
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from ..schemas import RAW_FEEDS
+from ..operators.clean import null_safe_match, schema_append
 from ..session import as_of_instant
-
-log = logging.getLogger(__name__)
+from ..storage import stored
+from . import tables
 
 
 # --------------------------------------------------------------------------
 # file-system helpers (Hadoop FileSystem, so any cluster store works)
 # --------------------------------------------------------------------------
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = tables.file_system(spark, path)
     return bool(fs.exists(p))
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
     """Data files under a folder, recursively (names starting with _ or . skipped)."""
-    fs, p = _fs(spark, path)
+    fs, p = tables.file_system(spark, path)
     if not fs.exists(p):
         return []
     out = []
@@ -59,66 +53,48 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(out)
 
 
-def _current_version(spark: SparkSession, path: str) -> str | None:
-    """Newest committed version folder of a versioned table."""
-    fs, p = _fs(spark, f"{path.rstrip('/')}/_commits")
-    if not fs.exists(p):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p))
-    return names[-1] if names else None
+def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """Current rows of a table, versioned or plain Parquet; None when nothing
+    is stored."""
+    df = tables.read(spark, path)
+    if df is None:
+        if not list_files(spark, path):
+            return None
+        df = (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
+    return df.select(*schema.fieldNames()) if schema is not None else df
 
 
-def table_location(spark: SparkSession, path: str) -> str | None:
-    """Folder holding the current rows of a table: the newest committed
-    version of a versioned table, the folder itself for plain Parquet, or
-    None when nothing is stored there."""
-    if not path_exists(spark, path):
-        return None
-    version = _current_version(spark, path)
-    if version is not None:
-        return f"{path.rstrip('/')}/{version}"
-    return path if list_files(spark, path) else None
+def replace_table(df: DataFrame, path: str, partition_col: str | None = None, sort_cols=()) -> None:
+    """Make ``df`` the whole content of a table."""
+    tables.update(df.sparkSession, path, lambda _: (df, None), partition_col, sort_cols)
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """Current rows of a table (None when it does not exist yet)."""
-    where = table_location(spark, path)
-    if where is None:
-        return None
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(where)
-    return df.select(*schema.fieldNames()) if schema is not None else df
+def merge_table(spark: SparkSession, path: str, delta_of, keys, order, partition_col: str, sort_cols=()) -> None:
+    """Upsert rows by key; the newer version by ``order`` wins.
 
+    ``delta_of`` gets the current rows (None at first) and returns those to
+    merge.  Only dates in which the delta has rows, or had them before, are
+    written again; of the others no more than keys is read."""
+    def change(current):
+        delta = delta_of(current)
+        if current is None:
+            return delta, None
+        delta = stored(delta, "delta")
+        named = delta.select(*[F.col(k).alias(f"_dk_{k}") for k in keys]).distinct()
+        held = current.join(named, null_safe_match(current, named, keys, "_dk_"), "left_semi")
+        dates = {r[0] for r in held.select(partition_col).union(delta.select(partition_col)).distinct().collect()}
+        return (schema_append(of_dates(current, partition_col, dates), delta, keys, order), dates) if dates else None
 
-def replace_table(df: DataFrame, path: str, partition_col: str | None = None, sort_cols=()) -> str:
-    """Write ``df`` as the new current version of the table at ``path``.
-
-    The rows go to a fresh version folder; a commit marker is written only
-    after the write succeeded, so readers switch atomically and a table is
-    never overwritten while it is being read.  Older versions are left for
-    the storage retention policy.
-
-    With ``partition_col`` the version gets one folder per value; rows are
-    rebalanced (adaptive execution splits a hot value over several files)
-    and sorted by the partition and ``sort_cols`` within files, so min/max
-    statistics let date and type filters skip files.  A key that moved to
-    another partition is found only in its new folder, and emptied folders
-    do not exist in the new version."""
-    spark = df.sparkSession
-    version = f"v{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:8]}"
-    target = f"{path.rstrip('/')}/{version}"
-    writer_df = df
-    if partition_col:
-        writer_df = df.hint("rebalance", partition_col).sortWithinPartitions(partition_col, *sort_cols)
-    w = writer_df.write.mode("errorifexists").option("compression", "snappy")
-    if partition_col:
-        w = w.partitionBy(partition_col)
-    w.parquet(target)
-    fs, marker = _fs(spark, f"{path.rstrip('/')}/_commits/{version}")
-    fs.create(marker, False).close()
-    return target
+    tables.update(spark, path, change, partition_col, sort_cols)
+
+
+def of_dates(df: DataFrame, column: str, dates: set | None) -> DataFrame:
+    """Rows of the given dates, of which None means rows without one; all
+    rows if ``dates`` is None."""
+    if dates is None:
+        return df
+    there = F.col(column).isin([d for d in dates if d is not None])
+    return df.where(there | F.col(column).isNull() if None in dates else there)
 
 
 def clustered_write(df: DataFrame, path: str, partition_col: str = "event_date",
@@ -126,20 +102,34 @@ def clustered_write(df: DataFrame, path: str, partition_col: str = "event_date",
     """Write a table partitioned by ``partition_col`` and clustered by
     ``sort_cols``; returns the table read back."""
     replace_table(df, path, partition_col, sort_cols)
-    return read_table(df.sparkSession, path, df.schema)
+    return read_table(df.sparkSession, path)
 
 
 def publish(df: DataFrame, path: str) -> int:
-    """Export a mart as Snappy Parquet with column names into ``path``,
-    replacing the previous export (Spark's overwrite).  The export is plain
-    Parquet so any reader sees exactly this table.  Returns its row count."""
-    df.write.mode("overwrite").option("compression", "snappy").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
-
-
-def full_refresh(df: DataFrame, path: str, partition_col: str | None = None, sort_cols=()) -> str:
+    """Export a mart as Snappy Parquet with column names, in place of the
+    previous export.  Returns its row count.
+
+    The export is plain Parquet, so any reader sees exactly this table.  It is
+    written beside the old one, which stays readable until the new one is
+    complete and is then kept as ``<path>.previous-<id>``."""
+    spark, path = df.sparkSession, path.rstrip("/")
+    mark = uuid.uuid4().hex
+    df.write.option("compression", "snappy").parquet(f"{path}.new-{mark}")
+    fs, target = tables.file_system(spark, path)
+    place = lambda suffix: tables.file_system(spark, f"{path}.{suffix}-{mark}")[1]
+    old = fs.exists(target)
+    if old and not fs.rename(target, place("previous")):
+        raise OSError(f"{path}: the previous export could not be moved aside")
+    if not fs.rename(place("new"), target):
+        if old:
+            fs.rename(place("previous"), target)
+        raise OSError(f"{path}: the new export could not be moved into place")
+    return spark.read.parquet(path).count()
+
+
+def full_refresh(df: DataFrame, path: str, partition_col: str | None = None, sort_cols=()) -> None:
     """Rebuild a table from scratch: ``df`` becomes its new current version."""
-    return replace_table(df, path, partition_col, sort_cols)
+    replace_table(df, path, partition_col, sort_cols)
 
 
 def append_table(df: DataFrame, path: str) -> None:
@@ -229,14 +219,36 @@ def landing_load(spark: SparkSession, folder: str, source: str, as_of: _dt.datet
     """Each row of the raw files in ``folder`` as a semi-structured value with
     its file name, 1-based row number and load time.
 
-    Files are read with the feed's fixed schema.  ``tolerant`` keeps loading
-    past unreadable files.  The load time is ``as_of``, or the current time."""
+    Files are read with the feed's fixed schema.  ``tolerant`` takes the rows
+    of intact files only and passes over all others."""
     _, schema = RAW_FEEDS[source]
     reader = spark.read.schema(schema)
     if tolerant:
         reader = reader.option("ignoreCorruptFiles", "true")
-    loaded_at = F.current_timestamp() if as_of is None else as_of_instant(as_of)
-    return landing_rows(reader.parquet(folder), source, loaded_at)
+    rows = landing_rows(reader.parquet(folder), source, as_of_instant(as_of))
+    if tolerant:
+        rows = rows.join(intact_files(spark, folder).where("intact"), "raw_file_name", "left_semi").select(*rows.columns)
+    return rows
+
+
+def intact_files(spark: SparkSession, folder: str) -> DataFrame:
+    """raw_file_name and whether all rows of the file can be read.
+
+    A file that is damaged in the middle would otherwise give the rows before
+    the damage.  Files are decoded once, one at a time, in parallel tasks."""
+    def check(batches):
+        for batch in batches:
+            good = []
+            for content in batch.column(1):
+                try:
+                    with pq.ParquetFile(pa.BufferReader(content.as_buffer())) as file:
+                        good.append(sum(len(b) for b in file.iter_batches()) == file.metadata.num_rows)
+                except (pa.ArrowException, OSError):
+                    good.append(False)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(good, pa.bool_())], names=["raw_file_name", "intact"])
+
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(F.col("_metadata.file_path").alias("raw_file_name"), "content").mapInArrow(check, "raw_file_name string, intact boolean")
 
 
 def not_landed(rows: DataFrame, landing: DataFrame | None) -> DataFrame:
@@ -246,10 +258,35 @@ def not_landed(rows: DataFrame, landing: DataFrame | None) -> DataFrame:
 
 
 def land(rows: DataFrame, path: str) -> None:
-    """Append the rows of new files to a landing table.  Batch loads and
-    streams both land through here, so each file's rows appear once whichever
-    of them sees it first, and a replayed micro-batch adds nothing."""
-    append_table(not_landed(rows, read_table(rows.sparkSession, path)), path)
+    """Append the rows of new files to a landing table.
+
+    A load and the names of its files are written first and published
+    together.  So each file's rows appear once and all at once, whichever
+    batch load or stream sees it first: a load that stops half-way leaves
+    nothing, and a replayed micro-batch adds nothing."""
+    spark = rows.sparkSession
+    for _ in range(tables.ATTEMPTS):
+        base = tables.latest(spark, path)
+        write = tables.new_write()
+        not_landed(rows, landed_files(spark, path, base)).write.parquet(f"{path}/{write}/of=rows")
+        names = spark.read.schema(rows.schema).parquet(f"{path}/{write}/of=rows").select("raw_file_name").distinct()
+        if base and names.isEmpty():
+            return
+        names.write.parquet(f"{path}/{write}/of=files")
+        number = base.number + 1 if base else 1
+        folders = (base.folders if base else {}) | {f"{write}/of=rows": number}
+        if tables.publish(spark, path, tables.Version(number, rows.schema, folders)):
+            return
+    raise RuntimeError(f"{path}: other loads were first {tables.ATTEMPTS} times")
+
+
+def landed_files(spark: SparkSession, path: str, version: tables.Version | None) -> DataFrame | None:
+    """Names of the files that a landing table holds, read from the short
+    lists that are stored with each load."""
+    if version is None:
+        return None
+    lists = [f"{path}/{f.replace('of=rows', 'of=files')}" for f in version.folders]
+    return spark.read.schema("raw_file_name string").parquet(*lists)
 
 
 def landing_backfill(spark: SparkSession, folder: str, source: str, landing: DataFrame | None,
@@ -259,10 +296,9 @@ def landing_backfill(spark: SparkSession, folder: str, source: str, landing: Dat
     return not_landed(landing_load(spark, folder, source, as_of), landing)
 
 
-def skipped_files(spark: SparkSession, folder: str, loaded: DataFrame) -> list[str]:
-    """Files in ``folder`` that contributed no landing row (unreadable or empty)."""
-    seen = {r[0] for r in loaded.select("raw_file_name").distinct().collect()}
-    return [f for f in list_files(spark, folder) if f not in seen and not f.endswith(".crc")]
+def skipped_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files in ``folder`` that a tolerant load passes over."""
+    return intact_files(spark, folder).where("not intact").select("raw_file_name")
 
 
 def bronze_population(landing: DataFrame) -> DataFrame:

@@ -6,10 +6,10 @@
 * ``start_payload_ingest`` - fetched bodies arriving as files, normalised per
   feed and appended to per-feed raw folders (file sinks, exactly once);
   fire-feed error bodies go to a quarantine stream.
-* ``start_stream_refresh`` - landing rows read as a stream; every
+* ``start_stream_refresh`` - new landing rows, load by load; every
   micro-batch is folded into bronze and hazard events with keyed,
-  version-aware upserts (a replayed batch changes nothing) and gold is
-  rebuilt.
+  version-aware upserts (a replayed batch changes nothing), and gold follows
+  for the dates that changed.
 * ``start_record_log`` - each record of feeds that are polled with overlaps,
   kept once.
 """
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..schemas import LANDING, RAW_FEEDS
-from ..sources import feeds, lake
+from ..sources import feeds, lake, tables
 from ..session import use_utc
 
 PAYLOAD_FEEDS = ("usgs", "gdacs", "eonet", "firms", "openaq", "openmeteo")
@@ -85,21 +85,28 @@ def start_payload_ingest(spark: SparkSession, payload_folder: str, payload_schem
 
 def start_stream_refresh(spark: SparkSession, lake_root: str, checkpoint_root: str, sources,
                          as_of=None, available_now: bool = True, wait: bool = True) -> StreamingQuery:
-    """Fold landing rows read as a stream into the lake, one micro-batch at a time."""
+    """Fold new landing rows into the lake, one micro-batch of loads at a time.
+    Each source must have a landing table.  A replayed micro-batch changes
+    nothing."""
     from ..plans.lake import fold_landing
     use_utc(spark)
-    streams = [spark.readStream.schema(LANDING).parquet(f"{lake_root.rstrip('/')}/landing/{s}") for s in sources]
+    landing_of = {s: f"{lake_root.rstrip('/')}/landing/{s}" for s in sources}
+    # one row per load: the version file that made its rows visible
+    streams = [spark.readStream.option("wholetext", True).text(f"{path}/versions").select(F.lit(s).alias("source"), "value")
+               for s, path in landing_of.items()]
     landing = streams[0]
     for s in streams[1:]:
         landing = landing.unionByName(s)
 
     def fold(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            present = [r[0] for r in batch.select("source").distinct().collect()]
-            fold_landing(spark, lake_root, {s: batch.where(F.col("source") == s) for s in present}, as_of)
-        finally:
-            batch.unpersist()
+        loads: dict[str, list] = {}
+        for r in batch.collect():
+            loads.setdefault(r.source, []).append(tables.Version.parse(r.value))
+        rows = {}
+        for source, versions in loads.items():
+            new = [f for v in versions for f, load in v.folders.items() if load == v.number]
+            rows[source] = tables.read_version(spark, landing_of[source], versions[0], new)
+        fold_landing(spark, lake_root, rows, as_of)
 
     writer = (landing.writeStream.foreachBatch(fold)
                      .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/stream-refresh")

@@ -1,7 +1,6 @@
 """Keyed upserts, versioned writes, landing loads and the lake runs."""
 
 import datetime as dt
-import os
 import tempfile
 
 import pytest
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from geohazard.operators import clean
 from geohazard.plans import batch
 from geohazard.plans import lake as lakeplan
-from geohazard.sources import lake
+from geohazard.sources import lake, tables
 
 UTC = dt.timezone.utc
 
@@ -19,6 +18,17 @@ def _sorted(df):
     return sorted(df.collect(), key=repr)
 
 
+def _assert_same_rows(got, want, what=None):
+    """Equal rows, but sums of doubles may depend on their order."""
+    exact = [c for c, kind in want.dtypes if kind != "double"]
+    order = lambda df: sorted(df.collect(), key=lambda r: (repr([r[c] for c in exact]), *(r[c] or 0.0 for c, k in want.dtypes if k == "double")))
+    got, want_rows = order(got), order(want)
+    assert len(got) == len(want_rows), what
+    for a, b in zip(got, want_rows):
+        for c in want.columns:
+            assert a[c] == b[c] or isinstance(a[c], float) and a[c] == pytest.approx(b[c], rel=1e-9), (what, c, a, b)
+
+
 @pytest.mark.parametrize("feed", ["usgs", "gdacs", "openaq"])
 @pytest.mark.parametrize("cut", ["2026-10-20", "2026-12-01", "2026-12-28"])
 def test_upsert_of_any_split_equals_full_rebuild(spark, data_dir, feed, cut):
@@ -45,8 +55,7 @@ def test_clustered_rewrite_moves_rows_and_leaves_nothing_stale(spark, sf):
                               .otherwise(F.col("event_date")))
     second = lake.clustered_write(moved, path)
     assert _sorted(second.drop("extra")) == _sorted(moved.drop("extra"))
-    where = lake.table_location(spark, path)
-    dates = {d for d in os.listdir(where.replace("file:", "")) if d.startswith("event_date=")}
+    dates = {f.partition("/")[2] for f in tables.latest(spark, path).folders}
     assert "event_date=2030-01-01" in dates
     usgs_days = second.where(F.col("source") == "usgs").select("event_date").distinct().collect()
     assert [r[0] for r in usgs_days] == [dt.date(2030, 1, 1)]
@@ -86,8 +95,7 @@ def test_refresh_over_batches_equals_rebuild(spark, sf):
     for table in ("bronze_usgs", "bronze_openaq", "hazard_events", "event_exposure", "daily_summary"):
         a = lake.read_table(spark, f"{inc}/{table}")
         b = lake.read_table(spark, f"{full}/{table}")
-        drop = [c for c in a.columns if c in ("extra", "hazard_ids")]
-        assert _sorted(a.drop(*drop)) == _sorted(b.drop(*drop)), table
+        _assert_same_rows(a.drop("extra"), b.drop("extra"), table)
 
 
 def test_late_lookback_rereads_an_overlap(spark, sf):
@@ -210,7 +218,7 @@ def test_landing_streams_restart_without_repeats_or_loss(spark, sf):
     start_landing_streams(spark, folders, root + "/lake", root + "/ckpt")      # restart, nothing new
     raw.where(F.col("_ingested_at") >= cut).repartition(2).write.parquet(folders["gdacs"] + "/part=2")
     start_landing_streams(spark, folders, root + "/lake", root + "/ckpt")
-    landed = spark.read.parquet(root + "/lake/landing/gdacs")
+    landed = lake.read_table(spark, root + "/lake/landing/gdacs")
     assert landed.groupBy("raw_file_name", "raw_row_number").count().where("count > 1").count() == 0
     from geohazard.schemas import RAW_GDACS
     back = lake.from_landing(landed, "gdacs")
@@ -252,7 +260,7 @@ def test_refresh_with_late_batches_equals_rebuild(spark, sf):
     for table in ("bronze_usgs", "bronze_openaq", "hazard_events", "event_exposure"):
         a = lake.read_table(spark, f"{inc}/{table}")
         b = lake.read_table(spark, f"{full}/{table}")
-        assert _sorted(a.drop("extra")) == _sorted(b.drop("extra")), table
+        _assert_same_rows(a.drop("extra"), b.drop("extra"), table)
 
 
 BATCHES = [(None, "2026-12-10"), ("2026-12-10", None)]
@@ -284,9 +292,8 @@ def test_stored_lake_equals_the_batch_jobs(spark, sf):
         "active_alerts": batch.active_alerts_job(spark, sf)}
     for table, df in want.items():
         stored = lake.read_table(spark, f"{root}/lake/{table}", df.schema)
-        # sums of doubles depend on their order
-        columns = [F.round(c, 3).alias(c) if kind == "double" else F.col(c) for c, kind in df.dtypes if c != "extra"]
-        assert _sorted(stored.select(*columns)) == _sorted(df.select(*columns)), table
+        columns = [c for c in df.columns if c != "extra"]
+        _assert_same_rows(stored.select(*columns), df.select(*columns), table)
 
 
 def test_streams_and_backfills_share_a_landing_table(spark, sf):

@@ -3,7 +3,7 @@ partition pruning reach the scans."""
 
 import tempfile
 
-from geohazard.operators import exposure, marts
+from geohazard.operators import clean, exposure, marts
 from geohazard.plans import batch
 from geohazard.sources import lake
 
@@ -30,7 +30,7 @@ def test_marts_and_radius_exposure_plans(spark, sf):
 
 
 def test_bronze_scan_pushes_position_filters(spark, sf):
-    plan = _plan(batch.bronze_usgs_job(spark, sf))
+    plan = _plan(clean.bronze_usgs(batch.read_raw(spark, sf, "usgs")))
     assert "PushedFilters: [IsNotNull(latitude), IsNotNull(longitude), IsNotNull(event_id)" in plan
 
 
