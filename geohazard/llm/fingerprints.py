@@ -259,4 +259,7 @@ def distinct_documents(docs: DataFrame, shingle: int = 4, radius: int = 4) -> Da
     a doc_id can't be told apart by it, so where no other document of their
     group has one, all their different texts stay."""
     kept = near_duplicates(docs, shingle, radius).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
+    # whole texts are dealt by their content only where ids don't tell rows apart
+    unclear = kept.groupBy("doc_id").count().where(F.col("doc_id").isNull() | (F.col("count") > 1))
+    return found if unclear.isEmpty() else found.dropDuplicates(["doc_id", "text"])

@@ -184,6 +184,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, carried: str | N
 def cut_documents(docs: DataFrame, window: int = 35) -> DataFrame:
     """Documents with the same columns, their texts without repeated
     passages.  A document stays, if need be with an empty text."""
-    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
     cut = remove_repeated_passages(docs.select("doc_id", "text", row), window, "row")
     return cut.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
