@@ -6,7 +6,7 @@
     refresh <lake_root>                      incremental lake run
     rebuild <lake_root>                      full lake rebuild
     publish <lake_root> <export_root>        export exposure and daily summary
-    job     <name> <tables_dir> <out_dir>    one batch job over a tables folder, written as Parquet
+    job     <name> <tables_dir> <out_dir>    one batch job over a tables folder, written as Parquet to a new folder
 """
 
 from __future__ import annotations
@@ -71,7 +71,7 @@ def main(argv=None) -> None:
         job = getattr(batch, f"{args.name}_job", None) or getattr(ingest, f"{args.name}_job", None)
         if job is None:
             raise SystemExit(f"unknown job {args.name}")
-        job(spark, args.tables_dir).write.mode("overwrite").parquet(args.out_dir)
+        job(spark, args.tables_dir).write.parquet(args.out_dir)
 
 
 if __name__ == "__main__":

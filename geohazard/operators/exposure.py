@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ..session import as_of_lit, checkpoint_root
 from ..storage import stored
-from .grid import (KM_PER_RING, expand_disk, expand_disk_cells, hex_cell, population_by_cell,
+from .grid import (KM_PER_RING, cell_hex, expand_disk, expand_disk_cells, hex_cell, population_by_cell,
                    population_cells, ring_count, valid_position)
 
 SEVERE_LEVELS = ("high", "critical")
@@ -193,3 +193,24 @@ def people_in_reach(severe: DataFrame, pixels: DataFrame, as_of: _dt.datetime |
               .groupBy(F.col("hazard_type").alias("_type")).agg(F.sum("population").alias("people")))
     return (events.join(people, F.col("hazard_type").eqNullSafe(F.col("_type")), "left")
             .select("hazard_type", "events", F.coalesce("people", F.lit(0.0)).alias("people")))
+
+
+def places_hit(events: DataFrame, cells: DataFrame, year: int = 2020) -> DataFrame:
+    """Inhabited cells that severe events reach: how many events, on how many
+    days, of which kinds and when last.
+
+    Events are counted per disk, date and kind before disks are expanded, so a
+    long sequence at one place costs one disk, and no cell gathers its events
+    in one task."""
+    severe = severe_events(events)
+    disks = (severe.withColumn("k", ring_count(F.col("affected_radius_km")))
+             .where(valid_position(F.col("latitude"), F.col("longitude")) & (F.col("k") >= 0))
+             .groupBy(hex_cell(F.col("h3_index_res7")).alias("center"), "k", "event_date", "hazard_type").agg(F.count(F.lit(1)).alias("n")))
+    disks = stored(disks, "disks")
+    inhabited = population_by_cell(cells, year).where(F.col("population") > 0)
+    reached = expand_disk_cells(disks.select("center", "k").distinct()).join(inhabited, "cell")
+    return (reached.join(disks, ["center", "k"]).groupBy("cell", "population", "event_date", "hazard_type").agg(F.sum("n").alias("n"))
+            .groupBy("cell", "population")
+            .agg(F.sum("n").alias("events"), F.countDistinct("event_date").alias("days"),
+                 F.sort_array(F.collect_set("hazard_type")).alias("hazard_types"), F.max("event_date").alias("last_date"))
+            .select(cell_hex(F.col("cell")).alias("h3_index_res7"), "population", "events", "days", "hazard_types", "last_date"))

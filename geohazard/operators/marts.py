@@ -75,6 +75,34 @@ def top_exposed_quakes(exposure: DataFrame, n: int = 10) -> DataFrame:
                             "affected_radius_km", "estimated_population_exposed"))
 
 
+EXPORTED = ["event_date", "hazard_type", "place_name", "severity_level", "severity_score", "latitude", "longitude", "affected_radius_km",
+            "estimated_population_exposed"]
+
+
+def exported_state(exposure: DataFrame) -> DataFrame:
+    """The columns of the exposure mart that mirrors hold, one row per event;
+    of two rows with one id the later event counts."""
+    known = exposure.where(F.col("hazard_id").isNotNull())
+    return latest_by_key(known.select("hazard_id", "event_time", *EXPORTED), ["hazard_id"], ["event_time", *EXPORTED]).select("hazard_id", *EXPORTED)
+
+
+def changed_exposure(last: DataFrame, current: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """What turns one exported state into another: events that were added,
+    changed or removed, the last with the values they had.  Exposures less than
+    ``tolerance`` apart are equal, since sums of doubles depend on their order."""
+    old, new = F.struct(*(F.col(f"o.{c}") for c in EXPORTED)), F.struct(*(F.col(f"n.{c}") for c in EXPORTED))
+    same = F.lit(True)
+    for c in EXPORTED[:-1]:
+        same = same & F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}"))
+    a, b = F.col(f"o.{EXPORTED[-1]}"), F.col(f"n.{EXPORTED[-1]}")
+    same = same & (a.eqNullSafe(b) | F.coalesce(F.abs(a - b) < tolerance, F.lit(False)))
+    change = F.when(F.col("o.hazard_id").isNull(), "added").when(F.col("n.hazard_id").isNull(), "removed").when(~same, "changed")
+    return (last.alias("o").join(current.alias("n"), F.col("o.hazard_id") == F.col("n.hazard_id"), "full")
+            .select(change.alias("change"), F.coalesce("n.hazard_id", "o.hazard_id").alias("hazard_id"),
+                    F.when(F.col("n.hazard_id").isNull(), old).otherwise(new).alias("row"))
+            .where(F.col("change").isNotNull()).select("change", "hazard_id", "row.*"))
+
+
 def alert_map_points(alerts: DataFrame) -> DataFrame:
     """Map points: position, radius = score x 100 and colour by level."""
     colour = None

@@ -276,6 +276,18 @@ def people_in_reach_job(spark, base, year: int = 2020):
     return exposure.people_in_reach(severe, read_pixels(spark, base), year=year)
 
 
+def places_hit_job(spark, base, year: int = 2020):
+    """Inhabited places that severe events reach."""
+    return exposure.places_hit(build_hazard_events(spark, base), build_population_cells(spark, base), year)
+
+
+def backfill_windows_job(spark, base):
+    """Periods that no successful poll of a feed covered."""
+    from ..sources.feeds import backfill_windows
+    use_utc(spark)
+    return backfill_windows(read_table(spark, base, "feed_payloads"))
+
+
 def burn_areas_job(spark, base):
     """Connected areas that burned."""
     return episodes.burn_areas(clean.bronze_firms(raw_tables(spark, base)["firms"]))

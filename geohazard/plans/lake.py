@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +32,7 @@ from pyspark.sql.types import StructType
 from ..operators import clean, conform, exposure, grid, marts
 from ..session import DEFAULT_AS_OF, as_of_lit, checkpoint_root, use_utc
 from ..sources import lake, tables
+from ..storage import stored
 
 FEEDS = ("usgs", "gdacs", "firms", "openaq", "eonet")
 SOURCES = FEEDS + ("worldpop",)
@@ -82,7 +84,7 @@ def merge_bronze(spark: SparkSession, path: str, feed: str, raw_of) -> None:
     """Upsert raw rows into a feed's bronze table.  ``raw_of`` gets the stored
     table, or None, and returns the rows to fold in."""
     spec = clean.FEEDS[feed]
-    lake.merge_table(spark, path, lambda stored: clean.bronze(feed, raw_of(stored)), spec.keys, spec.order, spec.cluster_col)
+    lake.merge_table(spark, path, lambda held: clean.bronze(feed, raw_of(held)), spec.keys, spec.order, spec.cluster_col)
 
 
 def refresh_bronze(spark: SparkSession, path: str, feed: str, raw: DataFrame,
@@ -94,7 +96,7 @@ def refresh_bronze(spark: SparkSession, path: str, feed: str, raw: DataFrame,
     ``lookback_hours`` before it, which catches rows that landed late.  Rows
     read twice change nothing, and older versions never replace newer ones."""
     checkpoint_root(spark)
-    merge_bronze(spark, path, feed, lambda stored: clean.since_high_water(raw, stored, lookback_hours=lookback_hours))
+    merge_bronze(spark, path, feed, lambda held: clean.since_high_water(raw, held, lookback_hours=lookback_hours))
     return lake.read_table(spark, path)
 
 
@@ -102,7 +104,7 @@ def refresh_events(spark: SparkSession, root: str, raws: dict[str, DataFrame], a
     """Fold new rows of the feeds' raw logs into the stored bronze and
     hazard-event tables and return the latter.  Each feed has its own mark."""
     checkpoint_root(spark)
-    _parallel({f: (lambda f=f, raw=raw: merge_bronze(spark, _bronze_path(root, f), f, lambda stored: clean.since_high_water(raw, stored)))
+    _parallel({f: (lambda f=f, raw=raw: merge_bronze(spark, _bronze_path(root, f), f, lambda held: clean.since_high_water(raw, held)))
                for f, raw in raws.items()})
     _refresh_hazard_events(spark, root, as_of)
     return lake.read_table(spark, _p(root, "hazard_events"))
@@ -165,6 +167,23 @@ def _refresh_gold(spark, root, as_of) -> None:
                "exposure": exposure_and_summary})
 
 
+def publish_changes(spark: SparkSession, mart: DataFrame, root: str) -> DataFrame:
+    """Export what changed in the exposure mart since the last call, as Snappy
+    Parquet in a new folder ``<root>/changes-<n>-<id>``, and return it.
+
+    The state last exported is kept in ``<root>/exported``.  It moves on after
+    the changes are written, so a call that stops is repeated by the next."""
+    checkpoint_root(spark)
+    state = _p(root, "exported")
+    current = stored(marts.exported_state(mart), "exported")
+    version = tables.latest(spark, state)
+    last = current.limit(0) if version is None else tables.read_version(spark, state, version)
+    folder = _p(root, f"changes-{version.number + 1 if version else 1:06d}-{uuid.uuid4().hex[:8]}")
+    marts.changed_exposure(last, current).write.option("compression", "snappy").parquet(folder)
+    lake.replace_table(current, state)
+    return spark.read.parquet(folder)
+
+
 def _rebuild_population(spark, root) -> None:
     landing = read_landing(spark, root, "worldpop")
     if landing is None:
@@ -203,7 +222,7 @@ def fold_landing(spark: SparkSession, root: str, landing_by_source: dict, as_of=
         if from_scratch:
             lake.replace_table(clean.bronze(feed, rows), _bronze_path(root, feed), clean.FEEDS[feed].cluster_col)
         else:
-            merge_bronze(spark, _bronze_path(root, feed), feed, lambda stored: rows)
+            merge_bronze(spark, _bronze_path(root, feed), feed, lambda held: rows)
 
     jobs = {feed: (lambda f=feed: bronze(f)) for feed in FEEDS if landing_by_source.get(feed) is not None}
     if landing_by_source.get("worldpop") is not None:
