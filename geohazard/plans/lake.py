@@ -27,7 +27,6 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ..operators import clean, conform, exposure, grid, marts
 from ..session import DEFAULT_AS_OF, as_of_lit, checkpoint_root, use_utc
@@ -69,13 +68,6 @@ def _mark_folded(spark: SparkSession, root: str, loads: dict[str, int]) -> None:
     lake.replace_table(spark.createDataFrame(list(loads.items()), "source string, load long"), _p(root, "_folded"))
 
 
-def bronze_schema(spark: SparkSession, feed: str) -> StructType:
-    """Schema of a feed's bronze table (derived from the raw schema)."""
-    from ..schemas import RAW_FEEDS
-    empty = spark.createDataFrame([], RAW_FEEDS[feed][1])
-    return clean.bronze(feed, empty).schema
-
-
 def _bronze_path(root, feed):
     return _p(root, f"bronze_{feed}")
 

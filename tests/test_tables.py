@@ -10,7 +10,6 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 from pyspark.sql import functions as F
 
-from geohazard.operators import clean
 from geohazard.plans import batch
 from geohazard.plans import lake as lakeplan
 from geohazard.sources import lake, tables
