@@ -2,9 +2,9 @@
 
 By the Cauchy-Schwarz inequality, the means and deviations of a vector's
 segments bound its inner product with another vector (and so the distance
-between them).  A query's bounds are computed coarse to fine, with 4 and then
-16 segments; only vectors whose bound reaches the query's k-th best score so
-far are multiplied out.  Vectors travel in blocks, as matrices."""
+between them).  Bounds are computed coarse to fine, with more and shorter
+segments each time; only pairs whose bound reaches the query's k-th best score
+so far are multiplied out.  Vectors travel in blocks, as matrices."""
 
 from __future__ import annotations
 
@@ -16,8 +16,9 @@ from pyspark.sql.window import Window
 
 from geohazard.storage import stored
 
-LEVELS = (4, 16)
+LEVELS = (4, 16, 32, 48)
 BLOCK = 4096
+FIRST, STEP = 256, 1024     # candidates compared at a time: at first, and at most
 
 
 def _summary(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -28,7 +29,9 @@ def _summary(vectors: np.ndarray, segments: int) -> np.ndarray:
     for c in cuts:
         part = vectors[:, c].astype(np.float64)
         mean = part.mean(1)
-        out += [mean * np.sqrt(len(c)), np.sqrt(((part - mean[:, None]) ** 2).sum(1))]
+        out.append(mean * np.sqrt(len(c)))
+        if len(c) > 1:
+            out.append(np.sqrt(((part - mean[:, None]) ** 2).sum(1)))
     return np.stack(out, 1).astype(np.float32)
 
 
@@ -39,38 +42,57 @@ def _exact(a: np.ndarray, b: np.ndarray) -> type:
 
 
 class Best:
-    """The best ``k`` candidates so far of each query in a block."""
+    """The best ``k`` candidates so far of each query in a block.
+    ``multiplied`` counts the pairs that no bound ruled out."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
         self.ids, self.vectors, self.k = ids, vectors, k
         self.summaries = [_summary(vectors, s) for s in LEVELS]
         self.least = np.full(len(ids), -np.inf)         # the k-th best score
         self.rows = np.zeros((3, 0), np.int64)          # query row, vec_id, score
+        self.seen = self.multiplied = 0
 
     def add(self, ids: np.ndarray, vectors: np.ndarray) -> None:
-        """Compare the queries with a block of candidates."""
-        alive = np.arange(len(ids))
-        if len(self.rows[0]) and np.isfinite(self.least).any():
+        """Compare the queries with a block of candidates: a few at first,
+        since bounds rule out more once good scores are known."""
+        at = 0
+        while at < len(ids):
+            step = min(max(FIRST, self.seen), STEP)
+            self._compare(ids[at:at + step], vectors[at:at + step])
+            self.seen += step
+            at += step
+
+    def _within_reach(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs of a query and a candidate that may belong to the best."""
+        asked, others = np.arange(len(self.ids)), np.arange(len(vectors))
+        near = np.ones((len(asked), len(others)), bool)
+        if np.isfinite(self.least).any():
             for mine, segments in zip(self.summaries, LEVELS):
-                bound = mine @ _summary(vectors[alive], segments).T
+                bound = mine[asked] @ _summary(vectors[others], segments).T
                 slack = 1 + 1e-5 * np.abs(bound).max(initial=0)     # for rounding
-                alive = alive[(bound + slack >= self.least[:, None]).any(0)]
-                if not len(alive):
-                    return
+                near = bound >= (self.least[asked, None] - slack)
+                rows, columns = near.any(1), near.any(0)
+                asked, others, near = asked[rows], others[columns], near[rows][:, columns]
+        query, at = np.nonzero(near)
+        return asked[query], others[at]
+
+    def _compare(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        query, at = self._within_reach(vectors)
+        other = self.ids[query] != ids[at]              # a query may meet itself
+        query, at = query[other], at[other]
+        self.multiplied += len(query)
         kind = _exact(self.vectors, vectors)
-        scores = self.vectors.astype(kind) @ vectors[alive].astype(kind).T
-        own = ids[alive] == self.ids[:, None]
-        if len(alive) > self.k + 1:
-            # one more than k, since a query may meet itself
-            kth = np.partition(scores, len(alive) - self.k - 1, 1)[:, len(alive) - self.k - 1]
-            self.least = np.maximum(self.least, kth.astype(np.float64))
-        query, at = np.nonzero((scores >= self.least[:, None]) & ~own)
-        rows = np.concatenate([self.rows, np.stack([query, ids[alive][at], scores[query, at].astype(np.int64)])], 1)
+        mine, theirs = self.vectors.astype(kind), vectors.astype(kind)
+        scores = np.concatenate([np.zeros(0, np.int64)] + [
+            np.einsum("ij,ij->i", mine[query[i:i + BLOCK]], theirs[at[i:i + BLOCK]]).astype(np.int64)
+            for i in range(0, len(query), BLOCK)])
+        good = scores >= self.least[query]
+        rows = np.concatenate([self.rows, np.stack([query[good], ids[at[good]], scores[good]])], 1)
         rows = rows[:, np.lexsort((rows[1], -rows[2], rows[0]))]
         first = np.searchsorted(rows[0], np.arange(len(self.ids) + 1))
         rank = np.arange(rows.shape[1]) - first[rows[0]]
         full = np.diff(first) >= self.k
-        self.least[full] = np.maximum(self.least[full], rows[2][first[:-1][full] + self.k - 1])
+        self.least[full] = rows[2][first[:-1][full] + self.k - 1]
         self.rows = rows[:, rank < self.k]
 
     def result(self) -> pa.RecordBatch:
@@ -115,7 +137,7 @@ def top_inner_products(vectors: DataFrame, queries: Column, k: int = 20, scale:
                    .select(F.col("vec_id").cast("long").alias("vec_id"), whole.alias("values"))
                    .groupBy("vec_id").agg(F.min("values").alias("values")), "vectors")
     # every query block goes to each group of candidates
-    groups = max(1, min(-(-clean.count() // (2 * BLOCK)), 4 * vectors.sparkSession.sparkContext.defaultParallelism))
+    groups = max(1, min(-(-clean.count() // (8 * BLOCK)), 4 * vectors.sparkSession.sparkContext.defaultParallelism))
     asked = _blocks(clean.where(queries)).select("width", "block", "ids", "matrix", F.explode(
         F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"))
     candidates = _blocks(clean).select("width", F.pmod(F.xxhash64("block"), F.lit(groups)).cast("int").alias("group"),

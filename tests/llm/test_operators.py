@@ -190,6 +190,24 @@ def test_top_scores_match_brute_force(spark):
         assert found[q] == [(i, s) for s, i in want]
 
 
+@pytest.mark.parametrize("spread, most", [(0.0, 0.5), (3.0, 0.1)])
+def test_bounds_rule_out_pairs_but_no_result(spread, most):
+    """Over several blocks of candidates, with and without clusters."""
+    state = np.random.default_rng(2)
+    centres = state.normal(0, spread, (40, 64))
+    whole = np.floor(8 * (centres[state.integers(0, 40, 9000)] + state.normal(0, 1, (9000, 64)))).astype(np.int64)
+    ids = state.permutation(9000).astype(np.int64)
+    best = vector_search.Best(ids[:200], whole[:200], 20)
+    for at in range(0, 9000, vector_search.BLOCK):
+        best.add(ids[at:at + vector_search.BLOCK], whole[at:at + vector_search.BLOCK])
+    scores = whole[:200] @ whole.T
+    scores[np.arange(200), np.arange(200)] = -1 << 40
+    order = np.lexsort((np.broadcast_to(ids, scores.shape), -scores), axis=1)[:, :20]
+    assert (best.rows[1].reshape(200, 20) == ids[order]).all()
+    assert (best.rows[2].reshape(200, 20) == np.take_along_axis(scores, order, 1)).all()
+    assert best.multiplied < most * scores.size
+
+
 def test_archives_round_trip(spark):
     page = "<html>" + "word " * 40
     pages = spark.createDataFrame([(5, "u5", page), (2, None, page), (3, "u3", None), (4, "u\r\n4", "é\r\n\r\nx" * 50), (9, "u9", "short"), (8, "u8", "short")],
