@@ -49,7 +49,7 @@ def quality_rules_job(spark: SparkSession, tables: str) -> DataFrame:
 
 def page_archives_job(spark: SparkSession, tables: str) -> DataFrame:
     """Web pages written to WARC archives and read back."""
-    records = warc.archive_pages(read_table(spark, tables, "pages"))
+    records = warc.archive_pages(read_table(spark, tables, "pages"), payloads=False)
     page = lambda c: F.regexp_extract(c, r"-?\d+$", 0).try_cast("long")
     return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
                           F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"))

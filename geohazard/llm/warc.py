@@ -259,13 +259,15 @@ def page_records(pages: DataFrame, smallest: int = 100) -> DataFrame:
         F.when(~revisit, F.col("payload")).alias("payload"))
 
 
-def archive_pages(pages: DataFrame, folder: str | None = None, **options: str) -> DataFrame:
+def archive_pages(pages: DataFrame, folder: str | None = None, payloads: bool = True, **options: str) -> DataFrame:
     """Write pages to archives in ``folder`` (by default a new one under the
     checkpoint folder) and return the archived records, read back with the
-    reader's ``options``."""
+    reader's ``options``.  Without ``payloads`` that column is left out, and
+    the reader skips the pages' bodies."""
     spark = pages.sparkSession
     register(spark)
     tx.bound_batches(spark)
     folder = folder or new_folder(spark, "archives")
     page_records(pages).write.format("warc").mode("append").save(folder)
-    return spark.read.format("warc").options(**options).load(folder)
+    columns = SCHEMA if payloads else SCHEMA.replace(", payload binary", "")
+    return spark.read.format("warc").schema(columns).options(**options).load(folder)

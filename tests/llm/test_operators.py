@@ -222,3 +222,5 @@ def test_archives_round_trip(spark):
     revisits = warc.archive_pages(pages, record_type="revisit")
     assert [r.record_id for r in revisits.collect()] == ["urn:page:5"]
     assert warc.archive_pages(pages, uri_prefix="u").count() == 5
+    headers = warc.archive_pages(pages, payloads=False)
+    assert sorted(headers.collect()) == sorted(records.drop("payload").collect())
