@@ -16,6 +16,9 @@
 
 from __future__ import annotations
 
+import functools
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -126,37 +129,63 @@ def stream_dedup(stream: DataFrame, keys, delay: str = "10 minutes", time_col: s
     return stream.withWatermark(time_col, delay).dropDuplicatesWithinWatermark(list(keys))
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_SETTINGS = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+                  "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
+
+
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]):
+    """Settings for queries that start within the block; others keep theirs."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def start_record_log(spark: SparkSession, folders: dict, log_root: str, checkpoint_root: str,
                      available_now: bool = True, wait: bool = True) -> list[StreamingQuery]:
     """Keep each record of the feeds' raw files once, in ``<log_root>/<feed>``:
-    source, raw_json and the _ingested_at of one of its copies.
-
-    Unlike :func:`stream_dedup` this forgets nothing: new records are those
-    that the stored log lacks, however late they arrive and however far apart
-    their copies are.  The log itself is the state, so memory stays bounded, a
-    replayed micro-batch adds nothing, and each micro-batch reads the log's
-    record columns once."""
+    source, raw_json and the _ingested_at of one of its copies.  Read it with
+    :func:`read_record_log`.
+
+    Unlike :func:`stream_dedup` this forgets nothing, however late records
+    arrive and however far apart their copies are.  What was seen is keyed
+    state, a digest of 32 bytes for each record, kept on the executors' disks
+    and saved with the checkpoint.  A micro-batch looks up its own records
+    alone, so its cost doesn't follow the log's size.  The state has as many
+    parts as ``spark.sql.shuffle.partitions`` says at the first start.
+
+    The log and its checkpoint belong together: with a new checkpoint, records
+    that an old log holds would be added again."""
     use_utc(spark)
-
-    def keeper(path: str):
-        def keep(batch: DataFrame, batch_id: int) -> None:
-            fresh = batch.dropDuplicates(["source", "raw_json"])
-            stored = lake.read_table(spark, path, batch.schema)
-            if stored is not None:
-                same = fresh["source"].eqNullSafe(stored["source"]) & fresh["raw_json"].eqNullSafe(stored["raw_json"])
-                fresh = fresh.join(stored, same, "left_anti")
-            lake.append_table(fresh, path)
-        return keep
-
     queries = []
-    for feed, folder in folders.items():
-        rows = spark.readStream.schema(RAW_FEEDS[feed][1]).parquet(folder)
-        records = rows.select(F.coalesce("source", F.lit(feed)).alias("source"), "raw_json", "_ingested_at")
-        writer = (records.writeStream.foreachBatch(keeper(f"{log_root.rstrip('/')}/{feed}"))
-                  .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/record-log-{feed}"))
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        queries.append(_run(writer.start(), wait))
-    return queries
+    with _settings(spark, STATE_SETTINGS):
+        for feed, folder in folders.items():
+            rows = spark.readStream.schema(RAW_FEEDS[feed][1]).parquet(folder)
+            records = rows.select(F.coalesce("source", F.lit(feed)).alias("source"), "raw_json", "_ingested_at")
+            # JSON keeps a null apart from any text
+            digest = F.unhex(F.sha2(F.to_json(F.struct("source", "raw_json")), 256))
+            fresh = records.withColumn("_digest", digest).dropDuplicates(["_digest"]).drop("_digest")
+            writer = (fresh.writeStream.format("parquet").option("path", f"{log_root.rstrip('/')}/{feed}")
+                      .option("checkpointLocation", f"{checkpoint_root.rstrip('/')}/record-log-{feed}"))
+            writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+            queries.append(writer.start())
+    return [_run(q, wait) for q in queries]
+
+
+def read_record_log(spark: SparkSession, log_root: str, feeds) -> DataFrame:
+    """The records of some feeds' logs.  Each log is read by itself, since
+    Spark heeds a stream's list of finished files only for a single folder."""
+    logs = [spark.read.parquet(f"{log_root.rstrip('/')}/{feed}") for feed in feeds]
+    return functools.reduce(DataFrame.unionByName, logs)
 
 
 def read_raw_feed(spark: SparkSession, raw_root: str, feed: str) -> DataFrame:

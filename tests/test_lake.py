@@ -1,6 +1,7 @@
 """Keyed upserts, versioned writes, landing loads and the lake runs."""
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -165,15 +166,27 @@ def test_late_rows_within_the_overlap_are_read_again(spark, sf):
 
 
 def test_record_log_keeps_each_record_once(spark, sf):
-    from geohazard.streaming.jobs import start_record_log
+    """The same rows arrive again between runs, and the last micro-batch of a
+    run is replayed, as after a stop just before it was marked as done."""
+    from geohazard.streaming.jobs import read_record_log, start_record_log
     root = tempfile.mkdtemp(prefix="records-")
     raw = batch.read_raw(spark, sf, "usgs")
-    for _ in range(2):          # the same rows arrive again between runs
-        raw.repartition(2).write.mode("append").parquet(root + "/raw")
+    odd = raw.limit(3).withColumn("raw_json", F.lit(None).cast("string")).withColumn("source", F.lit(None).cast("string"))
+    provider = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    for wave in (raw.where(F.hash("raw_json") % 2 == 0), raw.unionByName(odd), raw):
+        wave.repartition(2).write.mode("append").parquet(root + "/raw")
         start_record_log(spark, {"usgs": root + "/raw"}, root + "/log", root + "/checkpoints")
-    log = spark.read.parquet(root + "/log/usgs")
+        done = f"{root}/checkpoints/record-log-usgs/commits"
+        last = max((n for n in os.listdir(done) if n.isdigit()), key=int)
+        os.remove(f"{done}/{last}")
+        os.remove(f"{done}/.{last}.crc")
+    start_record_log(spark, {"usgs": root + "/raw"}, root + "/log", root + "/checkpoints")
+    log = read_record_log(spark, root + "/log", ["usgs"])
+    assert log.where("raw_json is null").count() == 1
+    log = log.where("raw_json is not null")
     assert log.count() == log.select("source", "raw_json").distinct().count() == raw.select("source", "raw_json").distinct().count()
     assert log.join(raw, ["source", "raw_json", "_ingested_at"], "left_anti").isEmpty()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == provider
 
 
 def _days(start, n):
