@@ -9,7 +9,8 @@ in for a distance join and turns it into an equi-join on cell ids:
 
 Aftershock sequences and repeated fire detections share centre cells, so the
 grid expansion and the join run once per distinct (centre, k), not once per
-event.  The population side is aggregated per cell before the join.
+event.  The population side is aggregated per cell before the join, and also
+per coarser cell, so that the inside of a wide disk is joined as few rows.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 
 from ..session import as_of_lit, checkpoint_root
 from ..storage import stored
-from .grid import (KM_PER_RING, cell_hex, expand_disk, expand_disk_cells, hex_cell, population_by_cell,
-                   population_cells, ring_count, valid_position)
+from .grid import (KM_PER_RING, cell_hex, expand_disk, expand_disk_cells, hex_cell, merged_disk_cells, population_by_cell,
+                   population_by_level, population_cells, ring_count, valid_position)
 
 SEVERE_LEVELS = ("high", "critical")
 EARTH_RADIUS_KM = 6371.0088
@@ -56,8 +57,11 @@ def event_disks(severe: DataFrame, km_per_ring: float = KM_PER_RING) -> DataFram
 
 
 def people_around(disks: DataFrame, cells: DataFrame, year: int | None = None) -> DataFrame:
-    """center, k and people of each disk; 0 where nobody lives."""
-    found = (expand_disk_cells(disks).join(population_by_cell(cells, year), "cell")
+    """center, k and people of each disk; 0 where nobody lives.
+
+    The inside of a disk is looked up in coarse cells, so a wide disk joins
+    few rows."""
+    found = (merged_disk_cells(disks).join(population_by_level(population_by_cell(cells, year)), "cell")
              .groupBy("center", "k").agg(F.sum("population").alias("people")))
     return disks.join(found, ["center", "k"], "left").select("center", "k", F.coalesce("people", F.lit(0.0)).alias("people"))
 

@@ -120,6 +120,49 @@ _DISK_SCHEMA = StructType([StructField("center", LongType()), StructField("k", I
                            StructField("cell", LongType()), StructField("distance", IntegerType())])
 
 
+COARSEST = 4
+
+
+def parent_cell(cell, resolution: int):
+    """The coarser cell that a cell belongs to: the resolution in its own four
+    bits, and ones for all finer digits.  Takes columns and NumPy arrays."""
+    finer = (1 << 3 * (15 - resolution)) - 1
+    kept = ~(15 << 52) & ~finer
+    if isinstance(cell, Column):
+        return cell.bitwiseAND(F.lit(kept)).bitwiseOR(F.lit(resolution << 52 | finer))
+    return cell & kept | (resolution << 52 | finer)
+
+
+def _merge_whole(owner: np.ndarray, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace the cells of each owner by coarser ones where all seven parts of
+    those are there."""
+    owners, merged = [], []
+    for resolution in range(6, COARSEST - 1, -1):
+        parents = parent_cell(cells, resolution)
+        order = np.lexsort((parents, owner))
+        owner, cells, parents = owner[order], cells[order], parents[order]
+        starts = np.flatnonzero(np.r_[True, (owner[1:] != owner[:-1]) | (parents[1:] != parents[:-1])][:len(cells)])
+        sizes = np.diff(np.r_[starts, len(cells)])
+        part = np.repeat(sizes < 7, sizes)
+        owners.append(owner[part])
+        merged.append(cells[part])
+        whole = starts[sizes == 7]
+        owner, cells = owner[whole], parents[whole]
+    return np.concatenate([*owners, owner]), np.concatenate([*merged, cells])
+
+
+def _merged_batches(batches):
+    """Disks as whole coarse cells with a rim of fine ones."""
+    for batch in _expand_batches(batches):
+        center, k, cell = (batch.column(i).to_numpy() for i in range(3))
+        # rows of a disk are next to each other
+        owner = np.cumsum(np.r_[False, (center[1:] != center[:-1]) | (k[1:] != k[:-1])])
+        first = np.flatnonzero(np.r_[True, owner[1:] != owner[:-1]])
+        owner, cell = _merge_whole(owner, cell)
+        yield pa.RecordBatch.from_arrays([pa.array(center[first][owner]), pa.array(k[first][owner]), pa.array(cell)],
+                                         names=["center", "k", "cell"])
+
+
 def _expand_batches(batches):
     from ..functions import hexgrid
     out_schema = pa.schema([("center", pa.int64()), ("k", pa.int32()), ("cell", pa.int64()),
@@ -144,11 +187,32 @@ def expand_disk_cells(centers: DataFrame) -> DataFrame:
     """Every cell within ``k`` steps of each (center, k) row, with its ring
     distance.  Input columns: center (long cell id), k (int); rows with a
     null centre or k, or k < 0, give no cells."""
+    return _dealt(centers).mapInArrow(_expand_batches, _DISK_SCHEMA)
+
+
+def _dealt(centers: DataFrame) -> DataFrame:
+    """A few bytes per row grow into thousands of cells, so the rows are dealt
+    out by number: adaptive execution would merge them into one task."""
     todo = centers.where(F.col("k").isNotNull() & (F.col("k") >= 0))
-    # a few bytes per row grow into thousands of cells, so the rows are dealt
-    # out by number: adaptive execution would merge them into one task
     tasks = int(centers.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return todo.select("center", "k").repartition(tasks, F.xxhash64("center", "k")).mapInArrow(_expand_batches, _DISK_SCHEMA)
+    return todo.select("center", "k").repartition(tasks, F.xxhash64("center", "k"))
+
+
+def merged_disk_cells(centers: DataFrame) -> DataFrame:
+    """The area of :func:`expand_disk_cells` in as few cells as possible: whole
+    cells of resolutions 4 to 6 inside, and cells of resolution 7 along the
+    rim.  Columns: center, k, cell.  A disk of many rings has rows in
+    proportion to its rim instead of its area."""
+    return _dealt(centers).mapInArrow(_merged_batches, "center long, k int, cell long")
+
+
+def population_by_level(by_cell: DataFrame) -> DataFrame:
+    """Population per cell, for the cells given and for those of resolutions 4
+    to 6 that hold them.  Rows of other than resolution 7 are left out."""
+    fine = F.shiftright("cell", 52).bitwiseAND(F.lit(15)) == 7
+    cells = F.array("cell", *[parent_cell(F.col("cell"), r) for r in range(COARSEST, 7)])
+    return by_cell.where(fine).select(F.explode(cells).alias("cell"), "population").groupBy("cell").agg(
+        F.sum("population").alias("population"))
 
 
 def expand_disk(severe: DataFrame, km_per_ring: float = KM_PER_RING) -> DataFrame:

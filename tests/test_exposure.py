@@ -112,3 +112,20 @@ def test_disk_rows_and_distances(spark, events):
         assert max(r.distance for r in rows) == k
         assert len({r.h3_index_res7 for r in rows}) == len(rows)
         assert all(len(r.h3_index_res7) == 15 for r in rows)
+
+
+def test_merged_disks_hold_the_same_cells(spark):
+    """Disks of several sizes, two of them around a pentagon, over a population
+    that tells cells apart."""
+    at = [(64.7, 10.5362), (64.7, 10.5362), (10.0, 20.0), (-33.0, 151.0), (50.0, 8.0), (0.0, 0.0)]
+    cells = H.latlng_to_cell(np.array([a for a, _ in at]), np.array([b for _, b in at]), 7).tolist()
+    centers = spark.createDataFrame(list(zip(cells, [30, 3, 40, 12, 1, 0])) + [(None, 4), (cells[0], None), (cells[0], -1)],
+                                    "center long, k int")
+    fine = grid.expand_disk_cells(centers).cache()
+    everywhere = fine.select("cell").distinct().withColumn("population", F.pmod(F.hash("cell"), F.lit(1000)).cast("double"))
+    want = fine.join(everywhere, "cell").groupBy("center", "k").agg(F.sum("population"), F.count("cell"))
+    merged = grid.merged_disk_cells(centers).cache()
+    got = merged.join(grid.population_by_level(everywhere), "cell").groupBy("center", "k").agg(F.sum("population"), F.count("cell"))
+    want, got = ({(r[0], r[1]): (r[2], r[3]) for r in df.collect()} for df in (want, got))
+    assert {d: people for d, (people, _) in got.items()} == {d: people for d, (people, _) in want.items()} and len(got) == 6
+    assert got[cells[2], 40][1] < want[cells[2], 40][1] / 5

@@ -18,7 +18,7 @@ def test_exposure_plan_has_no_pair_explosion_and_python_only_for_the_grid(spark,
         assert bad not in plan
     python_nodes = [line for line in plan.splitlines() if "ArrowEvalPython" in line or "MapInArrow" in line]
     assert python_nodes
-    assert all(("_cells_res7_res5" in n or "_cell_res7" in n or "_expand_batches" in n) for n in python_nodes)
+    assert all(("_cells_res7_res5" in n or "_cell_res7" in n or "_expand_batches" in n or "_merged_batches" in n) for n in python_nodes)
 
 
 def test_marts_and_radius_exposure_plans(spark, sf):
