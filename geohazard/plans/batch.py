@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clean, conform, episodes, exposure, grid, marts, places, quality
+from ..operators import clean, conform, episodes, exposure, grid, marts, nearby, places, quality
 from ..schemas import RAW_FEEDS, RUN_LOG
 from ..session import read_table, use_utc, work_dir
 from ..sources import lake
@@ -298,6 +298,17 @@ def air_episodes_job(spark, base):
     return episodes.air_episodes(clean.bronze_openaq(raw_tables(spark, base)["openaq"]))
 
 
+def quake_sequences_job(spark, base):
+    """Main earthquakes and their aftershocks."""
+    return nearby.quake_sequences(clean.bronze_usgs(raw_tables(spark, base)["usgs"]))
+
+
+def smoke_readings_job(spark, base):
+    """Fires that burned near each fine-particle reading in the day before."""
+    raws = raw_tables(spark, base)
+    return nearby.smoke_readings(clean.bronze_openaq(raws["openaq"]), clean.bronze_firms(raws["firms"]))
+
+
 def publish_marts_job(spark, base):
     """Exports the exposure and daily-summary marts (not active alerts) as
     Snappy Parquet, each replacing its previous export."""
