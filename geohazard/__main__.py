@@ -3,6 +3,7 @@
 
     ingest  <tables_dir> <raw_root>          fetched bodies -> raw feed folders
     land    <raw_root> <lake_root>           raw folders -> landing tables (backfill)
+    compact <raw_root> <lake_root>           merge small raw files that are landed
     refresh <lake_root>                      incremental lake run
     rebuild <lake_root>                      full lake rebuild
     publish <lake_root> <export_root>        export exposure and daily summary
@@ -34,9 +35,10 @@ def main(argv=None) -> None:
     p = sub.add_parser("ingest")
     p.add_argument("tables_dir")
     p.add_argument("raw_root")
-    p = sub.add_parser("land")
-    p.add_argument("raw_root")
-    p.add_argument("lake_root")
+    for name in ("land", "compact"):
+        p = sub.add_parser(name)
+        p.add_argument("raw_root")
+        p.add_argument("lake_root")
     sub.add_parser("refresh").add_argument("lake_root")
     sub.add_parser("rebuild").add_argument("lake_root")
     p = sub.add_parser("publish")
@@ -58,6 +60,9 @@ def main(argv=None) -> None:
     elif args.command == "land":
         folders = {s: f"{args.raw_root.rstrip('/')}/raw/source={s}" for s in FEED_FOLDERS}
         lakeplan.land_raw_folder(spark, args.raw_root, args.lake_root, folders, as_of)
+    elif args.command == "compact":
+        for s in FEED_FOLDERS:
+            lake.compact_raw(spark, f"{args.raw_root.rstrip('/')}/raw/source={s}", f"{args.lake_root.rstrip('/')}/landing/{s}")
     elif args.command == "refresh":
         lakeplan.refresh(spark, args.lake_root, as_of).show(truncate=False)
     elif args.command == "rebuild":

@@ -1,5 +1,5 @@
-"""What happened near what, in place and time: aftershocks of earthquakes and
-fires around air-quality stations.
+"""What happened near what, in place and time: aftershocks of earthquakes,
+fires around air-quality stations, and reports of the same disaster.
 
 Places meet in cubes of space instead of bins of degrees.  A straight line is
 never longer than the great circle, so places within a cube's side of each
@@ -8,6 +8,8 @@ as anywhere else."""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -122,3 +124,45 @@ def smoke_readings(readings: DataFrame, fires: DataFrame, reach_km: float = 100.
     return used.join(smoke, ["latitude", "longitude", "reading_time"], "left").select(
         "location_id", "reading_time", "value", F.when(placed, F.coalesce("n", F.lit(0))).alias("fires"),
         F.when(placed, F.coalesce("frp", F.lit(0.0))).alias("total_frp"), "nearest_km")
+
+
+def disaster_incidents(events: DataFrame, reach_km: float = 100.0, hours: float = 24) -> DataFrame:
+    """Hazard events of different sources that report the same disaster, joined
+    into incidents.
+
+    Two events match if they come from different sources, have the same type
+    and lie at most ``reach_km`` and ``hours`` apart.  An incident is a largest
+    set of events that match directly or through others, and is named by its
+    least hazard_id.  Events without a time, a type or a position (latitude and
+    longitude 0) match nothing.
+
+    All reports in a small cube and one period match those of other sources
+    there, so a cube with several sources is one node, however many reports it
+    holds.  Other reports are compared with those in neighbouring cubes."""
+    placed = ((F.col("latitude") != 0) | (F.col("longitude") != 0)) & F.col("event_time").isNotNull() & F.col("hazard_type").isNotNull()
+    period = _period(F.col("event_time"), hours)
+    small = cube_of(F.col("latitude"), F.col("longitude"), reach_km / math.sqrt(3) * 0.999)
+    reports = stored(events.select("hazard_id", "source", "hazard_type", "event_time", "latitude", "longitude", "severity_score",
+                                   F.when(placed, F.struct("hazard_type", small.alias("cube"), period.alias("period"))).alias("cell")), "reports")
+    shared = (reports.where("cell is not null").groupBy("cell").agg(F.min("hazard_id").alias("node"), F.min("source").alias("one"), F.max("source").alias("other"))
+              .where("one != other").select("cell", "node"))
+    reports = stored(reports.join(shared, "cell", "left").withColumn("node", F.coalesce("node", "hazard_id")), "reports")
+
+    def side(suffix, cubes, periods):
+        # fires are by far the most reports, so they come last and are never copied
+        rank = F.struct((F.col("source") == "firms").alias("fire"), "source")
+        columns = {"rank": rank, "node": F.col("node"), "lat": F.col("latitude"), "lng": F.col("longitude"),
+                   "micros": F.unix_micros(F.col("event_time").cast("timestamp"))}
+        return (reports.where("cell is not null").select("hazard_type", cubes.alias("cube"), periods.alias("periods"), *[c.alias(n + suffix) for n, c in columns.items()])
+                .withColumn("period", F.explode("periods")).drop("periods"))
+
+    cube = cube_of(F.col("latitude"), F.col("longitude"), reach_km)
+    here = side("_a", F.explode(cubes_around(cube)), F.array(period - 1, period, period + 1)).where("not rank_a.fire")
+    links = (here.join(side("_b", cube, F.array(period)), ["hazard_type", "cube", "period"])
+             .where((F.col("rank_a") < F.col("rank_b")) & (F.col("node_a") != F.col("node_b"))
+                    & (F.abs(F.col("micros_a") - F.col("micros_b")) <= hours * 3.6e9)
+                    & (haversine_km(F.col("lat_a"), F.col("lng_a"), F.col("lat_b"), F.col("lng_b")) <= reach_km))
+             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+    return (reports.join(components(links), "node", "left").groupBy(F.coalesce("root", "node").alias("incident_id"))
+            .agg(F.min("hazard_type").alias("hazard_type"), F.sort_array(F.collect_set("source")).alias("sources"), F.count(F.lit(1)).alias("events"),
+                 F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), F.max("severity_score").alias("max_score")))

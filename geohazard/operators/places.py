@@ -51,7 +51,9 @@ def event_countries(events: DataFrame, areas: DataFrame) -> DataFrame:
                           F.array_min(xs).alias("west"), F.array_max(xs).alias("east"),
                           F.array_min(ys).alias("south"), F.array_max(ys).alias("north"))
              .withColumn("bin_x", _bins(F.col("west"), F.col("east")))
-             .withColumn("bin_y", _bins(F.col("south"), F.col("north"))))
+             .withColumn("bin_y", _bins(F.col("south"), F.col("north")))
+             # a ray to the east only meets edges of its own latitude
+             .withColumn("edges", F.filter("edges", lambda e: (e["y2"] >= F.col("bin_y") * BIN_DEGREES) & (e["y1"] <= (F.col("bin_y") + 1) * BIN_DEGREES))))
     points = events.select(F.col("latitude").alias("_lat"), F.col("longitude").alias("_lng")).dropna().distinct()
     points = (points.withColumn("bin_x", F.floor(F.col("_lng") / BIN_DEGREES))
               .withColumn("bin_y", F.floor(F.col("_lat") / BIN_DEGREES)))

@@ -14,7 +14,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import clean, conform, episodes, exposure, grid, marts, nearby, places, quality
+from ..operators import clean, conform, episodes, exposure, grid, history, marts, nearby, places, quality
 from ..schemas import RAW_FEEDS, RUN_LOG
 from ..session import read_table, use_utc, work_dir
 from ..sources import lake
@@ -309,6 +309,18 @@ def smoke_readings_job(spark, base):
     return nearby.smoke_readings(clean.bronze_openaq(raws["openaq"]), clean.bronze_firms(raws["firms"]))
 
 
+def disaster_incidents_job(spark, base):
+    """Disasters, each counted once however many feeds report it.  Air quality
+    is left out: its readings are measurements, not reports of a disaster."""
+    events = build_hazard_events(spark, base, harmonize=True)
+    return nearby.disaster_incidents(events.where("source != 'openaq'"))
+
+
+def hazard_history_job(spark, base):
+    """What was known about each hazard event at any moment."""
+    return history.hazard_history(raw_tables(spark, base))
+
+
 def publish_marts_job(spark, base):
     """Exports the exposure and daily-summary marts (not active alerts) as
     Snappy Parquet, each replacing its previous export."""

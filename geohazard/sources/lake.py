@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from functools import reduce
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -26,7 +27,7 @@ from ..schemas import RAW_FEEDS
 from ..operators.clean import null_safe_match, schema_append
 from ..session import as_of_instant
 from ..storage import stored
-from . import tables
+from . import compaction, tables
 
 
 # --------------------------------------------------------------------------
@@ -183,12 +184,14 @@ def raw_scan(spark: SparkSession, root: str, source: str, from_date: str | None
     """Raw rows of one feed queried in place with its fixed schema.
 
     The file listing is refreshed first, so files added by hand since the
-    last scan are seen; the date-folder range prunes whole partitions."""
+    last scan are seen; the date-folder range prunes whole partitions.  Files
+    that are just being merged count once."""
     table, schema = RAW_FEEDS[source]
     full = StructType(list(schema.fields) + [StructField("date", StringType(), True)])
     spark.catalog.refreshByPath(root)
     df = (spark.read.schema(full).option("basePath", root)
                .parquet(f"{root.rstrip('/')}/source={source}"))
+    df = compaction.without_replaced(df, f"{root.rstrip('/')}/source={source}")
     if from_date is not None:
         df = df.where(F.col("date") >= from_date)
     if to_date is not None:
@@ -225,7 +228,7 @@ def landing_load(spark: SparkSession, folder: str, source: str, as_of: _dt.datet
     reader = spark.read.schema(schema)
     if tolerant:
         reader = reader.option("ignoreCorruptFiles", "true")
-    rows = landing_rows(reader.parquet(folder), source, as_of_instant(as_of))
+    rows = landing_rows(compaction.without_replaced(reader.parquet(folder), folder), source, as_of_instant(as_of))
     if tolerant:
         rows = rows.join(intact_files(spark, folder).where("intact"), "raw_file_name", "left_semi").select(*rows.columns)
     return rows
@@ -252,9 +255,12 @@ def intact_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def not_landed(rows: DataFrame, landing: DataFrame | None) -> DataFrame:
-    """Landing rows of files that a landing table does not hold yet."""
-    return rows if landing is None else rows.join(landing.select("raw_file_name").distinct(), "raw_file_name", "left_anti") \
-        .select(*rows.columns)
+    """Landing rows of files that a landing table does not hold yet.  Merged
+    files are made of landed ones, so only an empty table needs them."""
+    if landing is None:
+        return rows
+    return (rows.where(~compaction.is_merged("raw_file_name"))
+            .join(landing.select("raw_file_name").distinct(), "raw_file_name", "left_anti").select(*rows.columns))
 
 
 def land(rows: DataFrame, path: str) -> None:
@@ -289,6 +295,22 @@ def landed_files(spark: SparkSession, path: str, version: tables.Version | None)
     return spark.read.schema("raw_file_name string").parquet(*lists)
 
 
+def compact_raw(spark: SparkSession, folder: str, landing_path: str, target_bytes: int = compaction.TARGET_BYTES) -> None:
+    """Merge the small files of a feed's raw folder that its landing table
+    holds; none of their rows is landed again."""
+    landed = landed_files(spark, landing_path, tables.latest(spark, landing_path))
+    if landed is not None:
+        compaction.merge_small_files(spark, folder, landed, target_bytes)
+
+
+def stored_files(spark: SparkSession, root: str, sources) -> DataFrame:
+    """Rows and data files per source and date folder."""
+    counts = [raw_scan(spark, root, s).groupBy(F.lit(s).alias("source"), F.col("date").cast("string").alias("date"), F.col("_metadata.file_path").alias("file"))
+              .agg(F.count(F.lit(1)).alias("rows")) for s in sources]
+    return reduce(DataFrame.unionByName, counts).groupBy("source", "date").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("files"))
+
+
 def landing_backfill(spark: SparkSession, folder: str, source: str, landing: DataFrame | None,
                      as_of: _dt.datetime | None = None) -> DataFrame:
     """New landing rows for the files in ``folder`` that the landing table
