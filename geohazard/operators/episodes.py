@@ -54,9 +54,12 @@ def burn_areas(fires: DataFrame, reach_km: float = 2.0) -> DataFrame:
     and longitude 0 have no known position and are left out.
 
     Space is cut into cubes so small that all detections in one belong
-    together.  Only distinct positions in cubes near each other are compared,
-    and the areas are the connected components of the cubes, not of the
-    detections, so a field that burns every year costs no more links."""
+    together.  The areas are the connected components of the cubes, not of the
+    detections, so a field that burns every year costs no more links.
+
+    Neighbouring cubes are first compared by one position each, which joins
+    nearly all cubes of a dense fire.  All distinct positions are compared only
+    between cubes that this leaves apart."""
     side = reach_km / math.sqrt(3) * 0.999
     lat, lng = F.radians("latitude"), F.radians("longitude")
     cube = F.struct(_cube(F.cos(lat) * F.cos(lng), side).alias("x"), _cube(F.cos(lat) * F.sin(lng), side).alias("y"),
@@ -68,13 +71,20 @@ def burn_areas(fires: DataFrame, reach_km: float = 2.0) -> DataFrame:
     near = [(x, y, z) for x in range(3) for y in range(-2, 3) for z in range(-2, 3) if (x, y, z) > (0, 0, 0)]
     shifted = F.array(*[F.struct((F.col("cube.x") + x).alias("x"), (F.col("cube.y") + y).alias("y"),
                                  (F.col("cube.z") + z).alias("z")) for x, y, z in near])
-    pairs = (cubes.select(F.col("cube").alias("a"), F.explode(shifted).alias("b"))
-             .join(cubes.select(F.col("cube").alias("b")), "b", "left_semi"))
-    here = spots.select(F.col("cube").alias("a"), F.col("latitude").alias("lat_a"), F.col("longitude").alias("lng_a"))
-    there = spots.select(F.col("cube").alias("b"), F.col("latitude").alias("lat_b"), F.col("longitude").alias("lng_b"))
-    links = (pairs.join(here, "a").join(there, "b")
-             .where(haversine_km(F.col("lat_a"), F.col("lng_a"), F.col("lat_b"), F.col("lng_b")) <= reach_km)
-             .select("a", "b").distinct())
+    pairs = stored(cubes.select(F.col("cube").alias("a"), F.explode(shifted).alias("b"))
+                   .join(cubes.select(F.col("cube").alias("b")), "b", "left_semi"), "pairs")
+
+    def close(pairs, positions):
+        here, there = [positions.select(F.col("cube").alias(c), F.struct("latitude", "longitude").alias(f"at_{c}")) for c in "ab"]
+        at = [F.col(f"at_{c}.{axis}") for c in "ab" for axis in ("latitude", "longitude")]
+        return pairs.join(here, "a").join(there, "b").where(haversine_km(*at) <= reach_km).select("a", "b").distinct()
+
+    one_each = spots.groupBy("cube").agg(F.min(F.struct("latitude", "longitude")).alias("at")).select("cube", "at.*")
+    joined = components(close(pairs, one_each))
+    group_a, group_b = [joined.select(F.col("node").alias(c), F.col("root").alias(f"group_{c}")) for c in "ab"]
+    apart = (pairs.join(group_a, "a", "left").join(group_b, "b", "left")
+             .where(~F.col("group_a").eqNullSafe(F.col("group_b")) | F.col("group_a").isNull()).select("a", "b"))
+    links = joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(close(apart, spots))
     roots = components(links).withColumnRenamed("node", "cube")
     return (placed.groupBy("cube")
             .agg(F.min("event_id").alias("area_id"), F.count(F.lit(1)).alias("detections"),
