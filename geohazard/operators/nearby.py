@@ -21,13 +21,29 @@ from .exposure import EARTH_RADIUS_KM, haversine_km
 # Sides of the cubes in which quakes of different reach look for aftershocks;
 # the last one is wider than the Earth.
 REACH_KM = (16, 64, 256, 16384)
+# Quakes among which parents are looked for first.
+STRONGEST = 10000
 
 
-def cube_of(lat: Column, lng: Column, side_km: float | Column) -> Column:
-    """The cube of space that holds a position in degrees."""
+def _axes(lat: Column, lng: Column) -> dict[str, Column]:
+    """A position in degrees as kilometres from the Earth's centre."""
     a, b = F.radians(lat), F.radians(lng)
     axes = {"x": F.cos(a) * F.cos(b), "y": F.cos(a) * F.sin(b), "z": F.sin(a)}
-    return F.struct(*[F.floor(v * EARTH_RADIUS_KM / side_km).alias(k) for k, v in axes.items()])
+    return {k: v * EARTH_RADIUS_KM for k, v in axes.items()}
+
+
+def cube_of(lat: Column, lng: Column, side_km: float | Column) -> Column:
+    """The cube of space that holds a position in degrees."""
+    return F.struct(*[F.floor(v / side_km).alias(k) for k, v in _axes(lat, lng).items()])
+
+
+def cubes_within(lat: Column, lng: Column, side_km: float | Column, reach_km: Column) -> Column:
+    """The cubes that hold all places within ``reach_km`` of a position."""
+    # no straight line through the Earth is longer than its diameter
+    reach = F.least(reach_km, F.lit(2 * EARTH_RADIUS_KM)) + 0.001
+    x, y, z = [F.sequence(F.floor((v - reach) / side_km), F.floor((v + reach) / side_km)) for v in _axes(lat, lng).values()]
+    return F.flatten(F.transform(x, lambda i: F.flatten(F.transform(y, lambda j: F.transform(
+        z, lambda k: F.struct(i.alias("x"), j.alias("y"), k.alias("z")))))))
 
 
 def cubes_around(cube: Column) -> Column:
@@ -42,6 +58,41 @@ def _period(time: Column, hours: float) -> Column:
     return F.floor(F.unix_micros(time.cast("timestamp")) / (hours * 3.6e9))
 
 
+def _strength_bounds(quakes: DataFrame) -> list[float]:
+    """Magnitudes, falling, that part quakes into groups: a first one of about
+    STRONGEST, then each about eight times as many as those before it."""
+    share, shares = STRONGEST / max(quakes.count(), 1), []
+    while share < 1:
+        shares.append(1 - share)
+        share *= 8
+    if not shares:
+        return []
+    at = quakes.agg(F.percentile_approx("magnitude", F.array(*map(F.lit, shares)), 100000)).first()[0]
+    return sorted(set(at), reverse=True)
+
+
+def _strongest_before(after: DataFrame, main: DataFrame, levels: list[int], days: int) -> DataFrame:
+    """rank and parent, the least rank among the quakes of ``main`` that can be
+    its parent, for those of ``after`` that have one.
+
+    The least of plain numbers is kept while pairs are joined, so pairs are
+    neither sorted nor shuffled."""
+    period = _period(F.col("event_time"), 24 * days)
+    side = F.element_at(F.array(*map(F.lit, REACH_KM)), F.col("level") + 1)
+    main = (main.select("level", F.explode(cubes_within(F.col("latitude"), F.col("longitude"), side, F.col("affected_radius_km"))).alias("cube"),
+                        F.array(period, period + 1).alias("periods"), F.col("rank").alias("parent"), F.col("magnitude").alias("strength"),
+                        F.col("event_time").alias("time"), F.col("latitude").alias("lat"), F.col("longitude").alias("lng"), "affected_radius_km")
+            .withColumn("period", F.explode("periods")).drop("periods"))
+    places = F.array(*[F.struct(F.lit(i).alias("level"), cube_of(F.col("latitude"), F.col("longitude"), REACH_KM[i]).alias("cube")) for i in levels])
+    after = (after.select("rank", "magnitude", "event_time", "latitude", "longitude", period.alias("period"), F.explode(places).alias("at"))
+             .select("*", "at.level", "at.cube").drop("at"))
+    gap = F.col("event_time") - F.col("time")
+    return (after.join(main.hint("merge"), ["level", "cube", "period"])
+            .where((F.col("strength") > F.col("magnitude")) & (gap > F.expr("INTERVAL 0 DAYS")) & (gap <= F.expr(f"INTERVAL {int(days)} DAYS"))
+                   & (haversine_km(F.col("lat"), F.col("lng"), F.col("latitude"), F.col("longitude")) <= F.col("affected_radius_km")))
+            .groupBy("rank").agg(F.min("parent").alias("parent")))
+
+
 def quake_sequences(quakes: DataFrame, days: int = 30) -> DataFrame:
     """Main earthquakes and their aftershocks: event_id, parent_id and
     sequence_id for each row of the earthquake bronze table.
@@ -52,41 +103,36 @@ def quake_sequences(quakes: DataFrame, days: int = 30) -> DataFrame:
     which the way from parent to parent ends.  A quake without a magnitude or
     time stands alone.
 
-    Only the best parent of each quake is kept while pairs are joined, so
-    dense swarms need no more memory than others."""
+    Quakes are ranked in that order first.  Parents are looked for among the
+    few strongest quakes, then among more and more weaker ones, each time only
+    for quakes that have none yet: a dense swarm finds most of its parents
+    early, and its many weak quakes are hardly compared with each other."""
     radius = conform_usgs(quakes).select(F.expr("substring(hazard_id, 6)").alias("event_id"), "affected_radius_km")
-    known = stored(quakes.where("magnitude is not null and event_time is not null and event_id is not null")
-                   .select("event_id", "magnitude", "event_time", "latitude", "longitude")
-                   .join(radius, "event_id"), "quakes")
     level = F.lit(len(REACH_KM) - 1)
     for i in range(len(REACH_KM) - 2, -1, -1):
         level = F.when(F.col("affected_radius_km") <= REACH_KM[i], i).otherwise(level)
-    side = F.element_at(F.array(*map(F.lit, REACH_KM)), F.col("level") + 1)
-    period = _period(F.col("event_time"), 24 * days)
-    main = (known.where("affected_radius_km >= 0").withColumn("level", level)
-            .select("level", F.explode(cubes_around(cube_of(F.col("latitude"), F.col("longitude"), side))).alias("cube"),
-                    F.array(period, period + 1).alias("periods"), F.struct(
-                        (-F.col("magnitude")).alias("weakness"), "event_time", "event_id").alias("parent"),
-                    F.col("latitude").alias("lat"), F.col("longitude").alias("lng"), "affected_radius_km")
-            .withColumn("period", F.explode("periods")).drop("periods"))
-    levels = F.array(*[F.struct(F.lit(i).alias("level"), cube_of(F.col("latitude"), F.col("longitude"), km).alias("cube"))
-                       for i, km in enumerate(REACH_KM)])
-    after = (known.select("event_id", "magnitude", "event_time", "latitude", "longitude", period.alias("period"),
-                          F.explode(levels).alias("at")).select("*", "at.level", "at.cube").drop("at"))
-    gap = F.col("event_time") - F.col("parent.event_time")
-    parents = (after.join(main, ["level", "cube", "period"])
-               .where((-F.col("parent.weakness") > F.col("magnitude")) & (gap > F.expr("INTERVAL 0 DAYS")) & (gap <= F.expr(f"INTERVAL {int(days)} DAYS"))
-                      & (haversine_km(F.col("lat"), F.col("lng"), F.col("latitude"), F.col("longitude")) <= F.col("affected_radius_km")))
-               .groupBy("event_id", "magnitude").agg(F.min("parent").alias("parent")))
-    parents = stored(parents, "parents")
-    # the strongest quake of a sequence is the smallest node of its component
-    node = lambda magnitude, event: F.struct((-magnitude).alias("weakness"), event.alias("event_id"))
-    links = parents.select(node(F.col("magnitude"), F.col("event_id")).alias("a"),
-                           node(-F.col("parent.weakness"), F.col("parent.event_id")).alias("b"))
-    roots = components(links).select(F.col("node.event_id").alias("event_id"), F.col("root.event_id").alias("sequence_id"))
-    return (quakes.select("event_id")
-            .join(parents.select("event_id", F.col("parent.event_id").alias("parent_id")), "event_id", "left")
-            .join(roots, "event_id", "left")
+    known = stored(quakes.where("magnitude is not null and event_time is not null and event_id is not null")
+                   .select("event_id", "magnitude", "event_time", "latitude", "longitude")
+                   .join(radius.hint("merge"), "event_id").withColumn("level", level)
+                   .orderBy(-F.col("magnitude"), "event_time", "event_id").withColumn("rank", F.monotonically_increasing_id()), "quakes")
+    main = known.where("affected_radius_km >= 0")
+    levels = sorted(r.level for r in main.select("level").distinct().collect()) or [0]
+    parents, waiting, above = None, known, None
+    for bound in [*_strength_bounds(main), None]:
+        strong = main
+        if above is not None:
+            strong, waiting = strong.where(F.col("magnitude") <= above), waiting.where(F.col("magnitude") < above)
+        if bound is not None:
+            strong = strong.where(F.col("magnitude") > bound)
+        found = stored(_strongest_before(waiting, strong, levels, days), "parents")
+        waiting = waiting.join(found.hint("merge"), "rank", "left_anti")
+        parents, above = found if parents is None else parents.union(found), bound
+    # the strongest quake of a sequence has the least rank of its component
+    roots = components(parents.select(F.col("rank").alias("a"), F.col("parent").alias("b")))
+    named = lambda rank, name: known.select(F.col("rank").alias(rank), F.col("event_id").alias(name)).hint("merge")
+    members = (parents.join(roots.select(F.col("node").alias("rank"), "root").hint("merge"), "rank")
+               .join(named("rank", "event_id"), "rank").join(named("parent", "parent_id"), "parent").join(named("root", "sequence_id"), "root"))
+    return (quakes.select("event_id").join(members.select("event_id", "parent_id", "sequence_id").hint("merge"), "event_id", "left")
             .select("event_id", "parent_id", F.coalesce("sequence_id", "event_id").alias("sequence_id")))
 
 

@@ -89,3 +89,10 @@ def test_smoke_near_readings(spark, data_dir, folder):
     got = {(r.location_id, r.reading_time): (r.value, r.fires, r.total_frp, r.nearest_km) for r in rows}
     assert len(got) == len(rows) > 0 and got == _smoke(readings.collect(), fires.collect())
     assert math.isclose(sum(r.fires or 0 for r in nearby.smoke_readings(readings, fires.limit(0)).collect()), 0)
+
+
+def test_parents_are_found_in_steps(spark, data_dir, monkeypatch):
+    """However few quakes are looked at first, the parents are the same."""
+    monkeypatch.setattr(nearby, "STRONGEST", 5)
+    quakes = batch.bronze_usgs_job(spark, f"{data_dir}/sf0.01")
+    assert sorted(map(tuple, nearby.quake_sequences(quakes).collect())) == _sequences(quakes.collect())
