@@ -143,31 +143,29 @@ def smoke_readings(readings: DataFrame, fires: DataFrame, reach_km: float = 100.
     measurements and are left out.  Latitude and longitude 0 stand for an
     unknown position: such fires don't count, and such readings get nulls.
 
-    Fires are matched to the few places that have stations first, so the
-    distance of a fire is computed once per place, not once per reading."""
+    Readings are copied only to the cubes around them that hold fires.  What a
+    reading has near it is added up while pairs are joined, so pairs are never
+    shuffled, however many fires burn around many stations."""
     used = stored(readings.where((F.col("parameter") == "pm25") & (F.col("value") > 0) & F.col("reading_time").isNotNull())
                   .select("location_id", "reading_time", "value", "latitude", "longitude"), "readings")
     placed = (F.col("latitude") != 0) | (F.col("longitude") != 0)
-    places = used.where(placed).select("latitude", "longitude").distinct().withColumn(
-        "cube", F.explode(cubes_around(cube_of(F.col("latitude"), F.col("longitude"), reach_km))))
-    burning = fires.where(placed).select(
-        F.col("latitude").alias("lat"), F.col("longitude").alias("lng"), "frp", cube_of(F.col("latitude"), F.col("longitude"), reach_km).alias("cube"),
-        firms_event_time(F.col("acq_date"), F.col("acq_time")).alias("fire_time")).where("fire_time is not null")
+    fire_time = firms_event_time(F.col("acq_date"), F.col("acq_time"))
+    burning = stored(fires.where(placed).select(F.col("latitude").alias("lat"), F.col("longitude").alias("lng"), "frp", fire_time.alias("fire_time"),
+                                                cube_of(F.col("latitude"), F.col("longitude"), reach_km).alias("cube"))
+                     .where("fire_time is not null"), "fires")
+    places = (used.where(placed).select("latitude", "longitude").distinct()
+              .withColumn("cube", F.explode(cubes_within(F.col("latitude"), F.col("longitude"), reach_km, F.lit(reach_km))))
+              .join(burning.select("cube").distinct().hint("merge"), "cube", "left_semi"))
+    times = (used.select("latitude", "longitude", "reading_time").distinct().join(places.hint("merge"), ["latitude", "longitude"])
+             .withColumn("period", _period(F.col("reading_time"), hours)))
     period = _period(F.col("fire_time"), hours)
-    near = (places.join(burning, "cube")
-            .withColumn("km", haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lng")))
-            .where(F.col("km") <= reach_km)
-            # fires of one overpass count together
-            .groupBy("latitude", "longitude", "fire_time")
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("frp").alias("frp"), F.min("km").alias("km"))
-            .withColumn("period", F.explode(F.array(period, period + 1))))
-    times = used.select("latitude", "longitude", "reading_time").distinct().withColumn("period", _period(F.col("reading_time"), hours))
     gap = F.col("reading_time") - F.col("fire_time")
-    smoke = (times.join(near, ["latitude", "longitude", "period"])
+    smoke = (times.join(burning.withColumn("period", F.explode(F.array(period, period + 1))).hint("merge"), ["cube", "period"])
              .where((gap >= F.expr("INTERVAL 0 DAYS")) & (gap < F.expr(f"INTERVAL {int(hours)} HOURS")))
+             .withColumn("km", haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lng"))).where(F.col("km") <= reach_km)
              .groupBy("latitude", "longitude", "reading_time")
-             .agg(F.sum("n").alias("n"), F.sum("frp").alias("frp"), F.min("km").alias("nearest_km")))
-    return used.join(smoke, ["latitude", "longitude", "reading_time"], "left").select(
+             .agg(F.count(F.lit(1)).alias("n"), F.sum("frp").alias("frp"), F.min("km").alias("nearest_km")))
+    return used.join(smoke.hint("merge"), ["latitude", "longitude", "reading_time"], "left").select(
         "location_id", "reading_time", "value", F.when(placed, F.coalesce("n", F.lit(0))).alias("fires"),
         F.when(placed, F.coalesce("frp", F.lit(0.0))).alias("total_frp"), "nearest_km")
 
