@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..storage import stored
@@ -46,13 +46,6 @@ def cubes_within(lat: Column, lng: Column, side_km: float | Column, reach_km: Co
         z, lambda k: F.struct(i.alias("x"), j.alias("y"), k.alias("z")))))))
 
 
-def cubes_around(cube: Column) -> Column:
-    """A cube and its 26 neighbours."""
-    steps = [(x, y, z) for x in (-1, 0, 1) for y in (-1, 0, 1) for z in (-1, 0, 1)]
-    return F.array(*[F.struct((cube["x"] + x).alias("x"), (cube["y"] + y).alias("y"), (cube["z"] + z).alias("z"))
-                     for x, y, z in steps])
-
-
 def _period(time: Column, hours: float) -> Column:
     """Number of the period of that many hours in which a time lies."""
     return F.floor(F.unix_micros(time.cast("timestamp")) / (hours * 3.6e9))
@@ -182,7 +175,9 @@ def disaster_incidents(events: DataFrame, reach_km: float = 100.0, hours: float
 
     All reports in a small cube and one period match those of other sources
     there, so a cube with several sources is one node, however many reports it
-    holds.  Other reports are compared with those in neighbouring cubes."""
+    holds.  Other reports are compared with those in neighbouring cubes.  The
+    source with the most reports of a type is never copied to neighbours, and
+    copies are sorted into place instead of sent to every executor."""
     placed = ((F.col("latitude") != 0) | (F.col("longitude") != 0)) & F.col("event_time").isNotNull() & F.col("hazard_type").isNotNull()
     period = _period(F.col("event_time"), hours)
     small = cube_of(F.col("latitude"), F.col("longitude"), reach_km / math.sqrt(3) * 0.999)
@@ -190,23 +185,28 @@ def disaster_incidents(events: DataFrame, reach_km: float = 100.0, hours: float
                                    F.when(placed, F.struct("hazard_type", small.alias("cube"), period.alias("period"))).alias("cell")), "reports")
     shared = (reports.where("cell is not null").groupBy("cell").agg(F.min("hazard_id").alias("node"), F.min("source").alias("one"), F.max("source").alias("other"))
               .where("one != other").select("cell", "node"))
-    reports = stored(reports.join(shared, "cell", "left").withColumn("node", F.coalesce("node", "hazard_id")), "reports")
+    reports = stored(reports.join(shared.hint("merge"), "cell", "left").withColumn("node", F.coalesce("node", "hazard_id")), "reports")
+
+    # of two sources, the one with fewer reports of a type is copied; types and sources are few
+    counts = reports.where("cell is not null").groupBy("hazard_type", "source").agg(F.count(F.lit(1)).alias("n"))
+    rank = F.struct("n", "source")
+    ranks = counts.select("hazard_type", "source", rank.alias("rank"), (rank == F.max(rank).over(Window.partitionBy("hazard_type"))).alias("most"))
+    ranked = stored(reports.where("cell is not null").join(F.broadcast(ranks), ["hazard_type", "source"])
+                    .select("hazard_type", "rank", "most", "node", "event_time", "latitude", "longitude"), "ranked")
 
-    def side(suffix, cubes, periods):
-        # fires are by far the most reports, so they come last and are never copied
-        rank = F.struct((F.col("source") == "firms").alias("fire"), "source")
-        columns = {"rank": rank, "node": F.col("node"), "lat": F.col("latitude"), "lng": F.col("longitude"),
+    def side(suffix, reports, cubes, periods):
+        columns = {"rank": F.col("rank"), "node": F.col("node"), "lat": F.col("latitude"), "lng": F.col("longitude"),
                    "micros": F.unix_micros(F.col("event_time").cast("timestamp"))}
-        return (reports.where("cell is not null").select("hazard_type", cubes.alias("cube"), periods.alias("periods"), *[c.alias(n + suffix) for n, c in columns.items()])
+        return (reports.select("hazard_type", cubes.alias("cube"), periods.alias("periods"), *[c.alias(n + suffix) for n, c in columns.items()])
                 .withColumn("period", F.explode("periods")).drop("periods"))
 
     cube = cube_of(F.col("latitude"), F.col("longitude"), reach_km)
-    here = side("_a", F.explode(cubes_around(cube)), F.array(period - 1, period, period + 1)).where("not rank_a.fire")
-    links = (here.join(side("_b", cube, F.array(period)), ["hazard_type", "cube", "period"])
+    here = side("_a", ranked.where("not most"), F.explode(cubes_within(F.col("latitude"), F.col("longitude"), reach_km, F.lit(reach_km))), F.array(period - 1, period, period + 1))
+    links = (here.hint("merge").join(side("_b", ranked, cube, F.array(period)), ["hazard_type", "cube", "period"])
              .where((F.col("rank_a") < F.col("rank_b")) & (F.col("node_a") != F.col("node_b"))
                     & (F.abs(F.col("micros_a") - F.col("micros_b")) <= hours * 3.6e9)
                     & (haversine_km(F.col("lat_a"), F.col("lng_a"), F.col("lat_b"), F.col("lng_b")) <= reach_km))
              .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    return (reports.join(components(links), "node", "left").groupBy(F.coalesce("root", "node").alias("incident_id"))
+    return (reports.join(components(links).hint("merge"), "node", "left").groupBy(F.coalesce("root", "node").alias("incident_id"))
             .agg(F.min("hazard_type").alias("hazard_type"), F.sort_array(F.collect_set("source")).alias("sources"), F.count(F.lit(1)).alias("events"),
                  F.min("event_time").alias("first_time"), F.max("event_time").alias("last_time"), F.max("severity_score").alias("max_score")))

@@ -106,3 +106,17 @@ def test_history_of_single_events(spark):
                  for r in history.hazard_history({"usgs": raw}).collect())
     assert got == [("a", 1, 1, 5.0, 4), ("a", 4, 0, 6.0, 6), ("a", 6, 0, 5.0, 6), ("a", 6, 2, 7.0, None), ("b", 2, 0, None, 3), ("b", 3, 0, 1.0, None)]
     assert history.hazard_history({"usgs": raw.limit(0)}).isEmpty()
+
+
+def test_copies_of_reports_are_not_broadcast(spark, monkeypatch):
+    """Reports copied to all cubes around them are many times their table."""
+    at = dt.datetime(2026, 1, 1)
+    events = spark.createDataFrame([("usgs_1", "usgs", "earthquake", at, 10.0, 10.0, 1.0), ("gdacs_1", "gdacs", "earthquake", at, 10.7, 10.0, 1.0)],
+                                   "hazard_id string, source string, hazard_type string, event_time timestamp_ntz, latitude double, longitude double, severity_score double")
+    plans, components = [], nearby.components
+    def seen(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return components(links)
+    monkeypatch.setattr(nearby, "components", seen)
+    assert [r.events for r in nearby.disaster_incidents(events).collect()] == [2]
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
