@@ -15,7 +15,7 @@ def _hang_on_smallest(links: DataFrame, larger_only: bool) -> DataFrame:
     if larger_only:
         near = near.union(links.select("b", "a"))
     least = near.groupBy("node").agg(F.min("other").alias("least")).withColumn("least", F.least("node", "least"))
-    joined = near.join(least, "node")
+    joined = near.join(least.hint("merge"), "node")
     if larger_only:
         out = joined.where(F.col("other") > F.col("node")).select(F.col("other").alias("a"), F.col("least").alias("b"))
     else:
@@ -32,7 +32,9 @@ def components(links: DataFrame) -> DataFrame:
     loops don't matter.  Each round links neighbours to their smallest common
     neighbour, first those larger than a node and then those smaller, until
     every component is a star; long chains take logarithmically many rounds.
-    No group is gathered in one task: rounds are minima and joins."""
+    No group is gathered in one task: rounds are minima and joins.  Stored
+    links are far smaller than the same links in memory, so Spark would take
+    them for small enough to pass through its driver; the joins rule that out."""
     links = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct()
     links = stored(links, "links")
     state = None

@@ -59,7 +59,8 @@ def burn_areas(fires: DataFrame, reach_km: float = 2.0) -> DataFrame:
 
     Neighbouring cubes are first compared by one position each, which joins
     nearly all cubes of a dense fire.  All distinct positions are compared only
-    between cubes that this leaves apart."""
+    between cubes that this leaves apart.  Tables of cubes grow with the fires,
+    so none of them is sent through Spark's driver."""
     side = reach_km / math.sqrt(3) * 0.999
     lat, lng = F.radians("latitude"), F.radians("longitude")
     cube = F.struct(_cube(F.cos(lat) * F.cos(lng), side).alias("x"), _cube(F.cos(lat) * F.sin(lng), side).alias("y"),
@@ -72,24 +73,24 @@ def burn_areas(fires: DataFrame, reach_km: float = 2.0) -> DataFrame:
     shifted = F.array(*[F.struct((F.col("cube.x") + x).alias("x"), (F.col("cube.y") + y).alias("y"),
                                  (F.col("cube.z") + z).alias("z")) for x, y, z in near])
     pairs = stored(cubes.select(F.col("cube").alias("a"), F.explode(shifted).alias("b"))
-                   .join(cubes.select(F.col("cube").alias("b")), "b", "left_semi"), "pairs")
+                   .join(cubes.select(F.col("cube").alias("b")).hint("merge"), "b", "left_semi"), "pairs")
 
     def close(pairs, positions):
         here, there = [positions.select(F.col("cube").alias(c), F.struct("latitude", "longitude").alias(f"at_{c}")) for c in "ab"]
         at = [F.col(f"at_{c}.{axis}") for c in "ab" for axis in ("latitude", "longitude")]
-        return pairs.join(here, "a").join(there, "b").where(haversine_km(*at) <= reach_km).select("a", "b").distinct()
+        return pairs.join(here.hint("merge"), "a").join(there.hint("merge"), "b").where(haversine_km(*at) <= reach_km).select("a", "b").distinct()
 
     one_each = spots.groupBy("cube").agg(F.min(F.struct("latitude", "longitude")).alias("at")).select("cube", "at.*")
     joined = components(close(pairs, one_each))
     group_a, group_b = [joined.select(F.col("node").alias(c), F.col("root").alias(f"group_{c}")) for c in "ab"]
-    apart = (pairs.join(group_a, "a", "left").join(group_b, "b", "left")
+    apart = (pairs.join(group_a.hint("merge"), "a", "left").join(group_b.hint("merge"), "b", "left")
              .where(~F.col("group_a").eqNullSafe(F.col("group_b")) | F.col("group_a").isNull()).select("a", "b"))
     links = joined.select(F.col("node").alias("a"), F.col("root").alias("b")).union(close(apart, spots))
     roots = components(links).withColumnRenamed("node", "cube")
     return (placed.groupBy("cube")
             .agg(F.min("event_id").alias("area_id"), F.count(F.lit(1)).alias("detections"),
                  F.min("acq_date").alias("first_date"), F.max("acq_date").alias("last_date"), F.max("frp").alias("max_frp"))
-            .join(roots, "cube", "left").groupBy(F.coalesce("root", "cube").alias("root"))
+            .join(roots.hint("merge"), "cube", "left").groupBy(F.coalesce("root", "cube").alias("root"))
             .agg(F.min("area_id").alias("area_id"), F.sum("detections").alias("detections"),
                  F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
                  F.max("max_frp").alias("max_frp"))

@@ -192,3 +192,8 @@ def test_people_in_reach_count_once(spark, data_dir, folder):
 def test_components_of_long_chains(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (7, 7)], "a long, b long")
     assert {r.node: r.root for r in components(links).collect()} == {**{i: 0 for i in range(41)}, 50: 50, 51: 50}
+
+
+def test_cubes_of_fires_are_not_broadcast(spark, sf):
+    areas = batch.burn_areas_job(spark, sf)
+    assert "Broadcast" not in areas._jdf.queryExecution().executedPlan().toString()
